@@ -158,6 +158,71 @@ def success_dates(companies: DataFrame, cumulative: DataFrame,
             .drop("peak"))
 
 
+def milestone_days(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_THRESHOLD,),
+                   activation_days: int = ACTIVATION_DAYS,
+                   horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Daily rows annotated with activation and the post-activation running volume.
+
+    ``days`` is :func:`account_days`.  For each activation threshold, every
+    day row carries ``threshold``, the account's ``activation_date`` under
+    it, ``counted`` (a successful day from activation through the horizon)
+    and ``cum_total``, the running successful volume over counted days.
+
+    All windows are partitioned by account, so after the daily aggregate the
+    rows are shuffled once by account and every later step (rolling window,
+    first activation, running sum, final aggregate) reuses that
+    partitioning.  The threshold unfolding keeps the account partitioning.
+    """
+    by_account = Window.partitionBy("account_id")
+    trailing = (Window.partitionBy("account_id").orderBy(F.unix_date("date"))
+                .rangeBetween(-(activation_days - 1), 0))
+    rolling = F.when(F.col("daily_total").isNotNull(), F.sum("daily_total").over(trailing))
+    x = days.withColumn("rolling_total", rolling)
+    firsts = [F.min(F.when(F.col("rolling_total") >= t, F.col("date"))).over(by_account)
+              .alias(f"first{i}") for i, t in enumerate(thresholds)]
+    x = x.select("*", *firsts)
+    pairs = F.array(*[F.struct(F.lit(int(t)).cast("bigint").alias("threshold"),
+                               F.col(f"first{i}").alias("activation_date"))
+                      for i, t in enumerate(thresholds)])
+    x = x.select("account_id", "date", "daily_total", "successful_total", "has_successful",
+                 "rolling_total", F.inline(pairs))
+    start = F.col("activation_date")
+    counted = (F.col("has_successful") & start.isNotNull()
+               & F.col("date").between(start, F.date_add(start, horizon_days)))
+    running = (Window.partitionBy("account_id", "threshold").orderBy("date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (x.withColumn("counted", counted)
+            .withColumn("cum_total",
+                        F.sum(F.when(F.col("counted"), F.col("successful_total"))).over(running)))
+
+
+def account_milestones(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_THRESHOLD,),
+                       activation_days: int = ACTIVATION_DAYS,
+                       success_threshold: int = SUCCESS_THRESHOLD,
+                       horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Per account and activation threshold: activation_date, success_date, cum_total.
+
+    ``success_date`` is the first counted day whose running volume reaches
+    ``success_threshold``; ``cum_total`` is the peak running volume over the
+    horizon, kept only when the threshold was reached.
+    """
+    marked = milestone_days(days, thresholds, activation_days, horizon_days)
+    counted = F.col("counted")
+    return (marked.groupBy("account_id", "threshold")
+            .agg(F.min("activation_date").alias("activation_date"),
+                 F.min(F.when(counted & (F.col("cum_total") >= success_threshold),
+                              F.col("date"))).alias("success_date"),
+                 F.max(F.when(counted, F.col("cum_total"))).alias("peak"))
+            .withColumn("cum_total", F.when(F.col("success_date").isNotNull(), F.col("peak")))
+            .drop("peak"))
+
+
+def partner_days(company: DataFrame, conversations: DataFrame) -> DataFrame:
+    """:func:`account_days` of partner companies' own accounts only."""
+    ids = partner_companies(company).select(F.col("company_id").alias("account_id"))
+    return account_days(conversations).join(ids, "account_id", "left_semi")
+
+
 def partner_lifecycle(company: DataFrame, conversations: DataFrame,
                       activation_threshold: int = ACTIVATION_THRESHOLD,
                       activation_days: int = ACTIVATION_DAYS,
@@ -167,20 +232,15 @@ def partner_lifecycle(company: DataFrame, conversations: DataFrame,
 
     Returns company_id, company_name, associated_partner, close_date,
     activation_date, success_date, cum_total: one row per partner company.
-    The conversation rows are reduced to daily rows once, and the partner
-    list is applied before the rolling window so the window only runs over
-    partner accounts.
+    The conversation table is scanned and aggregated once; the partner list
+    is applied to the daily rows before any window runs.
     """
-    days = account_days(conversations)
-    partners = partner_companies(company)
-    partner_days = days.join(partners.select(F.col("company_id").alias("account_id")),
-                             "account_id", "left_semi")
-    acts = first_activation(rolling_totals(partner_days, activation_days), activation_threshold)
-    with_acts = partners.join(
-        acts.select(F.col("account_id").alias("company_id"), "activation_date"),
-        "company_id", "left")
-    cumulative = post_activation_cumulative(partner_days, with_acts, horizon_days)
-    return success_dates(with_acts, cumulative, success_threshold)
+    milestones = (account_milestones(partner_days(company, conversations),
+                                     (activation_threshold,), activation_days,
+                                     success_threshold, horizon_days)
+                  .select(F.col("account_id").alias("company_id"), "activation_date",
+                          "success_date", "cum_total"))
+    return partner_companies(company).join(milestones, "company_id", "left")
 
 
 def shift_success_dates(successes: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -238,22 +298,24 @@ def weekly_cumulative(events: DataFrame, date_col: str, year: int = REPORT_YEAR)
     ``new_companies`` counts the week's events and ``cumulative_companies``
     the running total.  No rows when nothing falls in the year.
 
-    The weekly counts are aggregated in parallel; the spine and the running
-    sum then cover at most 54 weeks, so the unpartitioned window over them
-    is bounded by the calendar, not by the data.
+    The weekly counts are aggregated in parallel, in one pass over the
+    events.  Each non-empty week then emits itself and the empty weeks up to
+    the next non-empty one (``lead`` plus ``sequence``).  The unpartitioned
+    windows cover at most 54 weekly rows, bounded by the calendar.
     """
     d = F.col(date_col)
     counts = (events.where(year_range(year, d))
-              .groupBy(week_end_monday(d).alias("week_end"))
-              .agg(F.count(F.lit(1)).alias("new_companies")))
-    spine = (counts.agg(F.min("week_end").alias("lo"), F.max("week_end").alias("hi"))
-             .select(F.explode(F.sequence("lo", "hi", F.expr("interval 7 days")))
-                     .alias("week_end")))
-    w = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (spine.join(counts, "week_end", "left")
-            .select("week_end",
-                    F.coalesce(F.col("new_companies"), F.lit(0)).alias("new_companies"))
-            .withColumn("cumulative_companies", F.sum("new_companies").over(w)))
+              .groupBy(week_end_monday(d).alias("week"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    with_next = counts.select("week", "n", F.lead("week").over(Window.orderBy("week"))
+                              .alias("next_week"))
+    last = F.coalesce(F.date_sub(F.col("next_week"), 7), F.col("week"))
+    filled = with_next.select("week", "n", F.explode(F.sequence(
+        F.col("week"), last, F.expr("interval 7 days"))).alias("week_end"))
+    running = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (filled.select("week_end", F.when(F.col("week_end") == F.col("week"), F.col("n"))
+                          .otherwise(F.lit(0)).alias("new_companies"))
+            .withColumn("cumulative_companies", F.sum("new_companies").over(running)))
 
 
 def weekly_cumulative_successes(successes: DataFrame, year: int = REPORT_YEAR) -> DataFrame:

@@ -84,22 +84,15 @@ def activation_threshold_sweep(company: DataFrame, conversations: DataFrame,
                                horizon_days: int = act.HORIZON_DAYS) -> DataFrame:
     """Partner companies activating and succeeding under several thresholds.
 
-    One pass over the daily rows finds every threshold's activation day;
-    the success search then runs keyed by (company, threshold).
+    One pass over the partner accounts' daily rows finds every threshold's
+    activation day and success day together (the thresholds unfold each day
+    row, keeping the account partitioning).
     """
-    days = act.account_days(conversations)
-    partners = act.partner_companies(company).select("company_id")
-    partner_days = days.join(partners.withColumnRenamed("company_id", "account_id"),
-                             "account_id", "left_semi")
-    acts = (act.activations_by_threshold(act.rolling_totals(partner_days, activation_days),
-                                         thresholds)
-            .withColumnRenamed("account_id", "company_id"))
-    cumulative = act.post_activation_cumulative(partner_days, acts, horizon_days,
-                                                keys=("threshold",))
-    per_company = act.success_dates(acts, cumulative, success_threshold, keys=("threshold",))
-    counts = per_company.groupBy("threshold").agg(
-        F.count(F.lit(1)).alias("activated"), F.count("success_date").alias("succeeded"))
-    spine = partners.sparkSession.createDataFrame(
+    milestones = act.account_milestones(act.partner_days(company, conversations), thresholds,
+                                        activation_days, success_threshold, horizon_days)
+    counts = milestones.groupBy("threshold").agg(
+        F.count("activation_date").alias("activated"), F.count("success_date").alias("succeeded"))
+    spine = company.sparkSession.createDataFrame(
         [(int(t),) for t in thresholds], "threshold bigint")
     return (spine.join(counts, "threshold", "left")
             .select("threshold", F.coalesce("activated", F.lit(0)).alias("activated"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lifecycle_analytics.operators import activation as act
 from lifecycle_analytics.sources.tables import Tables
@@ -39,10 +40,9 @@ def lifecycle(spark: SparkSession, source: str) -> DataFrame:
 def post_activation_cumulative(spark: SparkSession, source: str) -> DataFrame:
     """Running successful volume of activated partner companies over the horizon."""
     t = Tables(spark, source)
-    days = act.account_days(t.conversation_counts)
-    acts = act.partner_activations(t.company, act.first_activation(
-        act.rolling_totals(days)))
-    return act.post_activation_cumulative(days, acts)
+    marked = act.milestone_days(act.partner_days(t.company, t.conversation_counts))
+    return (marked.where(F.col("counted"))
+            .select(F.col("account_id").alias("company_id"), "date", "cum_total"))
 
 
 def success_dates(spark: SparkSession, source: str) -> DataFrame:
