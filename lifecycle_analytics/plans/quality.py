@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lifecycle_analytics.operators import linking
 from lifecycle_analytics.operators import quality as q
 from lifecycle_analytics.sources.tables import Tables
 
@@ -44,3 +45,8 @@ def unknown_accounts(spark: SparkSession, source: str) -> DataFrame:
 def monthly_invoiced_totals(spark: SparkSession, source: str) -> DataFrame:
     """Invoiced amount, credits and invoice count per month."""
     return q.monthly_invoiced_totals(Tables(spark, source).billing_invoices)
+
+
+def billing_linked_company_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Companies grouped by shared billing ids or accounts."""
+    return linking.billing_linked_company_groups(Tables(spark, source).company_identifiers)

@@ -69,3 +69,7 @@ SELECT DISTINCT invoice_id, company_id, sent_date, amount FROM billing_invoices
 WHERE invoice_id IS NOT NULL AND company_id IS NOT NULL AND sent_date IS NOT NULL
   AND amount IS NOT NULL
 """
+
+UPSERT_INVOICES = """
+SELECT DISTINCT invoice_id, company_id, sent_date, amount FROM billing_invoices
+"""
