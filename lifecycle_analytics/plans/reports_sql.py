@@ -73,3 +73,10 @@ WHERE invoice_id IS NOT NULL AND company_id IS NOT NULL AND sent_date IS NOT NUL
 UPSERT_INVOICES = """
 SELECT DISTINCT invoice_id, company_id, sent_date, amount FROM billing_invoices
 """
+
+STREAMING_MONTHLY_ACCOUNT_SUCCESSES = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, account_id,
+       CAST(SUM(total) AS BIGINT) AS successful_total
+FROM conversation_counts WHERE successful AND date IS NOT NULL
+GROUP BY 1, 2
+"""
