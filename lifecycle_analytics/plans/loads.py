@@ -10,6 +10,8 @@ published.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,18 @@ from lifecycle_analytics.sources.sinks import publish, read_published
 from lifecycle_analytics.sources.tables import read_table
 
 
-def output_root(spark: SparkSession, job: str, output: str | None) -> str:
-    """``output`` or the job's folder under the session's work folder."""
-    return (output or f"{work_dir(spark)}/lifecycle/{job}").rstrip("/")
+def output_root(spark: SparkSession, job: str, output: str | None,
+                source: str | None = None) -> str:
+    """``output``, or the job's folder for ``source`` under the session's work folder.
+
+    The default folder is keyed by the source folder, so a rerun over the
+    same tables replaces or resumes its own output and never that of other
+    tables.
+    """
+    if output:
+        return output.rstrip("/")
+    tag = hashlib.sha1((source or "").rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/lifecycle/{job}/{tag}"
 
 
 def split_conversation_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +75,7 @@ def split_billing_invoices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _load(spark: SparkSession, source: str, name: str, splitter, output: str | None,
           partition_by=None, extra=None) -> DataFrame:
-    root = output_root(spark, f"load_{name}", output)
+    root = output_root(spark, f"load_{name}", output, source)
     raw = read_table(spark, source, name)
     clean, bad = splitter(raw)
     publish(bad, f"{root}/quarantine")

@@ -52,7 +52,7 @@ def incremental_daily_totals(spark: SparkSession, source: str, output: str | Non
     high-water mark up to the end of the batch.  Late rows update old days.
     ``max_batches`` stops after that many commits, as a run cut short would.
     """
-    target = f"{output_root(spark, 'incremental_daily_totals', output)}/daily_totals"
+    target = f"{output_root(spark, 'incremental_daily_totals', output, source)}/daily_totals"
     rows = read_table(spark, source, "conversation_counts")
     commit = latest_commit(spark, target)
     mark = (dt.datetime.fromisoformat(commit["meta"]["high_water_mark"]) if commit else None)
@@ -80,7 +80,7 @@ def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
     of the ids it carries.  Commits record the batch number, so a restarted
     or repeated run leaves the table unchanged.
     """
-    target = f"{output_root(spark, 'upsert_invoices', output)}/invoices"
+    target = f"{output_root(spark, 'upsert_invoices', output, source)}/invoices"
     rows = read_table(spark, source, "billing_invoices").withColumn(
         "position", F.monotonically_increasing_id())
     bounds = rows.agg(F.min("position").alias("lo"), F.max("position").alias("hi")).first()

@@ -77,7 +77,7 @@ def _daily_stream(spark: SparkSession, source: str, max_files: int | None) -> Da
 def streaming_daily_totals(spark: SparkSession, source: str, output: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily totals per account, maintained from the conversation-count stream."""
-    root = output_root(spark, "streaming_daily_totals", output)
+    root = output_root(spark, "streaming_daily_totals", output, source)
     table = f"{root}/daily_totals"
 
     def sink(updates: DataFrame, batch_id: int) -> None:
@@ -101,7 +101,7 @@ def streaming_first_activation(spark: SparkSession, source: str, output: str | N
     batch's ``changes`` table, so a late row that moves a date is announced
     again.
     """
-    root = output_root(spark, "streaming_first_activation", output)
+    root = output_root(spark, "streaming_first_activation", output, source)
     daily_path, acts_path = f"{root}/daily_totals", f"{root}/activations"
 
     def sink(updates: DataFrame, batch_id: int) -> None:
@@ -135,7 +135,7 @@ def streaming_monthly_account_successes(spark: SparkSession, source: str,
                                         output: str | None = None,
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Successful volume per account and calendar month, from the stream."""
-    root = output_root(spark, "streaming_monthly_account_successes", output)
+    root = output_root(spark, "streaming_monthly_account_successes", output, source)
     table = f"{root}/monthly_successes"
     rows = stream_table(spark, source, "conversation_counts", max_files_per_trigger)
     monthly = (rows.where((F.col("successful") == F.lit(True)) & F.col("date").isNotNull())
@@ -162,7 +162,7 @@ def streaming_cohort_revenue(spark: SparkSession, source: str, output: str | Non
     rows, and each arriving invoice adds its amount times that number to
     its (cohort, invoice month) cell, so the result equals cohort_revenue.
     """
-    root = output_root(spark, "streaming_cohort_revenue", output)
+    root = output_root(spark, "streaming_cohort_revenue", output, source)
     table = f"{root}/cohort_revenue"
     company = read_table(spark, source, "company")
     identifiers = read_table(spark, source, "company_identifiers")
