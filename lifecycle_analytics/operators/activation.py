@@ -218,9 +218,16 @@ def account_milestones(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_
 
 
 def partner_days(company: DataFrame, conversations: DataFrame) -> DataFrame:
-    """:func:`account_days` of partner companies' own accounts only."""
+    """:func:`account_days` of partner companies' own accounts only.
+
+    The optimizer moves this semi-join below the daily aggregate, onto the
+    raw rows.  The partner ids are broadcast when their count is within the
+    broadcast bound, so the filter runs in the scan's tasks before partial
+    aggregation and no raw row is shuffled for it; beyond the bound the
+    join is shuffled and adaptive execution splits a hot account.
+    """
     ids = partner_companies(company).select(F.col("company_id").alias("account_id"))
-    return account_days(conversations).join(ids, "account_id", "left_semi")
+    return account_days(conversations).join(broadcast_if_small(ids), "account_id", "left_semi")
 
 
 def partner_lifecycle(company: DataFrame, conversations: DataFrame,

@@ -36,13 +36,35 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Stored schemas already checked, per application, path and file state.
+_CHECKED: set[tuple] = set()
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """(total size, latest modification time) of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return summary.getLength(), summary.getFileCount(), status.getModificationTime()
+
+
 def read_table(spark: SparkSession, source: str, name: str, validate: bool = True,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` of ``source`` with its declared schema."""
+    """Read table ``name`` of ``source`` with its declared schema.
+
+    With ``validate`` the stored schema is checked first; a check is reused
+    while the table's files keep their size and modification time.
+    """
     schema = schema or TABLES[name]
     path = table_path(source, name)
     if validate:
-        check_schema(spark.read.parquet(path).schema, schema, name)
+        key = (spark.sparkContext.applicationId, path, schema.json(),
+               _file_state(spark, path))
+        if key not in _CHECKED:
+            check_schema(spark.read.parquet(path).schema, schema, name)
+            _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
