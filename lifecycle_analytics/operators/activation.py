@@ -30,8 +30,8 @@ SUCCESS_THRESHOLD = 500
 HORIZON_DAYS = 60
 REPORT_YEAR = 2023
 
-# Offsets of the original weekly report, applied to success dates by the
-# position of each partner company in its result (first, second, ...).
+# Day offsets of the weekly report, applied to success dates by the position
+# of each partner company (first, second, third, fourth).
 POSITIONAL_OFFSETS = (0, -25, 65, 165)
 
 
@@ -271,9 +271,8 @@ def positional_success_offsets(successes: DataFrame,
                                offsets: Sequence[int] = POSITIONAL_OFFSETS) -> DataFrame:
     """Shift success dates by a fixed list of offsets taken by position.
 
-    The original report walks its partner list in result order and applies
-    the i-th offset to the i-th company.  Here position is the rank by
-    ascending company id, so the result is deterministic; companies beyond
+    The i-th offset applies to the i-th partner company, where position is
+    the rank by ascending company id, so the result is deterministic; companies beyond
     the list are not shifted.  Only the first ``len(offsets)`` companies are
     ranked, with a distributed top-k, so no task sees the whole list.
     Returns success_dates' columns plus ``position`` (1-based, null beyond

@@ -2,8 +2,8 @@
 
 Companies closed in a report month form that month's cohort.  Their billing
 ids come from the company-to-account bridge, one per bridge row, so a
-repeated row or an id shared by two companies counts again, as in the
-original report.  Invoices match a billing id exactly.
+repeated row or an id shared by two companies counts again.  Invoices
+match a billing id exactly.
 
 Plan shape: invoices are first aggregated per (billing id, invoice month),
 and bridge rows are counted per (cohort, billing id).  The join then meets

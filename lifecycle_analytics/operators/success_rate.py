@@ -70,7 +70,7 @@ def monthly_company_successes(accounts: DataFrame, totals: DataFrame,
 
     ``combine="sum"`` adds the totals of the company's distinct accounts;
     ``combine="last"`` keeps the total of its active account with the
-    highest id, as the original report's dictionary overwrite can.
+    highest id, the view in which each account's total overwrites the previous one.
     """
     joined = accounts.join(totals, ["month", "account_id"])
     if combine == "sum":

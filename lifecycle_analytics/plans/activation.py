@@ -57,7 +57,7 @@ def shift_success_dates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def positional_success_offsets(spark: SparkSession, source: str) -> DataFrame:
-    """Success dates shifted by the original report's offsets, by position."""
+    """Success dates shifted by a fixed list of offsets, taken by position."""
     return act.positional_success_offsets(success_dates(spark, source))
 
 

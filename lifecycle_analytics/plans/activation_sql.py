@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the activation-and-success jobs.
+"""SQL (DuckDB dialect) stating what the activation-and-success jobs return.
 
 Each constant states what the job of the same name returns, over views named
 after the source tables.  It is written independently of the Spark plan: the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cohort-revenue jobs.
+"""SQL (DuckDB dialect) stating what the cohort-revenue jobs return.
 
 Here invoice rows are joined to bridge rows one by one before any sum, so
 duplicated bridge rows multiply invoice rows; the Spark plan instead counts

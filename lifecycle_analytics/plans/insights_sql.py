@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the partner insight jobs."""
+"""SQL (DuckDB dialect) stating what the partner insight jobs return."""
 
 from lifecycle_analytics.plans.activation_sql import PARTNER_LIFECYCLE_CTES
 

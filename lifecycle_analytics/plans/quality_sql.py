@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs."""
+"""SQL (DuckDB dialect) stating what each data-quality job returns."""
 
 UNMAPPED_CLOSED_COMPANIES = """
 SELECT c.id AS company_id, c.name AS company_name, c.close_date

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole report jobs and the typed loads."""
+"""SQL (DuckDB dialect) stating what the whole report jobs, loads and merges return."""
 
 from lifecycle_analytics.plans.activation_sql import PARTNER_LIFECYCLE_CTES
 from lifecycle_analytics.plans import cohorts_sql

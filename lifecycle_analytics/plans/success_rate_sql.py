@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monthly success-rate jobs.
+"""SQL (DuckDB dialect) stating what the monthly success-rate jobs return.
 
 Recently closed companies are found by a range join from each report month
 to the close dates, and account volume is joined row by row before it is
