@@ -78,18 +78,24 @@ def latest_commit(spark: SparkSession, path: str) -> dict | None:
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
-            meta: dict | None = None) -> dict:
-    """Write ``df`` as the new current version of the table at ``path``."""
+            meta: dict | None = None, fmt: str = "parquet") -> dict:
+    """Write ``df`` as the new current version of the table at ``path``.
+
+    ``fmt`` is ``parquet`` (the default) or ``csv`` (with a header line),
+    for reports read by other tools.
+    """
     spark = df.sparkSession
     numbers = _commit_numbers(spark, path)
     version = (numbers[-1] + 1) if numbers else 1
     data = f"{path}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.format("parquet").mode("errorifexists")
+    writer = df.write.format(fmt).mode("errorifexists")
+    if fmt == "csv":
+        writer = writer.option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(data)
     while True:
-        commit = {"version": version, "data": data, "schema": df.schema.json(),
+        commit = {"version": version, "data": data, "schema": df.schema.json(), "format": fmt,
                   "partition_by": list(partition_by or []), "meta": meta or {}}
         if _create_text(spark, f"{path}/{COMMITS}/{version:08d}.json", json.dumps(commit)):
             return commit
@@ -102,5 +108,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if commit is None:
         raise FileNotFoundError(f"nothing published at {path}")
     schema = T.StructType.fromJson(json.loads(commit["schema"]))
-    return (spark.read.schema(schema).option("basePath", commit["data"])
-            .parquet(commit["data"]).select(*schema.fieldNames()))
+    reader = spark.read.schema(schema).option("basePath", commit["data"])
+    if commit.get("format", "parquet") == "csv":
+        reader = reader.option("header", "true")
+    return (reader.format(commit.get("format", "parquet")).load(commit["data"])
+            .select(*schema.fieldNames()))

@@ -56,3 +56,19 @@ def test_declared_schema_mismatch_fails(spark):
         assert "id is string" in str(err)
     else:
         raise AssertionError("a string id must be rejected")
+
+
+def test_csv_report_round_trip(spark):
+    from decimal import Decimal
+    path = tempfile.mkdtemp(prefix="publish-") + "/report"
+    df = spark.createDataFrame([("2023-01", Decimal("1.50"), None)],
+                               "cohort string, m1 decimal(38,2), m2 decimal(38,2)")
+    publish(df, path, fmt="csv")
+    assert read_published(spark, path).collect() == df.collect()
+
+
+def test_command_line_lists_every_job():
+    from lifecycle_analytics.cli import jobs
+    names = jobs()
+    assert {"activation_report", "cohort_matrix", "streaming_daily_totals",
+            "billing_linked_company_groups"} <= set(names)
