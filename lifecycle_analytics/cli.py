@@ -1,6 +1,7 @@
 """Command line: run one job over a source folder and publish its result.
 
-    spark-submit -m lifecycle_analytics JOB SOURCE --output PATH [--format csv]
+    spark-submit --py-files lifecycle_analytics.zip lifecycle_analytics/cli.py \
+        JOB SOURCE --output PATH [--format csv]
 
 or ``python -m lifecycle_analytics`` for a local session.  ``--list`` prints
 the job names.
