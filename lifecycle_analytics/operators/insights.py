@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.functions.dates import month_start
+from lifecycle_analytics.functions.dates import Period, cohort_label, month_start
+from lifecycle_analytics.functions.joins import broadcast_if_small
 from lifecycle_analytics.operators import activation as act
-from lifecycle_analytics.operators.cohorts import company_revenue
+from lifecycle_analytics.operators.cohorts import (
+    close_cohorts, company_billing_ids, company_revenue,
+)
 from lifecycle_analytics.schemas import MONEY
 
 ACTIVATION_SWEEP = (200, 350, 500, 750, 1000)
@@ -143,3 +146,58 @@ def revenue_by_success_status(lifecycle: DataFrame, identifiers: DataFrame,
             .groupBy("status")
             .agg(F.count(F.lit(1)).alias("companies"),
                  F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")))
+
+
+def cohort_success_rate(company: DataFrame, conversations: DataFrame,
+                        period: Period | None = None) -> DataFrame:
+    """Activation and success of each close-month cohort, all companies.
+
+    Companies closed in the period form cohorts by close month; a company's
+    conversation rows are those whose account id equals its id, with the
+    default activation and success rules.  Returns cohort, cohort_month,
+    companies, activated, succeeded and success_pct (100 * succeeded /
+    companies).  The daily rows are restricted to cohort companies before
+    the windows run.
+    """
+    period = period or Period()
+    cohorts = close_cohorts(company, period)
+    ids = cohorts.select(F.col("company_id").alias("account_id"))
+    days = act.account_days(conversations).join(broadcast_if_small(ids), "account_id",
+                                                 "left_semi")
+    milestones = act.account_milestones(days).select(
+        F.col("account_id").alias("company_id"), "activation_date", "success_date")
+    return (cohorts.join(milestones, "company_id", "left")
+            .groupBy("cohort_month")
+            .agg(F.count(F.lit(1)).alias("companies"),
+                 F.count("activation_date").alias("activated"),
+                 F.count("success_date").alias("succeeded"))
+            .select(cohort_label(period.year, F.col("cohort_month")).alias("cohort"),
+                    "cohort_month", "companies", "activated", "succeeded",
+                    (F.lit(100.0) * F.col("succeeded") / F.col("companies"))
+                    .alias("success_pct")))
+
+
+def revenue_after_success(lifecycle: DataFrame, identifiers: DataFrame,
+                          invoices: DataFrame) -> DataFrame:
+    """Invoiced revenue of succeeded partner companies by month relative to success.
+
+    ``months_from_success`` is 0 for the success month, negative before it.
+    Invoices are summed per billing id and month first, then attributed to
+    the companies carrying the billing id (distinct pairs), so each invoice
+    row counts once per company.  Returns months_from_success, companies
+    (with an invoice that month) and revenue.
+    """
+    succeeded = (lifecycle.where(F.col("success_date").isNotNull())
+                 .select("company_id", month_start(F.col("success_date")).alias("success_month")))
+    per_billing = (invoices.where(F.col("sent_date").isNotNull() & F.col("company_id").isNotNull())
+                   .groupBy(F.col("company_id").alias("billing_id"),
+                            month_start(F.col("sent_date")).alias("month"))
+                   .agg(F.sum("amount").alias("revenue")))
+    per_company = (company_billing_ids(identifiers).join(succeeded, "company_id")
+                   .join(per_billing, "billing_id")
+                   .groupBy("company_id", "success_month", "month")
+                   .agg(F.sum("revenue").alias("revenue")))
+    offset = F.months_between("month", "success_month").cast("int")
+    return (per_company.groupBy(offset.alias("months_from_success"))
+            .agg(F.count(F.lit(1)).alias("companies"),
+                 F.sum("revenue").cast(MONEY).alias("revenue")))

@@ -66,3 +66,15 @@ def revenue_by_success_status(spark: SparkSession, source: str,
     t = Tables(spark, source)
     return ins.revenue_by_success_status(_lifecycle(t), t.company_identifiers,
                                          t.billing_invoices, year)
+
+
+def cohort_success_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Activation and success of each 2023 close-month cohort."""
+    t = Tables(spark, source)
+    return ins.cohort_success_rate(t.company, t.conversation_counts)
+
+
+def revenue_after_success(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue of succeeded partner companies by month relative to success."""
+    t = Tables(spark, source)
+    return ins.revenue_after_success(_lifecycle(t), t.company_identifiers, t.billing_invoices)

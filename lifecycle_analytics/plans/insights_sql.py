@@ -124,3 +124,58 @@ SELECT CAST(t.threshold AS BIGINT) AS threshold,
          AS succeeded
 FROM thresholds t
 """
+
+COHORT_SUCCESS_RATE = """
+WITH day_rows AS (
+  SELECT account_id, date, SUM(total) AS day_total
+  FROM conversation_counts WHERE date IS NOT NULL GROUP BY account_id, date),
+trail3 AS (
+  SELECT a.account_id, a.date,
+         CASE WHEN a.day_total IS NOT NULL THEN SUM(b.day_total) END AS trailing_total
+  FROM day_rows a JOIN day_rows b
+    ON b.account_id = a.account_id AND b.date BETWEEN a.date - 2 AND a.date
+  GROUP BY a.account_id, a.date, a.day_total),
+activation AS (
+  SELECT account_id, MIN(date) AS activation_date FROM trail3
+  WHERE trailing_total >= 350 GROUP BY account_id),
+cohort AS (
+  SELECT c.id AS company_id, CAST(month(c.close_date) AS INTEGER) AS cohort_month,
+         a.activation_date
+  FROM company c LEFT JOIN activation a ON a.account_id = c.id
+  WHERE c.close_date >= DATE '2023-01-01' AND c.close_date <= DATE '2023-08-31'),
+success_days AS (
+  SELECT account_id, date, SUM(total) AS day_total
+  FROM conversation_counts WHERE successful AND date IS NOT NULL GROUP BY account_id, date),
+running AS (
+  SELECT c.company_id, s.date,
+         (SELECT SUM(s2.day_total) FROM success_days s2
+          WHERE s2.account_id = c.company_id
+            AND s2.date BETWEEN c.activation_date AND s.date) AS cum_total
+  FROM cohort c JOIN success_days s
+    ON s.account_id = c.company_id
+   AND s.date BETWEEN c.activation_date AND c.activation_date + 60),
+succeeded AS (SELECT DISTINCT company_id FROM running WHERE cum_total >= 500)
+SELECT printf('2023-%02d', c.cohort_month) AS cohort, c.cohort_month,
+       CAST(COUNT(*) AS BIGINT) AS companies,
+       CAST(COUNT(c.activation_date) AS BIGINT) AS activated,
+       CAST(COUNT(s.company_id) AS BIGINT) AS succeeded,
+       100.0 * COUNT(s.company_id) / COUNT(*) AS success_pct
+FROM cohort c LEFT JOIN succeeded s USING (company_id)
+GROUP BY c.cohort_month
+"""
+
+REVENUE_AFTER_SUCCESS = PARTNER_LIFECYCLE_CTES + """,
+links AS (
+  SELECT DISTINCT company_id, stripe_company_ids AS billing_id
+  FROM company_identifiers WHERE stripe_company_ids IS NOT NULL),
+company_month AS (
+  SELECT l.company_id, date_trunc('month', i.sent_date) AS month,
+         date_trunc('month', s.success_date) AS success_month, SUM(i.amount) AS revenue
+  FROM lifecycle s JOIN links l USING (company_id)
+  JOIN billing_invoices i ON i.company_id = l.billing_id
+  WHERE s.success_date IS NOT NULL AND i.sent_date IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT CAST(date_diff('month', success_month, month) AS INTEGER) AS months_from_success,
+       CAST(COUNT(*) AS BIGINT) AS companies, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue
+FROM company_month GROUP BY 1
+"""
