@@ -321,7 +321,8 @@ def weekly_cumulative(events: DataFrame, date_col: str, year: int = REPORT_YEAR)
     running = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (filled.select("week_end", F.when(F.col("week_end") == F.col("week"), F.col("n"))
                           .otherwise(F.lit(0)).alias("new_companies"))
-            .withColumn("cumulative_companies", F.sum("new_companies").over(running)))
+            .withColumn("cumulative_companies", F.sum("new_companies").over(running))
+            .orderBy("week_end"))
 
 
 def weekly_cumulative_successes(successes: DataFrame, year: int = REPORT_YEAR) -> DataFrame:

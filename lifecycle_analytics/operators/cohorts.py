@@ -80,7 +80,8 @@ def cohort_revenue(billing_revenue: DataFrame, year: int = Period().year) -> Dat
     return (billing_revenue.groupBy("cohort_month", "invoice_month")
             .agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
             .select(cohort_label(year, F.col("cohort_month")).alias("cohort"),
-                    "cohort_month", "invoice_month", "revenue"))
+                    "cohort_month", "invoice_month", "revenue")
+            .orderBy("cohort_month", "invoice_month"))
 
 
 def _month_grid(spark, period: Period) -> DataFrame:
@@ -103,7 +104,8 @@ def cohort_revenue_by_age(revenue: DataFrame, period: Period = Period()) -> Data
     cells = revenue.select("cohort_month", "invoice_month", "revenue")
     return (grid.join(cells, ["cohort_month", "invoice_month"], "left")
             .select(cohort_label(period.year, F.col("cohort_month")).alias("cohort"),
-                    F.col("month_index").cast("int").alias("month_index"), "revenue"))
+                    F.col("month_index").cast("int").alias("month_index"), "revenue")
+            .orderBy("cohort", "month_index"))
 
 
 def cohort_matrix(revenue: DataFrame, column: str = "invoice_month",
@@ -118,7 +120,7 @@ def cohort_matrix(revenue: DataFrame, column: str = "invoice_month",
     wide = (revenue.where(F.col("revenue").isNotNull())
             .groupBy("cohort").pivot(column, values).agg(F.avg("revenue")))
     return wide.select("cohort", *[F.col(str(v)).cast(MONEY).alias(f"{prefix}{v}")
-                                   for v in values])
+                                   for v in values]).orderBy("cohort")
 
 
 def cohort_revenue_per_company(revenue: DataFrame, cohorts: DataFrame) -> DataFrame:
@@ -151,7 +153,8 @@ def cohort_cumulative_revenue(revenue: DataFrame, period: Period = Period()) ->
     return (spine.join(cells, ["cohort_month", "invoice_month"], "left")
             .select("cohort_month", F.col("invoice_month").cast("int").alias("invoice_month"),
                     F.sum(F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY))).over(w)
-                    .cast(MONEY).alias("cumulative_revenue")))
+                    .cast(MONEY).alias("cumulative_revenue"))
+            .orderBy("cohort_month", "invoice_month"))
 
 
 def company_billing_ids(identifiers: DataFrame) -> DataFrame:

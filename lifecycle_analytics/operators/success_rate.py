@@ -119,7 +119,8 @@ def monthly_success_rate(totals: DataFrame, period: Period = Period(),
                     .alias("active_companies"),
                     F.coalesce("successful_companies", F.lit(0)).cast("bigint")
                     .alias("successful_companies"))
-            .withColumn("success_pct", _rate("successful_companies", "active_companies")))
+            .withColumn("success_pct", _rate("successful_companies", "active_companies"))
+            .orderBy("month"))
 
 
 def success_threshold_sweep(totals: DataFrame, period: Period = Period(),
@@ -141,7 +142,8 @@ def success_threshold_sweep(totals: DataFrame, period: Period = Period(),
             .select("month", F.coalesce("active_companies", F.lit(0)).cast("bigint")
                     .alias("active_companies"), F.inline(per_threshold))
             .select("month", "threshold", "active_companies", "successful_companies")
-            .withColumn("success_pct", _rate("successful_companies", "active_companies")))
+            .withColumn("success_pct", _rate("successful_companies", "active_companies"))
+            .orderBy("month", "threshold"))
 
 
 def success_rate_by_partner(totals: DataFrame, company: DataFrame,

@@ -114,4 +114,4 @@ def cohort_revenue_report(spark: SparkSession, source: str, output: str | None =
     long = read_published(spark, f"{root}/revenue")
     matrix = co.cohort_matrix(long, "invoice_month", range(1, period.last_month + 1), "m")
     publish(matrix, f"{root}/matrix")
-    return read_published(spark, f"{root}/matrix").orderBy(F.col("cohort"))
+    return read_published(spark, f"{root}/matrix").orderBy("cohort")
