@@ -18,10 +18,17 @@ def null_reason(rules: list[tuple[str, Column]]) -> Column:
 
 
 def split_rows(df: DataFrame, rules: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with a ``reason`` column)."""
-    tagged = df.withColumn("reason", null_reason(rules))
-    clean = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull())
+    """(clean rows, quarantined rows with a ``reason`` column).
+
+    Both sides are plain predicates on the columns, so the clean side's
+    null checks are pushed into the scan and the quarantine side can skip
+    row groups whose statistics show no nulls.
+    """
+    any_bad = F.lit(False)
+    for _, bad in rules:
+        any_bad = any_bad | F.coalesce(bad, F.lit(False))
+    clean = df.where(~any_bad)
+    bad = df.where(any_bad).withColumn("reason", null_reason(rules))
     return clean, bad
 
 
