@@ -24,14 +24,15 @@ from pyspark.sql import types as T
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop file system of ``path``, JVM view) for listing and small files."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
 def _commit_numbers(spark: SparkSession, path: str) -> list[int]:
-    fs, jvm = _fs(spark, path)
+    fs, jvm = filesystem(spark, path)
     folder = jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMITS}")
     if not fs.exists(folder):
         return []
@@ -44,7 +45,7 @@ def _commit_numbers(spark: SparkSession, path: str) -> list[int]:
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
-    fs, jvm = _fs(spark, path)
+    fs, jvm = filesystem(spark, path)
     stream = fs.open(jvm.org.apache.hadoop.fs.Path(path))
     try:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -54,7 +55,7 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 def _create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a file holding ``text``; False if it already exists."""
-    fs, jvm = _fs(spark, path)
+    fs, jvm = filesystem(spark, path)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     if fs.exists(hpath):
         return False

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lifecycle_analytics.schemas import TABLES
+from lifecycle_analytics.sources.sinks import filesystem
 
 
 class SchemaMismatch(ValueError):
@@ -42,9 +43,8 @@ _CHECKED: set[tuple] = set()
 
 def _file_state(spark: SparkSession, path: str) -> tuple:
     """(total size, latest modification time) of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
+    fs, jvm = filesystem(spark, path)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hpath)
     status = fs.getFileStatus(hpath)
     return summary.getLength(), summary.getFileCount(), status.getModificationTime()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_analytics.schemas import TABLES
-from lifecycle_analytics.sources.sinks import _fs
+from lifecycle_analytics.sources.sinks import filesystem
 
 
 def stream_table(spark: SparkSession, source: str, name: str,
@@ -17,7 +17,7 @@ def stream_table(spark: SparkSession, source: str, name: str,
     file, with the source folder as base path.
     """
     path = f"{source.rstrip('/')}/{name}.parquet"
-    fs, jvm = _fs(spark, path)
+    fs, jvm = filesystem(spark, path)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
