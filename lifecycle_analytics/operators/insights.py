@@ -201,3 +201,24 @@ def revenue_after_success(lifecycle: DataFrame, identifiers: DataFrame,
     return (per_company.groupBy(offset.alias("months_from_success"))
             .agg(F.count(F.lit(1)).alias("companies"),
                  F.sum("revenue").cast(MONEY).alias("revenue")))
+
+
+def partner_cohort_success(lifecycle: DataFrame, period: Period | None = None) -> DataFrame:
+    """Activation and success of each partner's companies per close-month cohort.
+
+    Partner companies closed in the period are grouped by partner code as
+    stored and close month, so partners are compared on companies closed
+    at the same time.  Returns associated_partner, cohort, cohort_month,
+    companies, activated, succeeded and success_pct.
+    """
+    period = period or Period()
+    closed = lifecycle.where(period.contains(F.col("close_date")))
+    return (closed.groupBy("associated_partner", F.month("close_date").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("companies"),
+                 F.count("activation_date").alias("activated"),
+                 F.count("success_date").alias("succeeded"))
+            .select("associated_partner",
+                    cohort_label(period.year, F.col("cohort_month")).alias("cohort"),
+                    "cohort_month", "companies", "activated", "succeeded",
+                    (F.lit(100.0) * F.col("succeeded") / F.col("companies"))
+                    .alias("success_pct")))

@@ -78,3 +78,8 @@ def revenue_after_success(spark: SparkSession, source: str) -> DataFrame:
     """Revenue of succeeded partner companies by month relative to success."""
     t = Tables(spark, source)
     return ins.revenue_after_success(_lifecycle(t), t.company_identifiers, t.billing_invoices)
+
+
+def partner_cohort_success(spark: SparkSession, source: str) -> DataFrame:
+    """Success of each partner's companies per 2023 close-month cohort."""
+    return ins.partner_cohort_success(_lifecycle(Tables(spark, source)))

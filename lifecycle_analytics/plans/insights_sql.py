@@ -179,3 +179,15 @@ SELECT CAST(date_diff('month', success_month, month) AS INTEGER) AS months_from_
        CAST(COUNT(*) AS BIGINT) AS companies, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue
 FROM company_month GROUP BY 1
 """
+
+PARTNER_COHORT_SUCCESS = PARTNER_LIFECYCLE_CTES + """
+SELECT associated_partner, printf('2023-%02d', month(close_date)) AS cohort,
+       CAST(month(close_date) AS INTEGER) AS cohort_month,
+       CAST(COUNT(*) AS BIGINT) AS companies,
+       CAST(COUNT(activation_date) AS BIGINT) AS activated,
+       CAST(COUNT(success_date) AS BIGINT) AS succeeded,
+       100.0 * COUNT(success_date) / COUNT(*) AS success_pct
+FROM lifecycle
+WHERE close_date >= DATE '2023-01-01' AND close_date <= DATE '2023-08-31'
+GROUP BY associated_partner, month(close_date)
+"""
