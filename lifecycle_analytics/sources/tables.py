@@ -42,12 +42,14 @@ _CHECKED: set[tuple] = set()
 
 
 def _file_state(spark: SparkSession, path: str) -> tuple:
-    """(total size, latest modification time) of the files under ``path``."""
+    """(length, modification time) of ``path`` from one status call.
+
+    One call, not a listing: a table of many files is listed once, by the
+    read itself.
+    """
     fs, jvm = filesystem(spark, path)
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return summary.getLength(), summary.getFileCount(), status.getModificationTime()
+    status = fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(path))
+    return status.getLen(), status.getModificationTime()
 
 
 def read_table(spark: SparkSession, source: str, name: str, validate: bool = True,
@@ -55,7 +57,7 @@ def read_table(spark: SparkSession, source: str, name: str, validate: bool = Tru
     """Read table ``name`` of ``source`` with its declared schema.
 
     With ``validate`` the stored schema is checked first; a check is reused
-    while the table's files keep their size and modification time.
+    while the table's path keeps its length and modification time.
     """
     schema = schema or TABLES[name]
     path = table_path(source, name)
