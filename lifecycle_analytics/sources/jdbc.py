@@ -46,6 +46,28 @@ def hash_predicates(column: str, partitions: int) -> list[str]:
     return [f"mod(abs(hashtext({column})), {partitions}) = {i}" for i in range(partitions)]
 
 
+def read_query(spark: SparkSession, connection: dict, query: str,
+               params: dict | None = None) -> DataFrame:
+    """The result of one SQL query run by the database, as a DataFrame.
+
+    ``params`` are bound by name (``:name`` in the text) as SQL literals:
+    numbers as they are, everything else quoted with quotes doubled, so a
+    value can never end the literal.  For large results prefer
+    :func:`read_table_ranges`, which reads in parallel.
+    """
+    text = query
+    for name, value in (params or {}).items():
+        if isinstance(value, bool) or value is None:
+            literal = {True: "TRUE", False: "FALSE", None: "NULL"}[value]
+        elif isinstance(value, (int, float)):
+            literal = repr(value)
+        else:
+            literal = "'" + str(value).replace("'", "''") + "'"
+        text = text.replace(f":{name}", literal)
+    return (spark.read.format("jdbc").option("url", connection["url"])
+            .option("query", text).options(**connection["properties"]).load())
+
+
 def read_table_ranges(spark: SparkSession, connection: dict, table: str, column: str,
                       partitions: int, numeric: bool) -> DataFrame:
     """Read a database table in ``partitions`` parallel slices of ``column``."""

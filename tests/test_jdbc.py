@@ -28,3 +28,29 @@ def test_hash_predicates_cover_every_partition_once():
     preds = jdbc.hash_predicates("invoice_id", 4)
     assert len(preds) == 4 and len(set(preds)) == 4
     assert all("invoice_id" in p for p in preds)
+
+
+def test_query_parameters_are_bound_as_literals(monkeypatch):
+    seen = {}
+
+    class Reader:
+        def format(self, f):
+            return self
+
+        def option(self, k, v):
+            seen[k] = v
+            return self
+
+        def options(self, **kw):
+            return self
+
+        def load(self):
+            return seen
+
+    class Session:
+        read = Reader()
+
+    conn = {"url": "jdbc:postgresql://h:1/d", "properties": {"user": "u"}}
+    out = jdbc.read_query(Session(), conn, "SELECT * FROM company WHERE name = :n AND id > :i",
+                          {"n": "O'Brien", "i": 5})
+    assert out["query"] == "SELECT * FROM company WHERE name = 'O''Brien' AND id > 5"
