@@ -11,6 +11,7 @@ split by hashing it in the database, one predicate per partition.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ def read_query(spark: SparkSession, connection: dict, query: str,
             literal = repr(value)
         else:
             literal = "'" + str(value).replace("'", "''") + "'"
-        text = text.replace(f":{name}", literal)
+        text = re.sub(rf":{re.escape(name)}\b", lambda _: literal, text)
     return (spark.read.format("jdbc").option("url", connection["url"])
             .option("query", text).options(**connection["properties"]).load())
 

@@ -51,6 +51,7 @@ def test_query_parameters_are_bound_as_literals(monkeypatch):
         read = Reader()
 
     conn = {"url": "jdbc:postgresql://h:1/d", "properties": {"user": "u"}}
-    out = jdbc.read_query(Session(), conn, "SELECT * FROM company WHERE name = :n AND id > :i",
-                          {"n": "O'Brien", "i": 5})
-    assert out["query"] == "SELECT * FROM company WHERE name = 'O''Brien' AND id > 5"
+    out = jdbc.read_query(Session(), conn, "SELECT * FROM company WHERE name = :n AND id > :i AND id < :id",
+                          {"n": "O'Brien", "i": 5, "id": 9})
+    assert out["query"] == ("SELECT * FROM company WHERE name = 'O''Brien' AND id > 5 "
+                            "AND id < 9")
