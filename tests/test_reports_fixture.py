@@ -185,3 +185,22 @@ def test_empty_inputs_give_empty_or_zero_results(spark, t):
     assert len(rate) == 8 and all(r.success_pct == 0.0 for r in rate)
     grid = co.cohort_revenue_by_age(_revenue(empty), Period())
     assert grid.count() == 64 and grid.where("revenue is not null").count() == 0
+
+
+def test_same_day_correction_is_summed_before_the_running_total(spark):
+    conv = spark.createDataFrame(
+        [(8, D("2023-01-01"), 600, True, None, dt.datetime(2023, 1, 2)),
+         (8, D("2023-01-01"), -200, True, None, dt.datetime(2023, 1, 2))],
+        schemas.CONVERSATION_COUNTS)
+    company = spark.createDataFrame([(8, "Hazel", "p9", D("2023-01-01"))], schemas.COMPANY)
+    life = act.partner_lifecycle(company, conv).first()
+    assert life.activation_date == D("2023-01-01")
+    assert life.success_date is None and life.cum_total is None
+
+
+def test_repeated_bridge_row_changes_nothing(spark, t):
+    doubled = t["company_identifiers"].union(t["company_identifiers"])
+    accounts = sr.company_accounts(sr.recently_closed(t["company"]), doubled)
+    totals = sr.monthly_account_successes(t["conversation_counts"])
+    again = sr.monthly_success_rate(sr.monthly_company_successes(accounts, totals)).collect()
+    assert again == sr.monthly_success_rate(_company_totals(t)).collect()
