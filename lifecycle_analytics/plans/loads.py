@@ -22,18 +22,23 @@ from lifecycle_analytics.sources.sinks import publish, read_published
 from lifecycle_analytics.sources.tables import read_table
 
 
+# Version of the layout of job outputs and streaming state under the work
+# folder; a new layout starts from fresh folders instead of resuming old state.
+OUTPUT_LAYOUT = "v2"
+
+
 def output_root(spark: SparkSession, job: str, output: str | None,
                 source: str | None = None) -> str:
     """``output``, or the job's folder for ``source`` under the session's work folder.
 
-    The default folder is keyed by the source folder, so a rerun over the
-    same tables replaces or resumes its own output and never that of other
-    tables.
+    The default folder is keyed by the source folder and the output layout,
+    so a rerun over the same tables replaces or resumes its own output and
+    never that of other tables or of an older layout.
     """
     if output:
         return output.rstrip("/")
     tag = hashlib.sha1((source or "").rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/lifecycle/{job}/{tag}"
+    return f"{work_dir(spark)}/lifecycle/{OUTPUT_LAYOUT}/{job}/{tag}"
 
 
 def split_conversation_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

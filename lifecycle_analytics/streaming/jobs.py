@@ -1,12 +1,12 @@
-"""Streaming jobs: state in checkpoints, results merged into published tables.
+"""Streaming jobs: state in checkpoints, changed keys appended per micro-batch.
 
 Each job runs a streaming aggregation in update mode; every micro-batch
-hands its changed keys to :func:`merge_updates`, which merges them into a
-published table keyed like the aggregation.  The commit of each merged
-version records the micro-batch id, and a micro-batch whose id is already
-committed is skipped, so a restart that replays the last batch neither
-loses nor double counts anything.  The aggregation state and the source
-offsets live in the job's checkpoint folder.
+hands its changed keys to the append-only sink in
+:mod:`lifecycle_analytics.streaming.sink`, which writes only those rows,
+skips a batch id it has already written (so a restart that replays the last
+batch neither loses nor double counts anything) and compacts periodically.
+The aggregation state and the source offsets live in the job's checkpoint
+folder.  Each job returns the current value of every key.
 
 Watermarks bound the state: they trail the newest conversation day by more
 than the longest arrival delay (120 days), so no row is dropped for
@@ -17,54 +17,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lifecycle_analytics.functions.dates import Period, cohort_label
 from lifecycle_analytics.operators import activation as act
 from lifecycle_analytics.operators import cohorts as co
-from lifecycle_analytics.operators.incremental import upsert
 from lifecycle_analytics.plans.loads import output_root
 from lifecycle_analytics.schemas import MONEY
-from lifecycle_analytics.sources.sinks import latest_commit, publish, read_published
+from lifecycle_analytics.sources.sinks import latest_commit, publish
 from lifecycle_analytics.sources.tables import read_table
+from lifecycle_analytics.streaming.sink import append_updates, current
 from lifecycle_analytics.streaming.sources import stream_table
 
 DAY_LATENESS = "150 days"
 MONTH_LATENESS = "190 days"
 
 
-def merge_updates(updates: DataFrame, batch_id: int, path: str, keys: list[str]) -> bool:
-    """Merge a micro-batch's changed keys into the table at ``path``.
-
-    Returns False, doing nothing, when ``batch_id`` is already committed.
-    """
-    spark = updates.sparkSession
-    commit = latest_commit(spark, path)
-    if commit is not None and commit["meta"].get("batch_id", -1) >= batch_id:
-        return False
-    current = read_published(spark, path) if commit else None
-    merged = upsert(current, updates, keys[0]) if len(keys) == 1 else _upsert_keys(
-        current, updates, keys)
-    publish(merged, path, meta={"batch_id": batch_id})
-    return True
-
-
-def _upsert_keys(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    if current is None:
-        return updates
-    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _ensure(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
-    if latest_commit(spark, path) is None:
-        publish(empty, path, meta={"batch_id": -1})
-    return read_published(spark, path)
-
-
 def _daily_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     rows = stream_table(spark, source, "conversation_counts", max_files)
     return (rows.where(F.col("date").isNotNull() & F.col("account_id").isNotNull())
@@ -74,19 +47,32 @@ def _daily_stream(spark: SparkSession, source: str, max_files: int | None) -> Da
             .select("account_id", F.col("day").cast("date").alias("date"), "daily_total"))
 
 
+DAILY = T.StructType([T.StructField("account_id", T.LongType()),
+                      T.StructField("date", T.DateType()),
+                      T.StructField("daily_total", T.LongType())])
+ACTIVATIONS = T.StructType([T.StructField("account_id", T.LongType()),
+                            T.StructField("activation_date", T.DateType())])
+MONTHLY = T.StructType([T.StructField("month", T.DateType()),
+                        T.StructField("account_id", T.LongType()),
+                        T.StructField("successful_total", T.LongType())])
+COHORT_CELLS = T.StructType([T.StructField("cohort", T.StringType()),
+                             T.StructField("cohort_month", T.IntegerType()),
+                             T.StructField("invoice_month", T.IntegerType()),
+                             T.StructField("revenue", MONEY)])
+
+
 def streaming_daily_totals(spark: SparkSession, source: str, output: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily totals per account, maintained from the conversation-count stream."""
     root = output_root(spark, "streaming_daily_totals", output, source)
-    table = f"{root}/daily_totals"
+    keys = ["account_id", "date"]
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        merge_updates(updates, batch_id, table, ["account_id", "date"])
+        append_updates(updates, batch_id, f"{root}/daily_totals", keys)
 
     _run(_daily_stream(spark, source, max_files_per_trigger).writeStream
          .outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    empty = spark.createDataFrame([], "account_id bigint, date date, daily_total bigint")
-    return _ensure(spark, table, empty)
+    return current(spark, f"{root}/daily_totals", keys, DAILY)
 
 
 def streaming_first_activation(spark: SparkSession, source: str, output: str | None = None,
@@ -95,40 +81,42 @@ def streaming_first_activation(spark: SparkSession, source: str, output: str | N
                                days: int = act.ACTIVATION_DAYS) -> DataFrame:
     """Each account's activation day, maintained as conversation rows arrive.
 
-    Every micro-batch merges its changed daily totals, then recomputes the
-    activation of the accounts it touched over their whole daily history.
-    Accounts whose activation appears or moves are published in that
-    batch's ``changes`` table, so a late row that moves a date is announced
-    again.
+    Every micro-batch appends its changed daily totals, then recomputes the
+    activation of the accounts it touched over their whole daily history
+    and appends the result for those accounts (a null date when an account
+    no longer reaches the threshold).  Accounts whose activation appears or
+    moves are also published in that batch's ``changes`` table, so a late
+    row that moves a date is announced again.
     """
     root = output_root(spark, "streaming_first_activation", output, source)
-    daily_path, acts_path = f"{root}/daily_totals", f"{root}/activations"
+    daily_root, acts_root = f"{root}/daily_totals", f"{root}/activations"
+    keys = ["account_id", "date"]
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        if not merge_updates(updates, batch_id, daily_path, ["account_id", "date"]):
-            commit = latest_commit(spark, acts_path)
-            if commit is not None and commit["meta"].get("batch_id", -1) >= batch_id:
-                return
+        append_updates(updates, batch_id, daily_root, keys)
+        if not _missing_batch(spark, acts_root, batch_id):
+            return
         touched = updates.select("account_id").distinct()
-        history = read_published(spark, daily_path).join(touched, "account_id", "left_semi")
+        history = current(spark, daily_root, keys, DAILY).join(touched, "account_id",
+                                                               "left_semi")
         fresh = act.first_activation(act.rolling_totals(history, days), threshold)
-        commit = latest_commit(spark, acts_path)
-        current = read_published(spark, acts_path) if commit else None
-        if current is None:
-            merged = fresh
-            changes = fresh
-        else:
-            kept = current.join(touched, "account_id", "left_anti")
-            merged = kept.unionByName(fresh)
-            before = current.join(touched, "account_id", "left_semi")
-            changes = fresh.join(before, ["account_id", "activation_date"], "left_anti")
+        recomputed = (touched.join(fresh, "account_id", "left")
+                      .select("account_id", "activation_date"))
+        before = current(spark, acts_root, ["account_id"], ACTIVATIONS).join(
+            touched, "account_id", "left_semi")
+        changes = fresh.join(before, ["account_id", "activation_date"], "left_anti")
         publish(changes, f"{root}/changes/batch-{batch_id:08d}")
-        publish(merged, acts_path, meta={"batch_id": batch_id})
+        append_updates(recomputed, batch_id, acts_root, ["account_id"])
 
     _run(_daily_stream(spark, source, max_files_per_trigger).writeStream
          .outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    empty = spark.createDataFrame([], "account_id bigint, activation_date date")
-    return _ensure(spark, acts_path, empty)
+    return (current(spark, acts_root, ["account_id"], ACTIVATIONS)
+            .where(F.col("activation_date").isNotNull()))
+
+
+def _missing_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """True when the append-only table at ``root`` lacks batch ``batch_id``."""
+    return latest_commit(spark, f"{root}/updates/{batch_id:012d}") is None
 
 
 def streaming_monthly_account_successes(spark: SparkSession, source: str,
@@ -137,6 +125,7 @@ def streaming_monthly_account_successes(spark: SparkSession, source: str,
     """Successful volume per account and calendar month, from the stream."""
     root = output_root(spark, "streaming_monthly_account_successes", output, source)
     table = f"{root}/monthly_successes"
+    keys = ["month", "account_id"]
     rows = stream_table(spark, source, "conversation_counts", max_files_per_trigger)
     monthly = (rows.where((F.col("successful") == F.lit(True)) & F.col("date").isNotNull())
                .withColumn("month_ts", F.trunc("date", "month").cast("timestamp"))
@@ -146,11 +135,10 @@ def streaming_monthly_account_successes(spark: SparkSession, source: str,
                        "successful_total"))
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        merge_updates(updates, batch_id, table, ["month", "account_id"])
+        append_updates(updates, batch_id, table, keys)
 
     _run(monthly.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    empty = spark.createDataFrame([], "month date, account_id bigint, successful_total bigint")
-    return _ensure(spark, table, empty)
+    return current(spark, table, keys, MONTHLY)
 
 
 def streaming_cohort_revenue(spark: SparkSession, source: str, output: str | None = None,
@@ -182,9 +170,7 @@ def streaming_cohort_revenue(spark: SparkSession, source: str, output: str | Non
                      "cohort_month", "invoice_month", "revenue"))
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        merge_updates(updates, batch_id, table, ["cohort_month", "invoice_month"])
+        append_updates(updates, batch_id, table, ["cohort_month", "invoice_month"])
 
     _run(cells.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    empty = spark.createDataFrame(
-        [], "cohort string, cohort_month int, invoice_month int, revenue decimal(38,2)")
-    return _ensure(spark, table, empty)
+    return current(spark, table, ["cohort_month", "invoice_month"], COHORT_CELLS)

@@ -42,3 +42,19 @@ def test_daily_totals_over_batches(spark, data_root):
     got = jobs.streaming_daily_totals(spark, folder, out, max_files_per_trigger=2)
     want = activation.daily_totals(spark, source)
     assert diff_rows(spark_rows(got), spark_rows(want)) is None
+
+
+def test_sink_compacts_and_keeps_the_latest_value(spark):
+    from lifecycle_analytics.streaming import sink
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    root = tempfile.mkdtemp(prefix="sink-")
+    for batch in range(7):
+        rows = [(batch % 3, batch), (10 + batch, batch)]
+        df = spark.createDataFrame(rows, schema)
+        assert sink.append_updates(df, batch, root, ["k"], compact_every=3)
+    assert not sink.append_updates(df, 6, root, ["k"], compact_every=3)
+    got = dict(sink.current(spark, root, ["k"], schema).collect())
+    want = {0: 6, 1: 4, 2: 5, **{10 + b: b for b in range(7)}}
+    assert got == want
