@@ -1,8 +1,8 @@
 """Incremental maintenance jobs: merging batches into published tables.
 
 Each batch's merged table is published as a new version whose commit
-records the batch's position (the ingestion high-water mark, or the batch
-number).  A run resumes after the last committed batch, so a run stopped
+records the batch's position (the ingestion high-water mark, or the
+delivered files applied so far).  A run resumes after the last committed batch, so a run stopped
 midway and restarted applies every batch exactly once, and a repeated run
 changes nothing.  Each merge reads the previous version as published,
 which cuts the lineage between batches.
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from lifecycle_analytics.operators.incremental import add_daily_totals, latest_per_key, upsert
 from lifecycle_analytics.plans.loads import output_root
-from lifecycle_analytics.sources.sinks import latest_commit, publish, read_published
-from lifecycle_analytics.sources.tables import read_table
+from lifecycle_analytics.schemas import BILLING_INVOICES
+from lifecycle_analytics.sources.sinks import filesystem, latest_commit, publish, read_published
+from lifecycle_analytics.sources.tables import check_schema, read_table, table_path
 
 
 def _current(spark: SparkSession, path: str) -> DataFrame | None:
@@ -71,34 +72,50 @@ def incremental_daily_totals(spark: SparkSession, source: str, output: str | Non
     return read_published(spark, target)
 
 
-def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
-                    batches: int = 4, max_batches: int | None = None) -> DataFrame:
-    """Invoices merged batch by batch into a table keyed by invoice id.
+def delivered_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of a table in name order: the file itself, or a folder's parts."""
+    fs, jvm = filesystem(spark, path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.isDirectory(hpath):
+        return [str(fs.makeQualified(hpath))]
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")):
+            names.append(str(status.getPath()))
+    return sorted(names)
+
 
-    The input is cut into ``batches`` consecutive ranges of file position;
-    within a batch the last row of an id wins, and a batch replaces the rows
-    of the ids it carries.  Commits record the batch number, so a restarted
-    or repeated run leaves the table unchanged.
+def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
+                    max_batches: int | None = None) -> DataFrame:
+    """Invoices merged delivery by delivery into a table keyed by invoice id.
+
+    Each data file of the invoice table is one delivered batch, applied in
+    file-name order; within a file the last row of an id wins, and a batch
+    replaces the rows of the ids it carries.  Each commit records the files
+    applied so far, so a restarted or repeated run skips them and leaves the
+    table unchanged.  ``max_batches`` stops after that many files, as a run
+    cut short would.
     """
     target = f"{output_root(spark, 'upsert_invoices', output, source)}/invoices"
-    rows = read_table(spark, source, "billing_invoices").withColumn(
-        "position", F.monotonically_increasing_id())
-    bounds = rows.agg(F.min("position").alias("lo"), F.max("position").alias("hi")).first()
+    path = table_path(source, "billing_invoices")
+    check_schema(spark.read.parquet(path).schema, BILLING_INVOICES, "billing_invoices")
     commit = latest_commit(spark, target)
-    start = commit["meta"]["batch"] + 1 if commit else 0
-    if bounds.lo is None:
-        if commit is None:
-            publish(rows.drop("position"), target, meta={"batch": -1})
-        return read_published(spark, target)
-    width = (bounds.hi - bounds.lo) // batches + 1
+    applied = list(commit["meta"]["files"]) if commit else []
     done = 0
-    for b in range(start, batches):
+    for file in delivered_files(spark, path):
+        if file in applied:
+            continue
         if max_batches is not None and done >= max_batches:
             break
-        lo = bounds.lo + b * width
-        part = rows.where((F.col("position") >= lo) & (F.col("position") < lo + width))
-        merged = upsert(_current(spark, target), latest_per_key(part, "invoice_id", "position"),
+        rows = (spark.read.schema(BILLING_INVOICES).parquet(file)
+                .withColumn("position", F.monotonically_increasing_id()))
+        merged = upsert(_current(spark, target), latest_per_key(rows, "invoice_id", "position"),
                         "invoice_id")
-        publish(merged, target, meta={"batch": b})
+        applied.append(file)
+        publish(merged, target, meta={"files": applied})
         done += 1
+    if latest_commit(spark, target) is None:
+        empty = spark.read.schema(BILLING_INVOICES).parquet(path).limit(0)
+        publish(empty, target, meta={"files": []})
     return read_published(spark, target)

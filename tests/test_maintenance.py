@@ -1,7 +1,10 @@
 """Incremental merges equal the batch result, and restarts add rows exactly once."""
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
+
 from lifecycle_analytics.operators import quality
 from lifecycle_analytics.plans import activation, maintenance
 from lifecycle_analytics.sources.tables import read_table
@@ -18,11 +21,30 @@ def test_incremental_daily_totals_survive_a_restart(spark, data_root):
     assert again.count() == merged.count()
 
 
+def _deliveries(source, folder, parts=4):
+    """Write the invoice rows as ``parts`` delivered files, in file order."""
+    table = pq.read_table(f"{source}/billing_invoices.parquet")
+    os.makedirs(f"{folder}/billing_invoices.parquet")
+    step = (table.num_rows + parts - 1) // parts
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step),
+                       f"{folder}/billing_invoices.parquet/part-{i:03d}.parquet")
+
+
 def test_upsert_invoices_never_double(spark, data_root):
     source = f"{data_root}/odd"
+    folder, out = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="upsert-")
+    _deliveries(source, folder)
+    maintenance.upsert_invoices(spark, folder, out, max_batches=2)
+    table = maintenance.upsert_invoices(spark, folder, out)
+    want = quality.distinct_invoices(read_table(spark, source, "billing_invoices"))
+    assert diff_rows(spark_rows(table), spark_rows(want)) is None
+    assert maintenance.upsert_invoices(spark, folder, out).count() == table.count()
+
+
+def test_upsert_of_a_single_file_table(spark, data_root):
+    source = f"{data_root}/sf0.001"
     out = tempfile.mkdtemp(prefix="upsert-")
-    maintenance.upsert_invoices(spark, source, out, max_batches=2)
     table = maintenance.upsert_invoices(spark, source, out)
     want = quality.distinct_invoices(read_table(spark, source, "billing_invoices"))
     assert diff_rows(spark_rows(table), spark_rows(want)) is None
-    assert maintenance.upsert_invoices(spark, source, out).count() == table.count()
