@@ -6,19 +6,24 @@ delivered files applied so far).  A run resumes after the last committed batch,
 midway and restarted applies every batch exactly once, and a repeated run
 changes nothing.  Each merge reads the previous version as published,
 which cuts the lineage between batches.
+
+The daily-totals table is partitioned by calendar month of the day, and a
+batch reads and rewrites only the months its rows fall in: late rows touch
+a few old months, never the whole history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifecycle_analytics.operators.incremental import add_daily_totals, latest_per_key, upsert
 from lifecycle_analytics.plans.loads import output_root
 from lifecycle_analytics.schemas import BILLING_INVOICES
-from lifecycle_analytics.sources.sinks import filesystem, latest_commit, publish, read_published
+from lifecycle_analytics.sources.sinks import filesystem, latest_commit, partition_name, publish
+from lifecycle_analytics.sources.sinks import publish_partitions, read_published
 from lifecycle_analytics.sources.tables import check_schema, read_table, table_path
 
 
@@ -44,6 +49,28 @@ def ingestion_cuts(rows: DataFrame, after: dt.datetime | None, unit: str) -> lis
     return cuts
 
 
+DAY_MONTH = "day_month"
+
+
+def day_month(date: Column) -> Column:
+    """Partition key of a day: its year and month as ``yyyymm``, null for a null day."""
+    return F.year(date) * 100 + F.month(date)
+
+
+def merge_daily_totals(spark: SparkSession, target: str, batch: DataFrame,
+                       meta: dict) -> None:
+    """Add the daily totals of ``batch`` to the month partitions of ``target`` it touches.
+
+    Only the batch's distinct months reach the driver, a list bounded by
+    the calendar span of the batch.
+    """
+    months = [r[0] for r in batch.select(day_month(F.col("date"))).distinct().collect()]
+    names = [partition_name(DAY_MONTH, m) for m in months]
+    current = read_published(spark, target, names) if latest_commit(spark, target) else None
+    merged = add_daily_totals(current, batch).withColumn(DAY_MONTH, day_month(F.col("date")))
+    publish_partitions(merged, target, DAY_MONTH, names, meta=meta)
+
+
 def incremental_daily_totals(spark: SparkSession, source: str, output: str | None = None,
                              unit: str = "quarter", max_batches: int | None = None) -> DataFrame:
     """Daily totals kept current by merging conversation rows in ingestion order.
@@ -64,11 +91,10 @@ def incremental_daily_totals(spark: SparkSession, source: str, output: str | Non
         batch = rows.where(F.col("ingested_at") < F.lit(cut))
         if mark is not None:
             batch = batch.where(F.col("ingested_at") >= F.lit(mark))
-        publish(add_daily_totals(_current(spark, target), batch), target,
-                meta={"high_water_mark": cut.isoformat()})
+        merge_daily_totals(spark, target, batch, {"high_water_mark": cut.isoformat()})
         mark, done = cut, done + 1
     if latest_commit(spark, target) is None:
-        publish(add_daily_totals(None, rows.limit(0)), target, meta={"high_water_mark": None})
+        merge_daily_totals(spark, target, rows.limit(0), {"high_water_mark": None})
     return read_published(spark, target)
 
 

@@ -48,3 +48,38 @@ def test_upsert_of_a_single_file_table(spark, data_root):
     table = maintenance.upsert_invoices(spark, source, out)
     want = quality.distinct_invoices(read_table(spark, source, "billing_invoices"))
     assert diff_rows(spark_rows(table), spark_rows(want)) is None
+
+
+def test_a_late_batch_rewrites_only_its_months(spark):
+    """Rows ingested in a later quarter touch old months; the other months stay in place.
+
+    A row without a day has no daily total and creates no partition.
+    """
+    import datetime as dt
+
+    from lifecycle_analytics.schemas import CONVERSATION_COUNTS
+    from lifecycle_analytics.sources.sinks import latest_commit
+
+    source, out = tempfile.mkdtemp(prefix="late-source-"), tempfile.mkdtemp(prefix="late-")
+    first, later = dt.datetime(2023, 2, 1, 8), dt.datetime(2023, 5, 3, 9)
+    rows = [(1, dt.date(2023, 1, 5), 10, True, "web", first),
+            (1, dt.date(2023, 2, 7), 20, False, "web", first),
+            (2, dt.date(2023, 3, 9), None, True, "chat", first),
+            (3, None, 4, True, "web", first),
+            (1, dt.date(2023, 1, 5), 5, True, "web", later),
+            (2, dt.date(2023, 3, 9), 7, True, "chat", later),
+            (2, dt.date(2023, 3, 9), 1, False, "chat", later)]
+    spark.createDataFrame(rows, CONVERSATION_COUNTS).write.parquet(
+        f"{source}/conversation_counts.parquet")
+    merged = maintenance.incremental_daily_totals(spark, source, out)
+    got = sorted(tuple(r) for r in merged.collect())
+    assert got == [(1, dt.date(2023, 1, 5), 15), (1, dt.date(2023, 2, 7), 20),
+                   (2, dt.date(2023, 3, 9), 8)]
+    target = f"{out}/daily_totals"
+    commits = [n for n in os.listdir(f"{target}/_commits") if n[0].isdigit()]
+    assert len(commits) == 2
+    parts = latest_commit(spark, target)["partitions"]
+    assert sorted(parts) == ["day_month=202301", "day_month=202302", "day_month=202303"]
+    newest = "/" + latest_commit(spark, target)["data"].rsplit("/", 1)[-1] + "/"
+    assert {n for n, folder in parts.items() if newest in folder} == {
+        "day_month=202301", "day_month=202303"}
