@@ -90,3 +90,10 @@ def company_monthly_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Invoices and revenue per company and calendar month."""
     t = Tables(spark, source)
     return co.company_monthly_revenue(t.company_identifiers, t.billing_invoices)
+
+
+def cohort_retention(spark: SparkSession, source: str, period: Period = Period()) -> DataFrame:
+    """Share of each close-month cohort still invoiced at each month of age."""
+    t = Tables(spark, source)
+    return co.cohort_retention(co.close_cohorts(t.company, period), t.company_identifiers,
+                               t.billing_invoices, period)

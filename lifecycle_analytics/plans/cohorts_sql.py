@@ -119,3 +119,31 @@ FROM links l JOIN billing_invoices i ON i.company_id = l.billing_id
 WHERE i.sent_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Companies, not billing ids, are counted: a company with several billing ids
+# or several invoices in a month counts once.
+COHORT_RETENTION = """
+WITH cohort AS (
+  SELECT id AS company_id, CAST(month(close_date) AS INTEGER) AS cohort_month
+  FROM company WHERE close_date >= DATE '2023-01-01' AND close_date <= DATE '2023-08-31'),
+sizes AS (
+  SELECT cohort_month, COUNT(DISTINCT company_id) AS cohort_companies
+  FROM cohort GROUP BY cohort_month),
+grid AS (
+  SELECT s.cohort_month, CAST(k AS INTEGER) AS month_index, s.cohort_companies
+  FROM sizes s, range(1, 9) a(k) WHERE s.cohort_month + k - 1 <= 8),
+invoiced AS (
+  SELECT DISTINCT c.cohort_month, c.company_id,
+         CAST(month(i.sent_date) AS INTEGER) - c.cohort_month + 1 AS month_index
+  FROM cohort c JOIN company_identifiers b ON b.company_id = c.company_id
+  JOIN billing_invoices i ON i.company_id = b.stripe_company_ids
+  WHERE i.sent_date >= DATE '2023-01-01' AND i.sent_date <= DATE '2023-08-31'
+    AND month(i.sent_date) >= c.cohort_month),
+counts AS (
+  SELECT cohort_month, month_index, COUNT(*) AS invoiced_companies
+  FROM invoiced GROUP BY cohort_month, month_index)
+SELECT printf('2023-%02d', g.cohort_month) AS cohort, g.cohort_month, g.month_index,
+       g.cohort_companies, COALESCE(n.invoiced_companies, 0) AS invoiced_companies,
+       100.0 * COALESCE(n.invoiced_companies, 0) / g.cohort_companies AS retention_pct
+FROM grid g LEFT JOIN counts n ON n.cohort_month = g.cohort_month AND n.month_index = g.month_index
+"""

@@ -1,0 +1,44 @@
+"""Cohort retention on a hand-built fixture with repeated and unusual rows."""
+
+import datetime as dt
+from decimal import Decimal
+
+from lifecycle_analytics import schemas
+from lifecycle_analytics.functions.dates import Period
+from lifecycle_analytics.operators import cohorts as co
+
+
+def test_retention_counts_companies_once_per_month(spark):
+    d = dt.date
+    company = spark.createDataFrame([
+        (1, "a", "p", d(2023, 6, 20)),   # two billing ids, both invoiced in July
+        (2, "b", None, d(2023, 6, 2)),   # shares billing id "s" with company 3
+        (3, "c", None, d(2023, 7, 9)),
+        (4, "d", None, d(2023, 6, 30)),  # no bridge row: counted, never invoiced
+        (5, "e", None, d(2022, 6, 1)),   # closed before the period
+    ], schemas.COMPANY)
+    bridge = spark.createDataFrame([
+        (1, 10, "x"), (1, 11, "y"), (1, 11, "y"), (2, 20, "s"), (3, 30, "s"),
+        (3, 31, None),
+    ], schemas.COMPANY_IDENTIFIERS)
+    invoices = spark.createDataFrame([
+        ("i1", "x", d(2023, 7, 1), Decimal("5.00")),
+        ("i2", "y", d(2023, 7, 15), None),            # a null amount is still an invoice
+        ("i3", "x", d(2023, 5, 31), Decimal("1.00")),  # before the close month
+        ("i4", "s", d(2023, 8, 3), Decimal("-2.00")),  # a credit, for companies 2 and 3
+        ("i4", "s", d(2023, 8, 3), Decimal("-2.00")),
+        ("i5", "S", d(2023, 6, 3), Decimal("9.00")),   # ids match exactly, not by case
+        ("i6", None, d(2023, 6, 3), Decimal("9.00")),
+        ("i7", "y", d(2023, 9, 1), Decimal("3.00")),   # after the period
+    ], schemas.BILLING_INVOICES)
+    period = Period(2023, 6, 8)
+    got = co.cohort_retention(co.close_cohorts(company, period), bridge, invoices, period)
+    rows = [(r.cohort, r.month_index, r.cohort_companies, r.invoiced_companies,
+             round(r.retention_pct, 6)) for r in got.collect()]
+    assert rows == [
+        ("2023-06", 1, 3, 0, 0.0),
+        ("2023-06", 2, 3, 1, round(100 / 3, 6)),
+        ("2023-06", 3, 3, 1, round(100 / 3, 6)),
+        ("2023-07", 1, 1, 0, 0.0),
+        ("2023-07", 2, 1, 1, 100.0),
+    ]
