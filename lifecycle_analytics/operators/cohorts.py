@@ -193,48 +193,85 @@ def company_revenue(identifiers: DataFrame, invoices: DataFrame, year: int) -> D
             .groupBy("company_id").agg(F.sum("revenue").cast(MONEY).alias("revenue")))
 
 
-def cohort_retention(cohorts: DataFrame, identifiers: DataFrame, invoices: DataFrame,
-                     period: Period = Period()) -> DataFrame:
-    """Share of each close-month cohort still invoiced at each month of age.
 
-    Age 1 is the close month and ages run to the period's last month.  A
-    company counts as invoiced in a month when any invoice sent that month
-    carries one of its billing ids, whatever the amount.  Returns cohort,
-    cohort_month, month_index, cohort_companies, invoiced_companies and
-    retention_pct (0-100); every cohort with a company has a row for each
-    age, 0 when none of its companies was invoiced.
+def retention_grid(cohorts: DataFrame, active: DataFrame, count_name: str,
+                   period: Period = Period()) -> DataFrame:
+    """Share of each close-month cohort active at each month of age.
 
-    Invoices are first reduced to the distinct (billing id, month) pairs,
-    at most one row per month for a busy billing id, before they meet the
-    companies' billing ids; a billing id shared by many companies is split
-    by adaptive skew handling.
+    ``active`` holds (company_id, active_month) pairs, active_month being a
+    month number of the period; repeats are allowed.  Age 1 is the close
+    month and ages run to the period's last month.  Returns cohort,
+    cohort_month, month_index, cohort_companies, ``count_name`` and
+    retention_pct (0-100); every cohort with a company has a row for each
+    age, 0 when none of its companies was active.
     """
     members = cohorts.select("cohort_month", "company_id").where(
         F.col("company_id").isNotNull())
-    billed = (invoices.where(period.contains(F.col("sent_date"))
-                             & F.col("company_id").isNotNull())
-              .select(F.col("company_id").alias("billing_id"),
-                      F.month("sent_date").alias("invoice_month"))
-              .distinct())
-    invoiced = (members.join(company_billing_ids(identifiers), "company_id")
-                .join(billed, "billing_id")
-                .where(F.col("invoice_month") >= F.col("cohort_month"))
-                .select("cohort_month", "company_id",
-                        (F.col("invoice_month") - F.col("cohort_month") + 1)
-                        .alias("month_index"))
-                .distinct()
-                .groupBy("cohort_month", "month_index")
-                .agg(F.count(F.lit(1)).alias("invoiced_companies")))
+    counts = (members.join(active, "company_id")
+              .where(F.col("active_month") >= F.col("cohort_month"))
+              .select("cohort_month", "company_id",
+                      (F.col("active_month") - F.col("cohort_month") + 1).alias("month_index"))
+              .distinct()
+              .groupBy("cohort_month", "month_index")
+              .agg(F.count(F.lit(1)).alias(count_name)))
     sizes = members.groupBy("cohort_month").agg(
         F.count_distinct("company_id").alias("cohort_companies"))
     grid = sizes.select("cohort_month", "cohort_companies", F.explode(F.sequence(
         F.lit(1), F.lit(period.last_month) - F.col("cohort_month") + 1)).alias("month_index"))
-    count = F.coalesce(F.col("invoiced_companies"), F.lit(0)).cast("bigint")
-    return (grid.join(invoiced, ["cohort_month", "month_index"], "left")
+    count = F.coalesce(F.col(count_name), F.lit(0)).cast("bigint")
+    return (grid.join(counts, ["cohort_month", "month_index"], "left")
             .select(cohort_label(period.year, F.col("cohort_month")).alias("cohort"),
                     F.col("cohort_month").cast("int").alias("cohort_month"),
                     F.col("month_index").cast("int").alias("month_index"),
                     F.col("cohort_companies").cast("bigint").alias("cohort_companies"),
-                    count.alias("invoiced_companies"),
+                    count.alias(count_name),
                     (count * 100.0 / F.col("cohort_companies")).alias("retention_pct"))
             .orderBy("cohort_month", "month_index"))
+
+
+def cohort_retention(cohorts: DataFrame, identifiers: DataFrame, invoices: DataFrame,
+                     period: Period = Period()) -> DataFrame:
+    """Share of each close-month cohort still invoiced at each month of age.
+
+    A company counts as invoiced in a month when any invoice sent that month
+    carries one of its billing ids, whatever the amount; the count column
+    is ``invoiced_companies`` (see :func:`retention_grid`).
+
+    Invoices are first reduced to the distinct (billing id, month) pairs,
+    at most one row per month for a busy billing id, before they meet the
+    companies' billing ids; a billing id shared by many companies is split
+    by adaptive skew handling.
+    """
+    billed = (invoices.where(period.contains(F.col("sent_date"))
+                             & F.col("company_id").isNotNull())
+              .select(F.col("company_id").alias("billing_id"),
+                      F.month("sent_date").alias("active_month"))
+              .distinct())
+    active = (company_billing_ids(identifiers).join(billed, "billing_id")
+              .select("company_id", "active_month"))
+    return retention_grid(cohorts, active, "invoiced_companies", period)
+
+
+def cohort_usage_retention(cohorts: DataFrame, identifiers: DataFrame,
+                           conversations: DataFrame, period: Period = Period()) -> DataFrame:
+    """Share of each close-month cohort still using the product at each month of age.
+
+    A company is active in a month when one of its accounts (through the
+    bridge) has a conversation row dated that month with a positive total,
+    successful or not; the count column is ``active_companies`` (see
+    :func:`retention_grid`).
+
+    Conversation rows are reduced to distinct (account, month) pairs before
+    the shuffle, so a busy account costs one row per month, and meet the
+    bridge's distinct (company, account) pairs.
+    """
+    used = (conversations.where(period.contains(F.col("date"))
+                                & F.col("account_id").isNotNull() & (F.col("total") > 0))
+            .select("account_id", F.month("date").alias("active_month"))
+            .distinct())
+    accounts = (identifiers.where(F.col("company_id").isNotNull()
+                                  & F.col("account_identifier").isNotNull())
+                .select("company_id", F.col("account_identifier").alias("account_id"))
+                .distinct())
+    active = accounts.join(used, "account_id").select("company_id", "active_month")
+    return retention_grid(cohorts, active, "active_companies", period)

@@ -97,3 +97,11 @@ def cohort_retention(spark: SparkSession, source: str, period: Period = Period()
     t = Tables(spark, source)
     return co.cohort_retention(co.close_cohorts(t.company, period), t.company_identifiers,
                                t.billing_invoices, period)
+
+
+def cohort_usage_retention(spark: SparkSession, source: str,
+                           period: Period = Period()) -> DataFrame:
+    """Share of each close-month cohort still using the product at each month of age."""
+    t = Tables(spark, source)
+    return co.cohort_usage_retention(co.close_cohorts(t.company, period), t.company_identifiers,
+                                     t.conversation_counts, period)

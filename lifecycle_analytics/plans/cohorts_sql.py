@@ -147,3 +147,29 @@ SELECT printf('2023-%02d', g.cohort_month) AS cohort, g.cohort_month, g.month_in
        100.0 * COALESCE(n.invoiced_companies, 0) / g.cohort_companies AS retention_pct
 FROM grid g LEFT JOIN counts n ON n.cohort_month = g.cohort_month AND n.month_index = g.month_index
 """
+
+COHORT_USAGE_RETENTION = """
+WITH cohort AS (
+  SELECT id AS company_id, CAST(month(close_date) AS INTEGER) AS cohort_month
+  FROM company WHERE close_date >= DATE '2023-01-01' AND close_date <= DATE '2023-08-31'),
+sizes AS (
+  SELECT cohort_month, COUNT(DISTINCT company_id) AS cohort_companies
+  FROM cohort GROUP BY cohort_month),
+grid AS (
+  SELECT s.cohort_month, CAST(k AS INTEGER) AS month_index, s.cohort_companies
+  FROM sizes s, range(1, 9) a(k) WHERE s.cohort_month + k - 1 <= 8),
+active AS (
+  SELECT DISTINCT c.cohort_month, c.company_id,
+         CAST(month(v.date) AS INTEGER) - c.cohort_month + 1 AS month_index
+  FROM cohort c JOIN company_identifiers b ON b.company_id = c.company_id
+  JOIN conversation_counts v ON v.account_id = b.account_identifier
+  WHERE v.date >= DATE '2023-01-01' AND v.date <= DATE '2023-08-31' AND v.total > 0
+    AND month(v.date) >= c.cohort_month),
+counts AS (
+  SELECT cohort_month, month_index, COUNT(*) AS active_companies
+  FROM active GROUP BY cohort_month, month_index)
+SELECT printf('2023-%02d', g.cohort_month) AS cohort, g.cohort_month, g.month_index,
+       g.cohort_companies, COALESCE(n.active_companies, 0) AS active_companies,
+       100.0 * COALESCE(n.active_companies, 0) / g.cohort_companies AS retention_pct
+FROM grid g LEFT JOIN counts n ON n.cohort_month = g.cohort_month AND n.month_index = g.month_index
+"""

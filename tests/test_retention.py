@@ -42,3 +42,29 @@ def test_retention_counts_companies_once_per_month(spark):
         ("2023-07", 1, 1, 0, 0.0),
         ("2023-07", 2, 1, 1, 100.0),
     ]
+
+
+def test_usage_retention_needs_a_positive_total(spark):
+    d, t = dt.date, dt.datetime(2023, 9, 1)
+    company = spark.createDataFrame([
+        (1, "a", None, d(2023, 3, 31)),  # two accounts, both used in April
+        (2, "b", None, d(2023, 3, 1)),   # only zero and null totals
+        (3, "c", None, d(2023, 4, 2)),   # used before closing, not after
+    ], schemas.COMPANY)
+    bridge = spark.createDataFrame([
+        (1, 100, "x"), (1, 101, None), (1, 101, None), (2, 200, None), (3, 300, None),
+        (3, None, "z"),
+    ], schemas.COMPANY_IDENTIFIERS)
+    rows = [(100, d(2023, 4, 1), 3, True, "web", t), (101, d(2023, 4, 20), 1, False, "chat", t),
+            (101, d(2023, 3, 5), 2, None, "chat", t), (200, d(2023, 4, 2), 0, True, "web", t),
+            (200, d(2023, 5, 2), None, True, "web", t), (300, d(2023, 3, 30), 9, True, "web", t),
+            (None, d(2023, 4, 2), 9, True, "web", t), (100, None, 9, True, "web", t)]
+    conversations = spark.createDataFrame(rows, schemas.CONVERSATION_COUNTS)
+    period = Period(2023, 3, 5)
+    got = co.cohort_usage_retention(co.close_cohorts(company, period), bridge, conversations,
+                                    period)
+    assert [(r.cohort, r.month_index, r.cohort_companies, r.active_companies, r.retention_pct)
+            for r in got.collect()] == [
+        ("2023-03", 1, 2, 1, 50.0), ("2023-03", 2, 2, 1, 50.0), ("2023-03", 3, 2, 0, 0.0),
+        ("2023-04", 1, 1, 0, 0.0), ("2023-04", 2, 1, 0, 0.0),
+    ]
