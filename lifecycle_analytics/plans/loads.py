@@ -24,7 +24,7 @@ from lifecycle_analytics.sources.tables import read_table
 
 # Version of the layout of job outputs and streaming state under the work
 # folder; a new layout starts from fresh folders instead of resuming old state.
-OUTPUT_LAYOUT = "v3"
+OUTPUT_LAYOUT = "v4"
 
 
 def output_root(spark: SparkSession, job: str, output: str | None,

@@ -9,7 +9,9 @@ which cuts the lineage between batches.
 
 The daily-totals table is partitioned by calendar month of the day, and a
 batch reads and rewrites only the months its rows fall in: late rows touch
-a few old months, never the whole history.
+a few old months, never the whole history.  The invoice table is
+partitioned by month of the sent date; a delivery rewrites its own months
+and those holding older copies of its ids.
 """
 
 from __future__ import annotations
@@ -19,18 +21,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifecycle_analytics.functions.joins import broadcast_if_small
 from lifecycle_analytics.operators.incremental import add_daily_totals, latest_per_key, upsert
 from lifecycle_analytics.plans.loads import output_root
 from lifecycle_analytics.schemas import BILLING_INVOICES
-from lifecycle_analytics.sources.sinks import filesystem, latest_commit, partition_name, publish
+from lifecycle_analytics.sources.sinks import filesystem, latest_commit, partition_name
 from lifecycle_analytics.sources.sinks import publish_partitions, read_published
 from lifecycle_analytics.sources.tables import check_schema, read_table, table_path
 
 
-def _current(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_published(spark, path) if latest_commit(spark, path) else None
-
-
 def ingestion_cuts(rows: DataFrame, after: dt.datetime | None, unit: str) -> list[dt.datetime]:
     """Ends of the ingestion periods (``unit`` of ``date_trunc``) after ``after``.
 
@@ -98,6 +97,34 @@ def incremental_daily_totals(spark: SparkSession, source: str, output: str | Non
     return read_published(spark, target)
 
 
+SENT_MONTH = "sent_month"
+
+
+def merge_invoices(spark: SparkSession, target: str, batch: DataFrame, meta: dict) -> None:
+    """Replace the rows of the ids in ``batch`` (one row per id) in the invoice table.
+
+    The table is partitioned by month of the sent date.  The months to
+    rewrite are the batch's own and those where the table holds rows of
+    the batch's ids (an id whose sent date changed moves month); finding
+    them scans only the id and date columns.  Only these distinct months
+    reach the driver.
+    """
+    def months(df: DataFrame) -> set:
+        return {r[0] for r in df.select(day_month(F.col("sent_date"))).distinct().collect()}
+
+    touched = months(batch)
+    exists = latest_commit(spark, target) is not None
+    if exists:
+        ids = broadcast_if_small(batch.select("invoice_id"))
+        touched |= months(read_published(spark, target).select("invoice_id", "sent_date")
+                          .join(ids, "invoice_id", "left_semi"))
+    names = [partition_name(SENT_MONTH, m) for m in touched]
+    current = read_published(spark, target, names) if exists else None
+    merged = upsert(current, batch, "invoice_id").withColumn(
+        SENT_MONTH, day_month(F.col("sent_date")))
+    publish_partitions(merged, target, SENT_MONTH, names, meta=meta)
+
+
 def delivered_files(spark: SparkSession, path: str) -> list[str]:
     """The data files of a table in name order: the file itself, or a folder's parts."""
     fs, jvm = filesystem(spark, path)
@@ -136,12 +163,11 @@ def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
             break
         rows = (spark.read.schema(BILLING_INVOICES).parquet(file)
                 .withColumn("position", F.monotonically_increasing_id()))
-        merged = upsert(_current(spark, target), latest_per_key(rows, "invoice_id", "position"),
-                        "invoice_id")
         applied.append(file)
-        publish(merged, target, meta={"files": applied})
+        merge_invoices(spark, target, latest_per_key(rows, "invoice_id", "position"),
+                       {"files": list(applied)})
         done += 1
     if latest_commit(spark, target) is None:
         empty = spark.read.schema(BILLING_INVOICES).parquet(path).limit(0)
-        publish(empty, target, meta={"files": []})
+        merge_invoices(spark, target, empty, {"files": []})
     return read_published(spark, target)

@@ -83,3 +83,37 @@ def test_a_late_batch_rewrites_only_its_months(spark):
     newest = "/" + latest_commit(spark, target)["data"].rsplit("/", 1)[-1] + "/"
     assert {n for n, folder in parts.items() if newest in folder} == {
         "day_month=202301", "day_month=202303"}
+
+
+def test_a_redelivered_invoice_moves_month(spark):
+    """An id delivered again with another sent date leaves its old month; nothing doubles."""
+    import datetime as dt
+    from decimal import Decimal
+
+    import pyarrow as pa
+
+    folder, out = tempfile.mkdtemp(prefix="moved-"), tempfile.mkdtemp(prefix="moved-out-")
+    table = f"{folder}/billing_invoices.parquet"
+    os.makedirs(table)
+    schema = pa.schema([("invoice_id", pa.string()), ("company_id", pa.string()),
+                        ("sent_date", pa.date32()), ("amount", pa.decimal128(18, 2))])
+    deliveries = [
+        [("a", "x", dt.date(2023, 1, 9), Decimal("1.00")),
+         ("b", "y", dt.date(2023, 2, 9), Decimal("2.00")),
+         ("c", "y", None, Decimal("3.00"))],
+        [("a", "x", dt.date(2023, 3, 1), Decimal("4.00")),   # moved from January to March
+         ("c", "y", dt.date(2023, 2, 1), Decimal("5.00"))],  # dated at last
+        [("b", "y", dt.date(2023, 2, 9), Decimal("2.00"))],  # an identical copy
+    ]
+    for i, rows in enumerate(deliveries):
+        columns = list(zip(*rows))
+        pq.write_table(pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)],
+                                schema=schema), f"{table}/part-{i:03d}.parquet")
+    got = maintenance.upsert_invoices(spark, folder, out)
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", "x", dt.date(2023, 3, 1), Decimal("4.00")),
+        ("b", "y", dt.date(2023, 2, 9), Decimal("2.00")),
+        ("c", "y", dt.date(2023, 2, 1), Decimal("5.00"))]
+    first = maintenance.upsert_invoices(spark, folder, tempfile.mkdtemp(prefix="moved-cut-"),
+                                        max_batches=1)
+    assert first.count() == 3
