@@ -68,6 +68,16 @@ def month_start(c: Column) -> Column:
     return F.trunc(c, "month")
 
 
+def month_key(c: Column) -> Column:
+    """Year and month of a date as the integer ``yyyymm``; null for a null date."""
+    return F.year(c) * 100 + F.month(c)
+
+
+def month_key_of(day: dt.date) -> int:
+    """``month_key`` of a Python date."""
+    return day.year * 100 + day.month
+
+
 def week_end_monday(c: Column) -> Column:
     """The Monday on or after a date: weeks run Tuesday to Monday and are
     labelled by their closing Monday."""

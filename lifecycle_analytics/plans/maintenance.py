@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lifecycle_analytics.functions.dates import month_key
 from lifecycle_analytics.functions.joins import broadcast_if_small
 from lifecycle_analytics.operators.incremental import add_daily_totals, latest_per_key, upsert
 from lifecycle_analytics.plans.loads import output_root
@@ -51,11 +52,6 @@ def ingestion_cuts(rows: DataFrame, after: dt.datetime | None, unit: str) -> lis
 DAY_MONTH = "day_month"
 
 
-def day_month(date: Column) -> Column:
-    """Partition key of a day: its year and month as ``yyyymm``, null for a null day."""
-    return F.year(date) * 100 + F.month(date)
-
-
 def merge_daily_totals(spark: SparkSession, target: str, batch: DataFrame,
                        meta: dict) -> None:
     """Add the daily totals of ``batch`` to the month partitions of ``target`` it touches.
@@ -63,10 +59,10 @@ def merge_daily_totals(spark: SparkSession, target: str, batch: DataFrame,
     Only the batch's distinct months reach the driver, a list bounded by
     the calendar span of the batch.
     """
-    months = [r[0] for r in batch.select(day_month(F.col("date"))).distinct().collect()]
+    months = [r[0] for r in batch.select(month_key(F.col("date"))).distinct().collect()]
     names = [partition_name(DAY_MONTH, m) for m in months]
     current = read_published(spark, target, names) if latest_commit(spark, target) else None
-    merged = add_daily_totals(current, batch).withColumn(DAY_MONTH, day_month(F.col("date")))
+    merged = add_daily_totals(current, batch).withColumn(DAY_MONTH, month_key(F.col("date")))
     publish_partitions(merged, target, DAY_MONTH, names, meta=meta)
 
 
@@ -110,7 +106,7 @@ def merge_invoices(spark: SparkSession, target: str, batch: DataFrame, meta: dic
     reach the driver.
     """
     def months(df: DataFrame) -> set:
-        return {r[0] for r in df.select(day_month(F.col("sent_date"))).distinct().collect()}
+        return {r[0] for r in df.select(month_key(F.col("sent_date"))).distinct().collect()}
 
     touched = months(batch)
     exists = latest_commit(spark, target) is not None
@@ -121,7 +117,7 @@ def merge_invoices(spark: SparkSession, target: str, batch: DataFrame, meta: dic
     names = [partition_name(SENT_MONTH, m) for m in touched]
     current = read_published(spark, target, names) if exists else None
     merged = upsert(current, batch, "invoice_id").withColumn(
-        SENT_MONTH, day_month(F.col("sent_date")))
+        SENT_MONTH, month_key(F.col("sent_date")))
     publish_partitions(merged, target, SENT_MONTH, names, meta=meta)
 
 

@@ -26,7 +26,7 @@ from lifecycle_analytics.plans.loads import output_root
 from lifecycle_analytics.schemas import MONEY
 from lifecycle_analytics.sources.sinks import latest_commit, publish
 from lifecycle_analytics.sources.tables import read_table
-from lifecycle_analytics.streaming.sink import append_updates, current
+from lifecycle_analytics.streaming.sink import COMPACT_EVERY, append_updates, current
 from lifecycle_analytics.streaming.sources import stream_table
 
 DAY_LATENESS = "150 days"
@@ -78,35 +78,36 @@ def streaming_daily_totals(spark: SparkSession, source: str, output: str | None
 def streaming_first_activation(spark: SparkSession, source: str, output: str | None = None,
                                max_files_per_trigger: int | None = None,
                                threshold: int = act.ACTIVATION_THRESHOLD,
-                               days: int = act.ACTIVATION_DAYS) -> DataFrame:
+                               days: int = act.ACTIVATION_DAYS,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Each account's activation day, maintained as conversation rows arrive.
 
-    Every micro-batch appends its changed daily totals, then recomputes the
-    activation of the accounts it touched over their whole daily history
-    and appends the result for those accounts (a null date when an account
-    no longer reaches the threshold).  Accounts whose activation appears or
-    moves are also published in that batch's ``changes`` table, so a late
-    row that moves a date is announced again.
+    Every micro-batch appends its changed daily totals, then updates the
+    activation of the accounts it touched and appends the result for those
+    accounts (a null date when an account no longer reaches the threshold).
+    Accounts whose activation appears or moves are also published in that
+    batch's ``changes`` table, so a late row that moves a date is announced
+    again.
+
+    Only a suffix of each touched account's history is read.  Let ``d`` be
+    the earliest day the batch changed for an account: rolling totals of
+    days before ``d`` are unchanged, so an activation before ``d`` stands.
+    Otherwise the activation is the first day from ``d`` on whose rolling
+    total reaches the threshold, which needs the daily totals from
+    ``d - days + 1`` on.  This holds for negative totals too.  The daily
+    snapshot is partitioned by month, so a micro-batch lists only the months
+    from the earliest such day on, a span bounded by how late rows arrive.
     """
     root = output_root(spark, "streaming_first_activation", output, source)
     daily_root, acts_root = f"{root}/daily_totals", f"{root}/activations"
     keys = ["account_id", "date"]
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        append_updates(updates, batch_id, daily_root, keys)
-        if not _missing_batch(spark, acts_root, batch_id):
-            return
-        touched = updates.select("account_id").distinct()
-        history = current(spark, daily_root, keys, DAILY).join(touched, "account_id",
-                                                               "left_semi")
-        fresh = act.first_activation(act.rolling_totals(history, days), threshold)
-        recomputed = (touched.join(fresh, "account_id", "left")
-                      .select("account_id", "activation_date"))
-        before = current(spark, acts_root, ["account_id"], ACTIVATIONS).join(
-            touched, "account_id", "left_semi")
-        changes = fresh.join(before, ["account_id", "activation_date"], "left_anti")
-        publish(changes, f"{root}/changes/batch-{batch_id:08d}")
-        append_updates(recomputed, batch_id, acts_root, ["account_id"])
+        updates = updates.persist()
+        append_updates(updates, batch_id, daily_root, keys, compact_every, month_of="date")
+        if _missing_batch(spark, acts_root, batch_id):
+            _update_activations(spark, updates, batch_id, root, threshold, days, compact_every)
+        updates.unpersist()
 
     _run(_daily_stream(spark, source, max_files_per_trigger).writeStream
          .outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
@@ -114,6 +115,38 @@ def streaming_first_activation(spark: SparkSession, source: str, output: str | N
             .where(F.col("activation_date").isNotNull()))
 
 
+def _update_activations(spark: SparkSession, updates: DataFrame, batch_id: int, root: str,
+                        threshold: int, days: int, compact_every: int) -> None:
+    """Recompute the activations a micro-batch's changed daily totals can move."""
+    daily_root, acts_root = f"{root}/daily_totals", f"{root}/activations"
+    starts = updates.groupBy("account_id").agg(F.min("date").alias("from_day"))
+    before = current(spark, acts_root, ["account_id"], ACTIVATIONS).join(
+        starts.select("account_id"), "account_id", "left_semi")
+    redo = (starts.join(before, "account_id", "left")
+            .where(F.col("activation_date").isNull()
+                   | (F.col("activation_date") >= F.col("from_day")))
+            .select("account_id", F.date_sub("from_day", days - 1).alias("read_from"))
+            .persist())
+    since = redo.agg(F.min("read_from")).first()[0]
+    if since is None:
+        fresh = spark.createDataFrame([], ACTIVATIONS)
+    else:
+        history = (current(spark, daily_root, ["account_id", "date"], DAILY, since=since)
+                   .join(redo, "account_id")
+                   .where(F.col("date") >= F.col("read_from")))
+        rolling = (act.rolling_totals(history.select("account_id", "date", "daily_total"), days)
+                   .join(redo, "account_id")
+                   .where(F.col("date") >= F.date_add("read_from", days - 1))
+                   .select("account_id", "date", "rolling_total"))
+        fresh = act.first_activation(rolling, threshold)
+    recomputed = redo.select("account_id").join(fresh, "account_id", "left").select(
+        "account_id", "activation_date")
+    changes = fresh.join(before, ["account_id", "activation_date"], "left_anti")
+    publish(changes, f"{root}/changes/batch-{batch_id:08d}")
+    append_updates(recomputed, batch_id, acts_root, ["account_id"], compact_every)
+    redo.unpersist()
+
+
 def _missing_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
     """True when the append-only table at ``root`` lacks batch ``batch_id``."""
     return latest_commit(spark, f"{root}/updates/{batch_id:012d}") is None

@@ -8,17 +8,26 @@ that changed it.  Every ``compact_every`` batches the current values are
 published as a snapshot recording the last batch it covers, so readers
 merge the snapshot with the few batches after it instead of every batch
 ever written.  A micro-batch therefore writes only what it changed.
+
+A table keyed by a day may keep its snapshot partitioned by month of that
+day; a read of the keys from a given day on then lists only the snapshot's
+months from that day's month on.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lifecycle_analytics.functions.dates import month_key, month_key_of
 from lifecycle_analytics.sources.sinks import filesystem, latest_commit, publish, read_published
 
 COMPACT_EVERY = 50
+# Partition column of a month-partitioned snapshot.
+SNAPSHOT_MONTH = "snapshot_month"
 
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
@@ -38,27 +47,39 @@ def latest_rows(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(best.alias("row")).select(*keys, "row.*")
 
 
-def current(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current value of every key: the snapshot merged with later batches."""
+def current(spark: SparkSession, root: str, keys: list[str], schema: T.StructType,
+            since: dt.date | None = None, day: str = "date") -> DataFrame:
+    """Current value of every key: the snapshot merged with later batches.
+
+    With ``since``, only keys whose ``day`` column is on or after that day
+    are read; a month-partitioned snapshot is then listed from that month on.
+    """
     tagged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     snapshot = latest_commit(spark, f"{root}/snapshot")
     last = snapshot["meta"]["last_batch"] if snapshot else -1
     parts = [read_published(spark, f"{root}/snapshot")] if snapshot else []
+    if parts and since is not None and SNAPSHOT_MONTH in parts[0].columns:
+        parts[0] = parts[0].where(F.col(SNAPSHOT_MONTH) >= F.lit(month_key_of(since)))
     for batch in _batch_ids(spark, root):
         if batch > last:
             parts.append(read_published(spark, f"{root}/updates/{batch:012d}"))
+    if since is not None:
+        parts = [p.where(F.col(day) >= F.lit(since)) for p in parts]
     if not parts:
         return spark.createDataFrame([], schema)
-    rows = parts[0]
+    rows = parts[0].select(*tagged.fieldNames())
     for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return latest_rows(rows.select(*tagged.fieldNames()), keys, "batch_id").select(
-        *schema.fieldNames())
+        rows = rows.unionByName(part.select(*tagged.fieldNames()))
+    return latest_rows(rows, keys, "batch_id").select(*schema.fieldNames())
 
 
 def append_updates(updates: DataFrame, batch_id: int, root: str, keys: list[str],
-                   compact_every: int = COMPACT_EVERY) -> bool:
-    """Publish a micro-batch's changed rows; False when the batch is already written."""
+                   compact_every: int = COMPACT_EVERY, month_of: str | None = None) -> bool:
+    """Publish a micro-batch's changed rows; False when the batch is already written.
+
+    With ``month_of``, the name of a date key column, snapshots are
+    partitioned by month of that column.
+    """
     spark = updates.sparkSession
     path = f"{root}/updates/{batch_id:012d}"
     if latest_commit(spark, path) is not None:
@@ -68,5 +89,8 @@ def append_updates(updates: DataFrame, batch_id: int, root: str, keys: list[str]
         schema = updates.schema
         snap = current(spark, root, keys, schema).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint"))
-        publish(snap, f"{root}/snapshot", meta={"last_batch": batch_id})
+        if month_of:
+            snap = snap.withColumn(SNAPSHOT_MONTH, month_key(F.col(month_of)))
+        publish(snap, f"{root}/snapshot", partition_by=[SNAPSHOT_MONTH] if month_of else None,
+                meta={"last_batch": batch_id})
     return True

@@ -35,6 +35,20 @@ def test_first_activation_over_batches_and_restart(spark, data_root):
     assert diff_rows(spark_rows(got), spark_rows(want)) is None
 
 
+def test_first_activation_from_compacted_month_snapshots(spark, data_root):
+    """Snapshots every two batches: later batches read the daily history from month partitions."""
+    source = f"{data_root}/odd"
+    folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
+    n = _arrival_files(source, folder, 0, 4)
+    jobs.streaming_first_activation(spark, folder, out, max_files_per_trigger=1, compact_every=2)
+    _arrival_files(source, folder, 4, n)
+    got = jobs.streaming_first_activation(spark, folder, out, max_files_per_trigger=1,
+                                          compact_every=2)
+    want = activation.first_activation(spark, source)
+    assert diff_rows(spark_rows(got), spark_rows(want)) is None
+    assert os.path.isdir(f"{out}/daily_totals/snapshot/_commits")
+
+
 def test_daily_totals_over_batches(spark, data_root):
     source = f"{data_root}/sf0.001"
     folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
