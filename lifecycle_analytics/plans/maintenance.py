@@ -136,33 +136,37 @@ def delivered_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
-                    max_batches: int | None = None) -> DataFrame:
+                    max_batches: int | None = None,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Invoices merged delivery by delivery into a table keyed by invoice id.
 
-    Each data file of the invoice table is one delivered batch, applied in
-    file-name order; within a file the last row of an id wins, and a batch
-    replaces the rows of the ids it carries.  Each commit records the files
-    applied so far, so a restarted or repeated run skips them and leaves the
-    table unchanged.  ``max_batches`` stops after that many files, as a run
-    cut short would.
+    Each data file of the invoice table is one delivery, applied in
+    file-name order; a delivery replaces the rows of the ids it carries,
+    and within a file the last row of an id wins.  Pending files are merged
+    ``files_per_batch`` at a time (all at once by default): for each id the
+    row of the latest file wins, which equals applying the files one by
+    one, at the cost of one merge per batch instead of one per file.  Each
+    commit records the files applied so far, so a restarted or repeated run
+    skips them and leaves the table unchanged.  ``max_batches`` stops after
+    that many batches, as a run cut short would.
     """
     target = f"{output_root(spark, 'upsert_invoices', output, source)}/invoices"
     path = table_path(source, "billing_invoices")
     check_schema(spark.read.parquet(path).schema, BILLING_INVOICES, "billing_invoices")
     commit = latest_commit(spark, target)
     applied = list(commit["meta"]["files"]) if commit else []
-    done = 0
-    for file in delivered_files(spark, path):
-        if file in applied:
-            continue
+    seen = set(applied)
+    pending = [f for f in delivered_files(spark, path) if f not in seen]
+    size = files_per_batch or max(len(pending), 1)
+    for done, first in enumerate(range(0, len(pending), size)):
         if max_batches is not None and done >= max_batches:
             break
-        rows = (spark.read.schema(BILLING_INVOICES).parquet(file)
-                .withColumn("position", F.monotonically_increasing_id()))
-        applied.append(file)
+        files = pending[first:first + size]
+        order = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        rows = spark.read.schema(BILLING_INVOICES).parquet(*files).withColumn("position", order)
+        applied.extend(files)
         merge_invoices(spark, target, latest_per_key(rows, "invoice_id", "position"),
                        {"files": list(applied)})
-        done += 1
     if latest_commit(spark, target) is None:
         empty = spark.read.schema(BILLING_INVOICES).parquet(path).limit(0)
         merge_invoices(spark, target, empty, {"files": []})

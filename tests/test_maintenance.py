@@ -35,7 +35,7 @@ def test_upsert_invoices_never_double(spark, data_root):
     source = f"{data_root}/odd"
     folder, out = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="upsert-")
     _deliveries(source, folder)
-    maintenance.upsert_invoices(spark, folder, out, max_batches=2)
+    maintenance.upsert_invoices(spark, folder, out, max_batches=2, files_per_batch=1)
     table = maintenance.upsert_invoices(spark, folder, out)
     want = quality.distinct_invoices(read_table(spark, source, "billing_invoices"))
     assert diff_rows(spark_rows(table), spark_rows(want)) is None
@@ -101,7 +101,8 @@ def test_a_redelivered_invoice_moves_month(spark):
         [("a", "x", dt.date(2023, 1, 9), Decimal("1.00")),
          ("b", "y", dt.date(2023, 2, 9), Decimal("2.00")),
          ("c", "y", None, Decimal("3.00"))],
-        [("a", "x", dt.date(2023, 3, 1), Decimal("4.00")),   # moved from January to March
+        [("a", "x", dt.date(2023, 2, 1), Decimal("7.00")),   # replaced by the next row
+         ("a", "x", dt.date(2023, 3, 1), Decimal("4.00")),   # moved from January to March
          ("c", "y", dt.date(2023, 2, 1), Decimal("5.00"))],  # dated at last
         [("b", "y", dt.date(2023, 2, 9), Decimal("2.00"))],  # an identical copy
     ]
@@ -109,11 +110,13 @@ def test_a_redelivered_invoice_moves_month(spark):
         columns = list(zip(*rows))
         pq.write_table(pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)],
                                 schema=schema), f"{table}/part-{i:03d}.parquet")
-    got = maintenance.upsert_invoices(spark, folder, out)
+    got = maintenance.upsert_invoices(spark, folder, out, files_per_batch=1)
+    together = maintenance.upsert_invoices(spark, folder, tempfile.mkdtemp(prefix="moved-all-"))
+    assert sorted(tuple(r) for r in together.collect()) == sorted(tuple(r) for r in got.collect())
     assert sorted(tuple(r) for r in got.collect()) == [
         ("a", "x", dt.date(2023, 3, 1), Decimal("4.00")),
         ("b", "y", dt.date(2023, 2, 9), Decimal("2.00")),
         ("c", "y", dt.date(2023, 2, 1), Decimal("5.00"))]
     first = maintenance.upsert_invoices(spark, folder, tempfile.mkdtemp(prefix="moved-cut-"),
-                                        max_batches=1)
+                                        max_batches=1, files_per_batch=1)
     assert first.count() == 3
