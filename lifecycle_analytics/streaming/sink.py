@@ -30,14 +30,16 @@ COMPACT_EVERY = 50
 SNAPSHOT_MONTH = "snapshot_month"
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+def _batch_ids(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Committed batch ids above ``after``; batches a snapshot covers are not opened."""
     fs, jvm = filesystem(spark, root)
     folder = jvm.org.apache.hadoop.fs.Path(f"{root}/updates")
     if not fs.exists(folder):
         return []
     ids = [int(s.getPath().getName()) for s in fs.listStatus(folder)
            if s.getPath().getName().isdigit()]
-    return sorted(i for i in ids if latest_commit(spark, f"{root}/updates/{i:012d}"))
+    return sorted(i for i in ids
+                  if i > after and latest_commit(spark, f"{root}/updates/{i:012d}"))
 
 
 def latest_rows(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -60,9 +62,8 @@ def current(spark: SparkSession, root: str, keys: list[str], schema: T.StructTyp
     parts = [read_published(spark, f"{root}/snapshot")] if snapshot else []
     if parts and since is not None and SNAPSHOT_MONTH in parts[0].columns:
         parts[0] = parts[0].where(F.col(SNAPSHOT_MONTH) >= F.lit(month_key_of(since)))
-    for batch in _batch_ids(spark, root):
-        if batch > last:
-            parts.append(read_published(spark, f"{root}/updates/{batch:012d}"))
+    for batch in _batch_ids(spark, root, last):
+        parts.append(read_published(spark, f"{root}/updates/{batch:012d}"))
     if since is not None:
         parts = [p.where(F.col(day) >= F.lit(since)) for p in parts]
     if not parts:
