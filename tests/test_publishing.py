@@ -72,3 +72,30 @@ def test_command_line_lists_every_job():
     names = jobs()
     assert {"activation_report", "cohort_matrix", "streaming_daily_totals",
             "billing_linked_company_groups"} <= set(names)
+
+
+def test_partition_commits_carry_untouched_partitions_and_refuse_a_taken_version(spark):
+    import json
+    import os
+
+    import pytest
+
+    from lifecycle_analytics.sources.sinks import COMMITS, partition_name, publish_partitions
+
+    path = tempfile.mkdtemp(prefix="parts-")
+    rows = spark.createDataFrame([(1, 10, "a"), (2, 11, "b"), (3, None, "c")],
+                                 "k int, p int, v string")
+    publish_partitions(rows, path, "p", [])
+    publish_partitions(spark.createDataFrame([(4, 10, "d")], "k int, p int, v string"), path, "p",
+                       [partition_name("p", 10)])
+    assert sorted(tuple(r) for r in read_published(spark, path).collect()) == [
+        (2, "b"), (3, "c"), (4, "d")]
+    assert sorted(tuple(r) for r in read_published(
+        spark, path, [partition_name("p", None)]).collect()) == [(3, "c")]
+    # Another writer commits version 3 while this one still builds on version 2.
+    taken = {**latest_commit(spark, path), "version": 3}
+    with open(os.path.join(path, COMMITS, "00000003.json"), "w") as f:
+        json.dump(taken, f)
+    import lifecycle_analytics.sources.sinks as sinks
+    with pytest.raises(RuntimeError):
+        sinks._commit(spark, path, 3, {"data": "elsewhere"}, retry=False)
