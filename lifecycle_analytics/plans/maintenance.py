@@ -103,11 +103,13 @@ def merge_invoices(spark: SparkSession, target: str, batch: DataFrame, meta: dic
     rewrite are the batch's own and those where the table holds rows of
     the batch's ids (an id whose sent date changed moves month); finding
     them scans only the id and date columns.  Only these distinct months
-    reach the driver.
+    reach the driver.  The batch is kept (memory, then disk) while it is
+    used several times, and recomputed from its files if a block is lost.
     """
     def months(df: DataFrame) -> set:
         return {r[0] for r in df.select(month_key(F.col("sent_date"))).distinct().collect()}
 
+    batch = batch.persist()
     touched = months(batch)
     exists = latest_commit(spark, target) is not None
     if exists:
@@ -119,6 +121,7 @@ def merge_invoices(spark: SparkSession, target: str, batch: DataFrame, meta: dic
     merged = upsert(current, batch, "invoice_id").withColumn(
         SENT_MONTH, month_key(F.col("sent_date")))
     publish_partitions(merged, target, SENT_MONTH, names, meta=meta)
+    batch.unpersist()
 
 
 def delivered_files(spark: SparkSession, path: str) -> list[str]:
