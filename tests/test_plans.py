@@ -13,7 +13,7 @@ BATCH_JOBS = [
     cohorts.cohort_cumulative_revenue, cohorts.company_monthly_revenue,
     quality.orphan_invoices, quality.unknown_accounts, quality.duplicate_conversation_rows,
     insights.activation_threshold_sweep, insights.top_partners_by_successes,
-    insights.revenue_by_success_status,
+    insights.revenue_by_success_status, cohorts.cohort_retention, cohorts.cohort_usage_retention,
 ]
 
 
@@ -35,7 +35,7 @@ def test_no_python_and_no_cartesian(spark, source, job):
 
 
 @pytest.mark.parametrize("job", [activation.success_dates, insights.activation_threshold_sweep,
-                                 insights.partner_funnel])
+                                 insights.partner_funnel, cohorts.cohort_usage_retention])
 def test_conversation_table_is_scanned_once(spark, source, job):
     plan = plan_text(job(spark, source))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
@@ -46,6 +46,8 @@ def test_conversation_table_is_scanned_once(spark, source, job):
     (success_rate.monthly_success_rate, "date"),
     (cohorts.cohort_revenue, "sent_date"),
     (cohorts.close_cohorts, "close_date"),
+    (cohorts.cohort_retention, "sent_date"),
+    (cohorts.cohort_usage_retention, "date"),
 ])
 def test_date_ranges_reach_the_scan(spark, source, job, column):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
