@@ -121,7 +121,7 @@ def _update_activations(spark: SparkSession, updates: DataFrame, batch_id: int,
     daily_root, acts_root = f"{root}/daily_totals", f"{root}/activations"
     starts = updates.groupBy("account_id").agg(F.min("date").alias("from_day"))
     before = current(spark, acts_root, ["account_id"], ACTIVATIONS).join(
-        starts.select("account_id"), "account_id", "left_semi")
+        starts.select("account_id"), "account_id", "left_semi").persist()
     redo = (starts.join(before, "account_id", "left")
             .where(F.col("activation_date").isNull()
                    | (F.col("activation_date") >= F.col("from_day")))
@@ -145,6 +145,7 @@ def _update_activations(spark: SparkSession, updates: DataFrame, batch_id: int,
     publish(changes, f"{root}/changes/batch-{batch_id:08d}")
     append_updates(recomputed, batch_id, acts_root, ["account_id"], compact_every)
     redo.unpersist()
+    before.unpersist()
 
 
 def _missing_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
