@@ -72,3 +72,35 @@ def test_sink_compacts_and_keeps_the_latest_value(spark):
     got = dict(sink.current(spark, root, ["k"], schema).collect())
     want = {0: 6, 1: 4, 2: 5, **{10 + b: b for b in range(7)}}
     assert got == want
+
+
+def test_late_negative_row_moves_activation_later(spark):
+    """A late negative total undoes a crossing; an activation before a later change stands."""
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from lifecycle_analytics.schemas import CONVERSATION_COUNTS
+    from lifecycle_analytics.sources.sinks import read_published
+
+    folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
+    table = f"{folder}/conversation_counts.parquet"
+    os.makedirs(table)
+    t, d = dt.datetime(2023, 2, 1), dt.date
+    deliveries = [
+        [(1, d(2023, 1, 1), 400), (1, d(2023, 1, 3), 100), (2, d(2023, 1, 5), 100)],
+        [(1, d(2023, 1, 1), -100)],                       # day 1 falls to 300
+        [(1, d(2023, 1, 10), 50), (2, d(2023, 1, 4), 300)],
+    ]
+    schema = spark.createDataFrame([], CONVERSATION_COUNTS).toArrow().schema
+    for i, rows in enumerate(deliveries):
+        full = [(a, day, n, True, "web", t) for a, day, n in rows]
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in full], schema),
+                       f"{table}/part-{i:03d}.parquet")
+    got = jobs.streaming_first_activation(spark, folder, out, max_files_per_trigger=1,
+                                          compact_every=2)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, d(2023, 1, 3)), (2, d(2023, 1, 5))]
+    want = activation.first_activation(spark, folder)
+    assert diff_rows(spark_rows(got), spark_rows(want)) is None
+    moved = read_published(spark, f"{out}/changes/batch-00000001").collect()
+    assert [tuple(r) for r in moved] == [(1, d(2023, 1, 3))]
