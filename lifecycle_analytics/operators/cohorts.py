@@ -275,3 +275,53 @@ def cohort_usage_retention(cohorts: DataFrame, identifiers: DataFrame,
                 .distinct())
     active = accounts.join(used, "account_id").select("company_id", "active_month")
     return retention_grid(cohorts, active, "active_companies", period)
+
+
+def first_invoice_after_close(company: DataFrame, identifiers: DataFrame, invoices: DataFrame,
+                              period: Period = Period()) -> DataFrame:
+    """Each company closed in the period with its first invoice on or after the close date.
+
+    Any invoice row with a date counts, whatever its amount, through any of
+    the company's billing ids.  Returns company_id, cohort_month,
+    close_date, first_invoice_date and days_to_first_invoice (both null
+    when no invoice followed).
+
+    A billing id may be shared by very many companies, so invoices are never
+    paired with companies day by day.  Invoice days are reduced to distinct
+    (billing id, day) rows; the close month is searched among the at most
+    31 days of that month, and later months through a month spine per
+    billing id that maps every month to the first invoice day of the next
+    invoiced month.  The spine spans from the period start to the billing
+    id's last invoice, so the later-month join is one row per company and
+    billing id.
+    """
+    closed = (company.where(period.contains(F.col("close_date")))
+              .select(F.col("id").alias("company_id"),
+                      F.month("close_date").alias("cohort_month"), "close_date"))
+    pairs = (closed.join(company_billing_ids(identifiers), "company_id")
+             .select("company_id", "billing_id", "close_date",
+                     month_start(F.col("close_date")).alias("close_month")))
+    days = (invoices.where(F.col("sent_date").isNotNull() & F.col("company_id").isNotNull())
+            .select(F.col("company_id").alias("billing_id"), "sent_date").distinct()
+            .withColumn("month", month_start(F.col("sent_date"))))
+    same_month = (pairs.join(days, ["billing_id"])
+                  .where((F.col("month") == F.col("close_month"))
+                         & (F.col("sent_date") >= F.col("close_date")))
+                  .groupBy("company_id").agg(F.min("sent_date").alias("same_month")))
+    firsts = days.groupBy("billing_id", "month").agg(F.min("sent_date").alias("first_day"))
+    earlier = F.lag("month").over(Window.partitionBy("billing_id").orderBy("month"))
+    start = F.greatest(F.coalesce(F.add_months(earlier, 1), F.lit(period.start)),
+                       F.lit(period.start))
+    spine = (firsts.select("billing_id", "month", "first_day", start.alias("start"))
+             .where(F.col("start") <= F.col("month"))
+             .select("billing_id", "first_day", F.explode(F.sequence(
+                 F.col("start"), F.col("month"), F.expr("interval 1 month"))).alias("from_month")))
+    later = (pairs.select("company_id", "billing_id",
+                          F.add_months("close_month", 1).alias("from_month"))
+             .join(spine, ["billing_id", "from_month"])
+             .groupBy("company_id").agg(F.min("first_day").alias("later")))
+    first = F.least(F.col("same_month"), F.col("later"))
+    return (closed.join(same_month, "company_id", "left").join(later, "company_id", "left")
+            .select("company_id", F.col("cohort_month").cast("int").alias("cohort_month"),
+                    "close_date", first.alias("first_invoice_date"),
+                    F.datediff(first, F.col("close_date")).alias("days_to_first_invoice")))

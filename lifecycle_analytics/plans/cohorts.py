@@ -105,3 +105,11 @@ def cohort_usage_retention(spark: SparkSession, source: str,
     t = Tables(spark, source)
     return co.cohort_usage_retention(co.close_cohorts(t.company, period), t.company_identifiers,
                                      t.conversation_counts, period)
+
+
+def first_invoice_after_close(spark: SparkSession, source: str,
+                              period: Period = Period()) -> DataFrame:
+    """Days from each closed company's close to its first invoice."""
+    t = Tables(spark, source)
+    return co.first_invoice_after_close(t.company, t.company_identifiers, t.billing_invoices,
+                                        period)

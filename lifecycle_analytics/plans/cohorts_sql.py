@@ -173,3 +173,18 @@ SELECT printf('2023-%02d', g.cohort_month) AS cohort, g.cohort_month, g.month_in
        100.0 * COALESCE(n.active_companies, 0) / g.cohort_companies AS retention_pct
 FROM grid g LEFT JOIN counts n ON n.cohort_month = g.cohort_month AND n.month_index = g.month_index
 """
+
+FIRST_INVOICE_AFTER_CLOSE = """
+WITH closed AS (
+  SELECT id AS company_id, CAST(month(close_date) AS INTEGER) AS cohort_month, close_date
+  FROM company WHERE close_date >= DATE '2023-01-01' AND close_date <= DATE '2023-08-31'),
+firsts AS (
+  SELECT c.company_id, MIN(i.sent_date) AS first_invoice_date
+  FROM closed c JOIN company_identifiers b ON b.company_id = c.company_id
+  JOIN billing_invoices i ON i.company_id = b.stripe_company_ids AND i.sent_date >= c.close_date
+  GROUP BY c.company_id)
+SELECT c.company_id, c.cohort_month, c.close_date, f.first_invoice_date,
+       CAST(date_diff('day', c.close_date, f.first_invoice_date) AS INTEGER)
+         AS days_to_first_invoice
+FROM closed c LEFT JOIN firsts f ON f.company_id = c.company_id
+"""

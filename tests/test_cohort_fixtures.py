@@ -1,4 +1,4 @@
-"""Cohort retention on a hand-built fixture with repeated and unusual rows."""
+"""Cohort retention and billing lag on hand-built fixtures with repeated and unusual rows."""
 
 import datetime as dt
 from decimal import Decimal
@@ -68,3 +68,41 @@ def test_usage_retention_needs_a_positive_total(spark):
         ("2023-03", 1, 2, 1, 50.0), ("2023-03", 2, 2, 1, 50.0), ("2023-03", 3, 2, 0, 0.0),
         ("2023-04", 1, 1, 0, 0.0), ("2023-04", 2, 1, 0, 0.0),
     ]
+
+
+def test_first_invoice_after_close_searches_the_close_month_then_later_months(spark):
+    d = dt.date
+    company = spark.createDataFrame([
+        (1, "a", None, d(2023, 3, 10)),  # invoice on the 5th is too early; next one in June
+        (2, "b", None, d(2023, 3, 2)),   # shares billing id "s" with 1: the 5th counts
+        (3, "c", None, d(2023, 4, 30)),  # two billing ids; the earlier invoice wins
+        (4, "d", None, d(2023, 5, 1)),   # no billing id
+        (5, "e", None, d(2023, 5, 9)),   # invoiced on the close day
+        (6, "f", None, d(2023, 8, 20)),  # only invoices before closing
+    ], schemas.COMPANY)
+    bridge = spark.createDataFrame([
+        (1, 10, "s"), (2, 20, "s"), (3, 30, "p"), (3, 31, "q"), (5, 50, "r"), (6, 60, "t"),
+        (4, 40, None),
+    ], schemas.COMPANY_IDENTIFIERS)
+    invoices = spark.createDataFrame([
+        ("i1", "s", d(2023, 3, 5), Decimal("1.00")),
+        ("i2", "s", d(2023, 6, 7), Decimal("1.00")),
+        ("i3", "s", d(2023, 6, 7), None),
+        ("i4", "p", d(2023, 9, 1), Decimal("-1.00")),  # a credit is an invoice too
+        ("i5", "q", d(2023, 7, 15), Decimal("2.00")),
+        ("i6", "r", d(2023, 5, 9), Decimal("2.00")),
+        ("i7", "t", d(2022, 12, 1), Decimal("2.00")),
+        ("i8", "t", d(2023, 8, 19), Decimal("2.00")),
+        ("i9", None, d(2023, 9, 1), Decimal("2.00")),
+    ], schemas.BILLING_INVOICES)
+    got = co.first_invoice_after_close(company, bridge, invoices, Period(2023, 1, 8))
+    rows = sorted((r.company_id, r.cohort_month, r.first_invoice_date, r.days_to_first_invoice)
+                  for r in got.collect())
+    assert rows == [
+        (1, 3, d(2023, 6, 7), 89),
+        (2, 3, d(2023, 3, 5), 3),
+        (3, 4, d(2023, 7, 15), 76),
+        (4, 5, None, None),
+        (5, 5, d(2023, 5, 9), 0),
+        (6, 8, None, None),
+    ]
