@@ -304,9 +304,9 @@ def first_invoice_after_close(company: DataFrame, identifiers: DataFrame, invoic
     days = (invoices.where(F.col("sent_date").isNotNull() & F.col("company_id").isNotNull())
             .select(F.col("company_id").alias("billing_id"), "sent_date").distinct()
             .withColumn("month", month_start(F.col("sent_date"))))
-    same_month = (pairs.join(days, ["billing_id"])
-                  .where((F.col("month") == F.col("close_month"))
-                         & (F.col("sent_date") >= F.col("close_date")))
+    same_month = (pairs.withColumnRenamed("close_month", "month")
+                  .join(days, ["billing_id", "month"])
+                  .where(F.col("sent_date") >= F.col("close_date"))
                   .groupBy("company_id").agg(F.min("sent_date").alias("same_month")))
     firsts = days.groupBy("billing_id", "month").agg(F.min("sent_date").alias("first_day"))
     earlier = F.lag("month").over(Window.partitionBy("billing_id").orderBy("month"))
