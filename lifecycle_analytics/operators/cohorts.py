@@ -325,3 +325,25 @@ def first_invoice_after_close(company: DataFrame, identifiers: DataFrame, invoic
             .select("company_id", F.col("cohort_month").cast("int").alias("cohort_month"),
                     "close_date", first.alias("first_invoice_date"),
                     F.datediff(first, F.col("close_date")).alias("days_to_first_invoice")))
+
+
+def billing_lag_by_cohort(first_invoices: DataFrame, year: int = Period().year) -> DataFrame:
+    """Billing lag per close-month cohort, from :func:`first_invoice_after_close`.
+
+    Returns cohort, cohort_month, companies, invoiced_companies (with an
+    invoice on or after closing), within_30_days and within_90_days (first
+    invoice at most that many days after closing) and avg_days_to_first_invoice
+    over the invoiced companies (null when none).
+    """
+    lag = F.col("days_to_first_invoice")
+    return (first_invoices.groupBy("cohort_month")
+            .agg(F.count(F.lit(1)).alias("companies"),
+                 F.count(lag).alias("invoiced_companies"),
+                 F.count_if(lag <= 30).alias("within_30_days"),
+                 F.count_if(lag <= 90).alias("within_90_days"),
+                 F.avg(lag).alias("avg_days_to_first_invoice"))
+            .select(cohort_label(year, F.col("cohort_month")).alias("cohort"),
+                    F.col("cohort_month").cast("int").alias("cohort_month"),
+                    "companies", "invoiced_companies", "within_30_days", "within_90_days",
+                    "avg_days_to_first_invoice")
+            .orderBy("cohort_month"))

@@ -113,3 +113,9 @@ def first_invoice_after_close(spark: SparkSession, source: str,
     t = Tables(spark, source)
     return co.first_invoice_after_close(t.company, t.company_identifiers, t.billing_invoices,
                                         period)
+
+
+def billing_lag_by_cohort(spark: SparkSession, source: str,
+                          period: Period = Period()) -> DataFrame:
+    """Per close-month cohort: how soon its companies got their first invoice."""
+    return co.billing_lag_by_cohort(first_invoice_after_close(spark, source, period), period.year)

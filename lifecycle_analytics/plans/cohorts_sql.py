@@ -188,3 +188,13 @@ SELECT c.company_id, c.cohort_month, c.close_date, f.first_invoice_date,
          AS days_to_first_invoice
 FROM closed c LEFT JOIN firsts f ON f.company_id = c.company_id
 """
+
+BILLING_LAG_BY_COHORT = """
+WITH lag AS (""" + FIRST_INVOICE_AFTER_CLOSE + """)
+SELECT printf('2023-%02d', cohort_month) AS cohort, cohort_month, COUNT(*) AS companies,
+       COUNT(days_to_first_invoice) AS invoiced_companies,
+       COUNT(*) FILTER (WHERE days_to_first_invoice <= 30) AS within_30_days,
+       COUNT(*) FILTER (WHERE days_to_first_invoice <= 90) AS within_90_days,
+       AVG(days_to_first_invoice) AS avg_days_to_first_invoice
+FROM lag GROUP BY cohort_month
+"""

@@ -70,7 +70,7 @@ def test_usage_retention_needs_a_positive_total(spark):
     ]
 
 
-def test_first_invoice_after_close_searches_the_close_month_then_later_months(spark):
+def test_first_invoice_after_close_and_its_cohort_summary(spark):
     d = dt.date
     company = spark.createDataFrame([
         (1, "a", None, d(2023, 3, 10)),  # invoice on the 5th is too early; next one in June
@@ -106,3 +106,10 @@ def test_first_invoice_after_close_searches_the_close_month_then_later_months(sp
         (5, 5, d(2023, 5, 9), 0),
         (6, 8, None, None),
     ]
+    summary = [tuple(r) for r in co.billing_lag_by_cohort(got, 2023).collect()]
+    assert summary == [
+        ("2023-03", 3, 2, 2, 1, 2, 46.0),
+        ("2023-04", 4, 1, 1, 0, 1, 76.0),
+        ("2023-05", 5, 2, 1, 1, 1, 0.0),
+        ("2023-08", 8, 1, 0, 0, 0, None),
+    ]

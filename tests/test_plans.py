@@ -14,7 +14,7 @@ BATCH_JOBS = [
     quality.orphan_invoices, quality.unknown_accounts, quality.duplicate_conversation_rows,
     insights.activation_threshold_sweep, insights.top_partners_by_successes,
     insights.revenue_by_success_status, cohorts.cohort_retention, cohorts.cohort_usage_retention,
-    cohorts.first_invoice_after_close,
+    cohorts.first_invoice_after_close, cohorts.billing_lag_by_cohort,
 ]
 
 
