@@ -11,9 +11,11 @@ of its companies and every company the smallest label of its keys, then
 labels jump to their label's label, which shortens long chains.  A label is
 always a company of the same component and only ever decreases, so when a
 round changes nothing every component carries its smallest company id.
-Rounds continue until nothing changes; each round's labels are
-checkpointed to the session's shared checkpoint folder, which keeps the plan
-small and lets a lost executor recompute one round instead of all of them.
+Rounds continue until nothing changes; each round's labels, with each
+company's label before the round, are checkpointed to the session's shared
+checkpoint folder, which keeps the plan small, lets a lost executor
+recompute one round instead of all of them, and lets the convergence test
+read the checkpoint instead of joining two rounds.
 A key shared by very many companies costs one partially aggregated row per
 partition in the key step, and adaptive execution splits its join partition.
 """
@@ -52,17 +54,16 @@ def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         via_keys = (edges.join(key_label, "key")
                     .groupBy("company_id").agg(F.min("key_label").alias("via")))
         hooked = (labels.join(via_keys, "company_id", "left")
-                  .select("company_id", F.least("label", F.coalesce("via", "label"))
-                          .alias("label")))
+                  .select("company_id", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("via", "label")).alias("label")))
         parent = hooked.select(F.col("company_id").alias("label"),
                                F.col("label").alias("parent"))
         jumped = (hooked.join(parent, "label", "left")
-                  .select("company_id", F.least("label", F.coalesce("parent", "label"))
-                          .alias("label"))
+                  .select("company_id", "old",
+                          F.least("label", F.coalesce("parent", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "company_id")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.select("company_id", "label")
         if changed == 0:
             return labels
 
