@@ -291,9 +291,10 @@ def first_invoice_after_close(company: DataFrame, identifiers: DataFrame, invoic
     (billing id, day) rows; the close month is searched among the at most
     31 days of that month, and later months through a month spine per
     billing id that maps every month to the first invoice day of the next
-    invoiced month.  The spine spans from the period start to the billing
-    id's last invoice, so the later-month join is one row per company and
-    billing id.
+    invoiced month.  The spine spans from the period start to the month
+    after the period's last month (at most the period's length plus one
+    rows per billing id, whatever dates the invoices carry), so the
+    later-month join is one row per company and billing id.
     """
     closed = (company.where(period.contains(F.col("close_date")))
               .select(F.col("id").alias("company_id"),
@@ -312,10 +313,12 @@ def first_invoice_after_close(company: DataFrame, identifiers: DataFrame, invoic
     earlier = F.lag("month").over(Window.partitionBy("billing_id").orderBy("month"))
     start = F.greatest(F.coalesce(F.add_months(earlier, 1), F.lit(period.start)),
                        F.lit(period.start))
-    spine = (firsts.select("billing_id", "month", "first_day", start.alias("start"))
-             .where(F.col("start") <= F.col("month"))
+    # The month after the last close month is the latest any company looks up.
+    stop = F.least(F.col("month"), F.add_months(F.lit(period.last_month_start), 1))
+    spine = (firsts.select("billing_id", "first_day", start.alias("start"), stop.alias("stop"))
+             .where(F.col("start") <= F.col("stop"))
              .select("billing_id", "first_day", F.explode(F.sequence(
-                 F.col("start"), F.col("month"), F.expr("interval 1 month"))).alias("from_month")))
+                 F.col("start"), F.col("stop"), F.expr("interval 1 month"))).alias("from_month")))
     later = (pairs.select("company_id", "billing_id",
                           F.add_months("close_month", 1).alias("from_month"))
              .join(spine, ["billing_id", "from_month"])

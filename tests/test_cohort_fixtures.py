@@ -78,7 +78,7 @@ def test_first_invoice_after_close_and_its_cohort_summary(spark):
         (3, "c", None, d(2023, 4, 30)),  # two billing ids; the earlier invoice wins
         (4, "d", None, d(2023, 5, 1)),   # no billing id
         (5, "e", None, d(2023, 5, 9)),   # invoiced on the close day
-        (6, "f", None, d(2023, 8, 20)),  # only invoices before closing
+        (6, "f", None, d(2023, 8, 20)),  # invoices before closing, then one far in the future
     ], schemas.COMPANY)
     bridge = spark.createDataFrame([
         (1, 10, "s"), (2, 20, "s"), (3, 30, "p"), (3, 31, "q"), (5, 50, "r"), (6, 60, "t"),
@@ -94,6 +94,7 @@ def test_first_invoice_after_close_and_its_cohort_summary(spark):
         ("i7", "t", d(2022, 12, 1), Decimal("2.00")),
         ("i8", "t", d(2023, 8, 19), Decimal("2.00")),
         ("i9", None, d(2023, 9, 1), Decimal("2.00")),
+        ("i10", "t", d(9999, 12, 31), Decimal("2.00")),  # a far-future date, made up for the test
     ], schemas.BILLING_INVOICES)
     got = co.first_invoice_after_close(company, bridge, invoices, Period(2023, 1, 8))
     rows = sorted((r.company_id, r.cohort_month, r.first_invoice_date, r.days_to_first_invoice)
@@ -104,12 +105,12 @@ def test_first_invoice_after_close_and_its_cohort_summary(spark):
         (3, 4, d(2023, 7, 15), 76),
         (4, 5, None, None),
         (5, 5, d(2023, 5, 9), 0),
-        (6, 8, None, None),
+        (6, 8, d(9999, 12, 31), 2913307),
     ]
     summary = [tuple(r) for r in co.billing_lag_by_cohort(got, 2023).collect()]
     assert summary == [
         ("2023-03", 3, 2, 2, 1, 2, 46.0),
         ("2023-04", 4, 1, 1, 0, 1, 76.0),
         ("2023-05", 5, 2, 1, 1, 1, 0.0),
-        ("2023-08", 8, 1, 0, 0, 0, None),
+        ("2023-08", 8, 1, 1, 0, 0, 2913307.0),
     ]
