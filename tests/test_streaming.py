@@ -104,3 +104,28 @@ def test_late_negative_row_moves_activation_later(spark):
     assert diff_rows(spark_rows(got), spark_rows(want)) is None
     moved = read_published(spark, f"{out}/changes/batch-00000001").collect()
     assert [tuple(r) for r in moved] == [(1, d(2023, 1, 3))]
+
+
+def test_sink_reads_days_from_a_month_partitioned_snapshot(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from lifecycle_analytics.streaming import sink
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("date", T.DateType()),
+                           T.StructField("v", T.LongType())])
+    root, d = tempfile.mkdtemp(prefix="sink-"), dt.date
+    batches = [[(1, d(2023, 1, 31), 1), (1, d(2023, 3, 1), 1)],
+               [(1, d(2023, 3, 1), 2), (2, d(2023, 2, 28), 5)],   # snapshot after this batch
+               [(2, d(2023, 2, 28), 6), (3, d(2023, 4, 2), 7)]]
+    for batch_id, rows in enumerate(batches):
+        sink.append_updates(spark.createDataFrame(rows, schema), batch_id, root, ["k", "date"],
+                            compact_every=2, month_of="date")
+    snapshot = sink.latest_commit(spark, f"{root}/snapshot")
+    assert snapshot["partition_by"] == [sink.SNAPSHOT_MONTH]
+    got = sorted(tuple(r) for r in sink.current(spark, root, ["k", "date"], schema,
+                                                since=d(2023, 2, 28)).collect())
+    assert got == [(1, d(2023, 3, 1), 2), (2, d(2023, 2, 28), 6), (3, d(2023, 4, 2), 7)]
+    everything = sink.current(spark, root, ["k", "date"], schema)
+    assert everything.count() == 4
