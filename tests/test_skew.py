@@ -1,4 +1,4 @@
-"""A single account holding a third of all rows: exact results, aggregated before shuffling."""
+"""Hot keys (an account, a billing id) holding a third of all rows: exact results, reduced first."""
 
 import datetime as dt
 import random
@@ -81,3 +81,40 @@ def test_daily_totals_aggregate_before_the_shuffle(skewed):
     lines = plan.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("partial_sum" in line for line in lines[exchange + 1:])
+
+
+def test_billing_lag_with_a_billing_id_shared_by_a_third_of_companies(spark):
+    """Brute force over every (company, invoice) pair equals the month-spine plan."""
+    from decimal import Decimal
+
+    from lifecycle_analytics.functions.dates import Period
+    from lifecycle_analytics.operators import cohorts as co
+
+    rng = random.Random(11)
+    companies, bridge, invoices = [], [], []
+    for c in range(1, 301):
+        close = DAY0 + dt.timedelta(days=rng.randrange(-20, 260))
+        companies.append((c, f"c{c}", None, close if rng.random() > 0.02 else None))
+        billing = "hot" if c % 3 == 0 else f"b{rng.randrange(1, 80)}"
+        bridge.append((c, c, billing))
+        if rng.random() < 0.2:
+            bridge.append((c, None, f"b{rng.randrange(1, 80)}"))
+    for i in range(3000):
+        billing = "hot" if i % 3 == 0 else f"b{rng.randrange(1, 90)}"
+        day = DAY0 + dt.timedelta(days=rng.randrange(-60, 500))
+        invoices.append((f"i{i}", billing, day if rng.random() > 0.01 else None, Decimal("1.00")))
+    period = Period(2023, 1, 8)
+    got = {r.company_id: r.first_invoice_date for r in co.first_invoice_after_close(
+        spark.createDataFrame(companies, schemas.COMPANY),
+        spark.createDataFrame(bridge, schemas.COMPANY_IDENTIFIERS),
+        spark.createDataFrame(invoices, schemas.BILLING_INVOICES), period).collect()}
+    ids = defaultdict(set)
+    for c, _, b in bridge:
+        ids[c].add(b)
+    want = {}
+    for c, _, _, close in companies:
+        if close is None or not period.start <= close <= period.end:
+            continue
+        days = [d for _, b, d, _ in invoices if b in ids[c] and d is not None and d >= close]
+        want[c] = min(days) if days else None
+    assert got == want
