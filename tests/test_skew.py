@@ -118,3 +118,42 @@ def test_billing_lag_with_a_billing_id_shared_by_a_third_of_companies(spark):
         days = [d for _, b, d, _ in invoices if b in ids[c] and d is not None and d >= close]
         want[c] = min(days) if days else None
     assert got == want
+
+
+def test_retention_with_a_billing_id_shared_by_a_third_of_companies(spark):
+    """Distinct invoiced companies per cohort and age equal a brute-force count."""
+    from decimal import Decimal
+
+    from lifecycle_analytics.functions.dates import Period
+    from lifecycle_analytics.operators import cohorts as co
+
+    rng = random.Random(5)
+    companies = [(c, f"c{c}", None, DAY0 + dt.timedelta(days=rng.randrange(0, 243)))
+                 for c in range(1, 241)]
+    bridge = [(c, None, "hot" if c % 3 == 0 else f"b{rng.randrange(1, 60)}")
+              for c, *_ in companies] + [(7, None, "hot"), (7, None, "hot")]
+    invoices = [(f"i{i}", "hot" if i % 3 == 0 else f"b{rng.randrange(1, 70)}",
+                 DAY0 + dt.timedelta(days=rng.randrange(0, 300)), Decimal("2.50"))
+                for i in range(2000)]
+    period = Period(2023, 1, 8)
+    cohorts = co.close_cohorts(spark.createDataFrame(companies, schemas.COMPANY), period)
+    got = {(r.cohort_month, r.month_index): (r.cohort_companies, r.invoiced_companies)
+           for r in co.cohort_retention(
+               cohorts, spark.createDataFrame(bridge, schemas.COMPANY_IDENTIFIERS),
+               spark.createDataFrame(invoices, schemas.BILLING_INVOICES), period).collect()}
+    billed = defaultdict(set)
+    for _, b, day, _ in invoices:
+        if period.start <= day <= period.end:
+            billed[b].add(day.month)
+    ids = defaultdict(set)
+    for c, _, b in bridge:
+        ids[c].add(b)
+    members = defaultdict(set)
+    for c, _, _, close in companies:
+        members[close.month].add(c)
+    want = {}
+    for month, cs in members.items():
+        for age in range(1, period.last_month - month + 2):
+            n = sum(any(month + age - 1 in billed[b] for b in ids[c]) for c in cs)
+            want[(month, age)] = (len(cs), n)
+    assert got == want
