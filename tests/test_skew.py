@@ -157,3 +157,40 @@ def test_retention_with_a_billing_id_shared_by_a_third_of_companies(spark):
             n = sum(any(month + age - 1 in billed[b] for b in ids[c]) for c in cs)
             want[(month, age)] = (len(cs), n)
     assert got == want
+
+
+def test_usage_retention_with_an_account_holding_a_third_of_rows(spark):
+    """Companies active per cohort and age equal a brute-force count over raw rows."""
+    from lifecycle_analytics.functions.dates import Period
+    from lifecycle_analytics.operators import cohorts as co
+
+    rng = random.Random(3)
+    companies = [(c, f"c{c}", None, DAY0 + dt.timedelta(days=rng.randrange(0, 243)))
+                 for c in range(1, 121)]
+    bridge = [(c, 1 if c % 4 == 0 else rng.randrange(2, 90), None) for c, *_ in companies]
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1 if i % 3 == 0 else rng.randrange(2, 100),
+             DAY0 + dt.timedelta(days=rng.randrange(-10, 260)),
+             rng.choice([None, -3, 0, 1, 5]), True, "web", t) for i in range(4000)]
+    period = Period(2023, 1, 8)
+    cohorts = co.close_cohorts(spark.createDataFrame(companies, schemas.COMPANY), period)
+    got = {(r.cohort_month, r.month_index): (r.cohort_companies, r.active_companies)
+           for r in co.cohort_usage_retention(
+               cohorts, spark.createDataFrame(bridge, schemas.COMPANY_IDENTIFIERS),
+               spark.createDataFrame(rows, schemas.CONVERSATION_COUNTS), period).collect()}
+    used = defaultdict(set)
+    for a, day, total, *_ in rows:
+        if total is not None and total > 0 and period.start <= day <= period.end:
+            used[a].add(day.month)
+    accounts = defaultdict(set)
+    for c, a, _ in bridge:
+        accounts[c].add(a)
+    members = defaultdict(set)
+    for c, _, _, close in companies:
+        members[close.month].add(c)
+    want = {}
+    for month, cs in members.items():
+        for age in range(1, period.last_month - month + 2):
+            n = sum(any(month + age - 1 in used[a] for a in accounts[c]) for c in cs)
+            want[(month, age)] = (len(cs), n)
+    assert got == want
