@@ -108,13 +108,16 @@ def text_blocks(texts: pa.Array, limit: int = 4 * BLOCK) -> Iterator[tuple[int,
         i = j
 
 
-def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash of each run of ``n`` neighbouring words; runs may cross text borders."""
-    if len(hashes) < n:
-        return np.zeros(0, np.uint64)
-    size = len(hashes) - n + 1
-    total = np.zeros(size, np.uint64)
-    for i in range(n):
+def row_hashes(columns: list[np.ndarray]) -> np.ndarray:
+    """One hash for each row of word hashes, given column by column."""
+    total = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
         total *= _P
-        total += hashes[i:i + size]
+        total += column
     return mix(total)
+
+
+def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of each run of ``n`` neighbouring words; runs may cross text borders."""
+    size = max(len(hashes) - n + 1, 0)
+    return row_hashes([hashes[i:i + size] for i in range(n)])
