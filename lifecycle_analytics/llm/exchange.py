@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 BUCKET_TEXT_BYTES = 16 << 20
 
 
-def bucket_count(docs: DataFrame, text_col: str, least: int = 12) -> int:
-    """Buckets for one hash per word of all texts: one for each 16 MB of text."""
+def bucket_count(docs: DataFrame, text_col: str, text_bytes: int = BUCKET_TEXT_BYTES, least: int = 12) -> int:
+    """Buckets for the values of all texts, one for each ``text_bytes`` of text."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    return max(least, -(-int(total) // BUCKET_TEXT_BYTES))
+    return max(least, -(-int(total) // text_bytes))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -53,3 +53,21 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     return starts, np.diff(np.append(starts, len(keys)))
+
+
+def add_slices(counts: DataFrame) -> np.ndarray:
+    """Sum arrays of equal shape over all tasks; each row has a ``slice`` and its packed 32-bit ``counts``."""
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.int32).astype(np.int64) for x in table["counts"])
+        return pa.table({"slice": table["slice"][:1], "counts": pa.array([pack(total)], pa.binary())})
+
+    parts = counts.groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
+    return np.concatenate([np.frombuffer(p[1], np.int64) for p in sorted(parts)] or [np.zeros(0, np.int64)])
+
+
+def slices(counts: np.ndarray, size: int = 1 << 17) -> pa.RecordBatch:
+    """The rows that ``add_slices`` sums, for one task's array."""
+    flat = counts.astype(np.int32).ravel()
+    parts = [pack(flat[i:i + size]) for i in range(0, len(flat), size)]
+    return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
+                                      names=["slice", "counts"])

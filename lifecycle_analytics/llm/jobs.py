@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifecycle_analytics.llm import decontamination, ngram_join, toxicity
+from lifecycle_analytics.llm import decontamination, ngram_join, packing, suffix_tree, token_counts, toxicity
 from lifecycle_analytics.sources.tables import table_path
 
 
@@ -23,3 +23,21 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Every document with its toxicity score, learnt from the labelled ones."""
     return toxicity.toxicity(spark.read.parquet(table_path(source, "documents")),
                              spark.read.parquet(table_path(source, "labels")))
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Every piece of every document in training sequences of at most 4096 tokens."""
+    return packing.pack_documents(spark.read.parquet(table_path(source, "documents")))
+
+
+def token_budget(spark: SparkSession, source: str) -> DataFrame:
+    """Documents and tokens that every context limit keeps."""
+    return token_counts.context_limits(
+        token_counts.length_histogram(spark.read.parquet(table_path(source, "documents"))))
+
+
+def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's log probability; one fold in five is held out of learning."""
+    apart = toxicity.held_out(folds=5, fold=1)
+    scores = suffix_tree.text_scores(spark.read.parquet(table_path(source, "documents")), ~apart)
+    return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

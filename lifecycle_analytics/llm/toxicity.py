@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.llm.exchange import joined, pack
+from lifecycle_analytics.llm.exchange import add_slices, slices
 from lifecycle_analytics.llm.words import BLOCK, mix, text_blocks
 
 SAMPLE_ROWS = 20_000
 KEPT_FEATURES = 2048
 LENGTHS = (4, 5, 6)
 PLACES = 1 << 20
-_SLICES = 16
+_SAMPLE_TASKS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,19 +92,12 @@ def text_features(texts: pa.Array, kept: np.ndarray | None = None) -> Iterator[n
 
 
 def _count(batches):
-    """How many texts of either label have each feature, in slices of the places."""
+    """How many texts of either label have each feature."""
     counts = np.zeros((2, PLACES), np.int32)
     for batch in batches:
         for label, places in zip(batch["label"].to_pylist(), text_features(batch["text"])):
             counts[label, places] += 1
-    parts = counts.reshape(2, _SLICES, -1)
-    yield pa.RecordBatch.from_pydict({"slice": pa.array(range(_SLICES), pa.int32()),
-                                      "counts": [pack(parts[:, i]) for i in range(_SLICES)]})
-
-
-def _add(table: pa.Table) -> pa.Table:
-    total = joined(table["counts"], np.int32).reshape(len(table), -1).sum(0, dtype=np.int32)
-    return pa.table({"slice": table["slice"][:1], "counts": [pack(total)]})
+    yield slices(counts)
 
 
 def _keep(kept: np.ndarray):
@@ -156,16 +149,14 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
     chosen = (rows.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id", "label").limit(sample_rows))
     sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-              .join(F.broadcast(chosen), "id").select("label", "text").repartition(_SLICES).persist())
+              .join(F.broadcast(chosen), "id").select("label", "text").repartition(_SAMPLE_TASKS).persist())
     try:
         texts = np.zeros(2)
         for row in sample.groupBy("label").count().collect():
             texts[row[0]] = row[1]
         if not texts.all():
             return Model(np.zeros(0, np.int64), np.zeros(0), float("inf") if texts[1] else float("-inf"))
-        parts = (sample.mapInArrow(_count, "slice int, counts binary").groupBy("slice")
-                 .applyInArrow(_add, "slice int, counts binary").orderBy("slice").collect())
-        counts = np.concatenate([np.frombuffer(p[1], np.int32).reshape(2, -1) for p in parts], 1)
+        counts = add_slices(sample.mapInArrow(_count, "slice int, counts binary")).reshape(2, -1)
         ratio, error = log_count_ratios(counts, texts)
         kept = np.sort(np.argsort(-np.abs(ratio) / error, kind="stable")[:KEPT_FEATURES])
         found = sample.mapInArrow(_keep(kept), "label int, places array<int>").toArrow()

@@ -62,14 +62,19 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``, with byte borders."""
+def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
+                cuts: np.ndarray | None = None) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``, with byte borders.
+
+    ``cuts`` are further places at which a new word begins.
+    """
     inside = in_word[data]
     before, after = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after[:-1] = inside
-    before[offsets] = False
-    after[offsets] = False
+    for borders in (offsets,) if cuts is None else (offsets, cuts):
+        before[borders] = False
+        after[borders] = False
     starts = np.flatnonzero(inside & ~before[:-1])
     ends = np.flatnonzero(inside & ~after[1:]) + 1
     hashes = np.empty(len(starts), np.uint64)
