@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifecycle_analytics.llm import decontamination, ngram_join, packing, suffix_tree, token_counts, toxicity
+from lifecycle_analytics.llm import decontamination, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity
 from lifecycle_analytics.sources.tables import table_path
 
 
@@ -41,3 +41,8 @@ def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
     apart = toxicity.held_out(folds=5, fold=1)
     scores = suffix_tree.text_scores(spark.read.parquet(table_path(source, "documents")), ~apart)
     return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the places of secrets in its text."""
+    return secret_scan.secret_report(spark.read.parquet(table_path(source, "documents")))
