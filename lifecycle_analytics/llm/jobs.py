@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lifecycle_analytics.llm import decontamination, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity
+from lifecycle_analytics.llm import decontamination, nearest, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity
 from lifecycle_analytics.sources.tables import table_path
 
 
@@ -46,3 +47,8 @@ def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
 def secrets(spark: SparkSession, source: str) -> DataFrame:
     """Every document with the places of secrets in its text."""
     return secret_scan.secret_report(spark.read.parquet(table_path(source, "documents")))
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest.nearest_vectors(spark.read.parquet(table_path(source, "embeddings")), F.col("vec_id") % 100 == 0)
