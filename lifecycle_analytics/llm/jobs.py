@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.llm import decontamination, nearest, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity
+from lifecycle_analytics.llm import decontamination, nearest, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity, warc
+from lifecycle_analytics.llm.workspace import Workspace
 from lifecycle_analytics.sources.tables import table_path
 
 
@@ -52,3 +53,8 @@ def secrets(spark: SparkSession, source: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest.nearest_vectors(spark.read.parquet(table_path(source, "embeddings")), F.col("vec_id") % 100 == 0)
+
+
+def archive_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Archive all pages in the cluster's shared folder and list the records read back."""
+    return warc.archive_catalogue(spark.read.parquet(table_path(source, "pages")), Workspace(spark, "warc").path("pages"))
