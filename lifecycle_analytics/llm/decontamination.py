@@ -106,10 +106,10 @@ def find_windows(hashes: np.ndarray, index: Windows, window: int) -> tuple[np.nd
     return starts[hit], np.searchsorted(index.hashes, whole[hit])
 
 
-def _find(shared, window: int, keep_text: bool):
+def _find(shared, window: int, text_col: str, kept: list[str]):
     def hits(batch: pa.RecordBatch, index: list[Windows], ids: list[str]) -> Iterator[tuple]:
         old = batch.select(["hit_from", "hit_to", "item_ids"]).to_pylist()
-        for first, data, offsets in text_blocks(batch["text"]):
+        for first, data, offsets in text_blocks(batch[text_col]):
             words = split_words(data, offsets, ALPHANUMERIC)
             change = np.zeros(len(words.hashes) + 1, np.int32)
             places, found = [], []
@@ -147,7 +147,6 @@ def _find(shared, window: int, keep_text: bool):
             columns = [pa.array(c, kind) for c, kind in zip(
                 zip(*rows) if rows else [[]] * 4,
                 (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.string())))]
-            kept = ["id", "text"] if keep_text else ["id"]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns],
                                              names=[*kept, "n_words", "hit_from", "hit_to", "item_ids"])
     return run
@@ -166,6 +165,29 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[list[str], list[
     yield ids, texts
 
 
+def _search(rows: DataFrame, text_col: str, kept: list[str], items: DataFrame, window: int,
+            block_bytes: int) -> DataFrame:
+    """The ``kept`` columns of ``rows`` with n_words, hit_from, hit_to and item_ids of each text."""
+    spark = rows.sparkSession
+    ints = F.array().cast("array<int>")
+    found = rows.select("*", F.lit(0).cast("long").alias("n_words"), ints.alias("hit_from"), ints.alias("hit_to"),
+                        F.array().cast("array<string>").alias("item_ids"))
+    blocks = _blocks(items.dropna(), block_bytes)
+    block, space, count = next(blocks), None, 0
+    while block:
+        following = next(blocks, None)
+        shared = spark.sparkContext.broadcast((build_index(block[1], window), block[0]))
+        names = rows.columns if following else kept
+        schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names)
+        found = found.mapInArrow(_find(shared, window, text_col, names), f"{schema}, {_HITS}")
+        if following:
+            space = space or Workspace(spark, "decontamination")
+            found = space.write(found, f"pass{count}")
+            count += 1
+        block = following
+    return found
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
                   text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -178,27 +200,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_co
     without an id hit nothing.  Each row is a document of its own, repeated
     ids included.  Further columns are ignored.
     """
-    spark = docs.sparkSession
-    ints = F.array().cast("array<int>")
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
-                        ints.alias("hit_from"), ints.alias("hit_to"), F.array().cast("array<string>").alias("item_ids"))
-    id_type = f"id {found.schema['id'].dataType.simpleString()}"
-    items = benchmark.select(item_id_col, item_text_col).dropna()
-    blocks = _blocks(items, block_bytes)
-    block, space, count = next(blocks), None, 0
-    while block:
-        following = next(blocks, None)
-        shared = spark.sparkContext.broadcast((build_index(block[1], window), block[0]))
-        text = ", text string, " if following else ", "
-        found = found.mapInArrow(_find(shared, window, bool(following)), id_type + text + _HITS)
-        if following:
-            space = space or Workspace(spark, "decontamination")
-            found = space.write(found, f"pass{count}")
-            count += 1
-        block = following
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = _search(rows, "text", ["id"], benchmark.select(item_id_col, item_text_col), window, block_bytes)
     return found.withColumnRenamed("id", id_col)
 
 
+def remove_overlapping(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                       item_id_col: str = "item_id", item_text_col: str = "text",
+                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs``, with all columns, that no benchmark item hits (see ``find_overlaps``)."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    text = names[docs.columns.index(text_col)]
+    found = _search(docs.toDF(*names), text, names, benchmark.select(item_id_col, item_text_col), window, block_bytes)
+    return found.where(F.size("hit_from") == 0).select(names).toDF(*docs.columns)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """doc_id, n_words, n_hit, n_items, items_sha256 and contaminated of every document.
 

@@ -48,8 +48,9 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[list[np.ndarray]]:
         grams = ngram_hashes(found.hashes, words)
         sets = []
         for a, b in zip(found.first, found.first[1:]):
-            own = grams[a:b - words + 1] if b - a >= words else ngram_hashes(found.hashes[a:b], b - a)
-            sets.append(np.unique(own) if b > a else own[:0])
+            length = min(words, b - a)
+            own = grams[a:b - words + 1] if length == words else found.hashes[a:b]
+            sets.append(np.unique(own if length == words or not length else ngram_hashes(own, length)))
         yield sets
 
 

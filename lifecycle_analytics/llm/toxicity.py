@@ -167,26 +167,41 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
     return Model(kept, weights, bias)
 
 
+def _scores(model: Model, texts: pa.Array) -> np.ndarray:
+    sums = [model.bias + float(model.weights[np.searchsorted(model.places, own)].sum())
+            for own in text_features(texts, model.places)]
+    return 1 / (1 + np.exp(-np.clip(np.array(sums, float), -700, 700)))
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The columns of ``docs`` but its text, and ``score``: how likely each whole text is toxic.
+    """The id and ``score`` of every row: how likely its whole text is toxic.
 
-    A null text is scored like an empty one.
+    A null text is scored like an empty one.  Further columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        places, weights, bias = shared.value
         for batch in batches:
-            sums = [bias + float(weights[np.searchsorted(places, own)].sum())
-                    for own in text_features(batch["text"], places)]
-            chance = 1 / (1 + np.exp(-np.clip(np.array(sums, float), -700, 700)))
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(chance)], names=["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(_scores(shared.value, batch["text"]))],
+                                             names=["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def remove_toxic(docs: DataFrame, model: Model, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all columns, that score below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column(place)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
     """Whether a document's id puts it into the fold that nothing is learnt from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(False))
