@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lifecycle_analytics.llm.exchange import runs
 from lifecycle_analytics.llm.tokens import encode_all, tokenizer_path
@@ -121,32 +122,31 @@ def pack_shard(docs: list[np.ndarray], capacity: int) -> Iterator[list[tuple[int
         left -= size
 
 
-def _tokenize(path: str):
+def _tokenize(path: str, kind: str):
     def run(batches):
         for batch in batches:
             ids = [np.append(x, np.uint32(END_ID)) for x in encode_all(batch["text"], path)]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([profile(x) for x in ids], pa.int32()), pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
+                 pa.array([x.astype(kind).tobytes() for x in ids], pa.binary())],
                 names=["id", "profile", "tokens", "ids"])
     return run
 
 
-def _pack(capacity: int):
+def _pack(capacity: int, kind: str):
     def run(batches):
         table = pa.Table.from_batches(batches)
         if not len(table):
             return
         table = table.sort_by([("profile", "ascending"), ("id", "ascending"), ("tokens", "ascending")])
-        ids = [np.frombuffer(x.as_buffer(), "<u4") for x in table["ids"]]
-        widest = np.uint16 if max(int(x.max()) for x in ids) < 1 << 16 else np.uint32
+        ids = [np.frombuffer(x.as_buffer(), kind) for x in table["ids"]]
         first = TaskContext.get().partitionId() << 32
         rows = []
-        for number, sequence in enumerate(pack_shard([x.astype(widest) for x in ids], capacity)):
+        for number, sequence in enumerate(pack_shard(ids, capacity)):
             offset = 0
             for doc, start, length in sequence:
-                rows.append((doc, start, length, zlib.crc32(ids[doc][start:start + length]), len(ids[doc]),
-                             first + number, offset))
+                piece = ids[doc][start:start + length].astype("<u4")
+                rows.append((doc, start, length, zlib.crc32(piece), len(ids[doc]), first + number, offset))
                 offset += length
         doc, *columns = zip(*rows)
         kept = table["id"].take(pa.array(doc)).combine_chunks()
@@ -168,9 +168,11 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, tokenizer: str | None
     space = Workspace(docs.sparkSession, "packing")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    tokens = space.write(rows.mapInArrow(_tokenize(tokenizer or tokenizer_path()),
-                                         f"id {kind}, profile int, tokens long, ids binary"), "tokens")
+    path = tokenizer or tokenizer_path()
+    stored = "<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4"
+    tokens = space.write(rows.mapInArrow(_tokenize(path, stored), f"id {kind}, profile int, tokens long, ids binary"),
+                         "tokens")
     total = tokens.agg(F.sum("tokens")).first()[0] or 0
     pieces = (tokens.repartitionByRange(max(1, -(-total // shard_tokens)), "profile", "id")
-              .mapInArrow(_pack(capacity), f"id {kind}, {_PIECES}"))
+              .mapInArrow(_pack(capacity, stored), f"id {kind}, {_PIECES}"))
     return pieces.withColumnRenamed("id", id_col)
