@@ -33,15 +33,16 @@ END_ID = 2
 _PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def profile(ids: np.ndarray, bits: int = 15) -> int:
-    """A number whose leading bits agree for texts of similar vocabulary.
+def profile(ids: np.ndarray) -> int:
+    """A 15-bit number whose leading bits agree for texts of similar vocabulary.
 
-    It only decides which documents are near each other in the shards.
+    Each term votes on every bit.  The number only decides which documents are
+    near each other in the shards.
     """
-    terms = np.unique(ids).astype(np.uint64)
-    signs = mix(terms + np.uint64(1))
-    return sum(1 << (bits - 1 - i) for i in range(bits)
-               if 2 * np.count_nonzero(signs & np.uint64(1 << i)) > len(terms))
+    terms = np.unique(ids)
+    votes = mix(terms.astype(np.uint64) + np.uint64(1)).astype(np.uint16)
+    ones = np.unpackbits(votes.view(np.uint8)).reshape(-1, 16).sum(0, dtype=np.int32)
+    return int.from_bytes(np.packbits(2 * ones > len(terms)).tobytes(), "big") >> 1
 
 
 class Shard:
@@ -74,7 +75,7 @@ class Shard:
         at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms.tolist()])
         at = at[self.unused[self.docs[at]]]
         scores = np.bincount(self.docs[at], self.weights[at], len(self.unused))
-        found = np.unique(self.docs[at])
+        found = np.flatnonzero(scores)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
@@ -127,7 +128,7 @@ def _tokenize(path: str, kind: str):
         for batch in batches:
             ids = [np.append(x, np.uint32(END_ID)) for x in encode_all(batch["text"], path)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([profile(x) for x in ids], pa.int32()), pa.array([len(x) for x in ids], pa.int64()),
+                [batch["id"], pa.array([profile(x.astype(kind)) for x in ids], pa.int32()), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([x.astype(kind).tobytes() for x in ids], pa.binary())],
                 names=["id", "profile", "tokens", "ids"])
     return run
