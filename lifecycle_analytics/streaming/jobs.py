@@ -1,16 +1,13 @@
-"""Streaming jobs: state in checkpoints, changed keys appended per micro-batch.
-
-Each job runs a streaming aggregation in update mode; every micro-batch
-hands its changed keys to the append-only sink in
-:mod:`lifecycle_analytics.streaming.sink`, which writes only those rows,
-skips a batch id it has already written (so a restart that replays the last
-batch neither loses nor double counts anything) and compacts periodically.
-The aggregation state and the source offsets live in the job's checkpoint
-folder.  Each job returns the current value of every key.
-
-Watermarks bound the state: they trail the newest conversation day by more
-than the longest arrival delay (120 days), so no row is dropped for
-lateness, while keys of days beyond any possible late row are evicted.
+"""Streaming jobs: each micro-batch is summed on its own and appended.
+
+Sums can be added up in any order, so a stream needs no state beyond its
+checkpoint and no watermark: however late or wrongly dated a row is, it
+counts, and it holds up no other.  Every micro-batch appends its partial sums
+to the sink in :mod:`lifecycle_analytics.streaming.sink`, which skips a batch
+id it has already written (so a restart that replays the last batch neither
+loses nor double counts anything) and compacts periodically.  The source
+offsets live in the job's checkpoint folder.  Each job returns the current
+value of every key.
 """
 
 from __future__ import annotations
@@ -29,24 +26,14 @@ from lifecycle_analytics.sources.tables import read_table
 from lifecycle_analytics.streaming.sink import COMPACT_EVERY, append_updates, current
 from lifecycle_analytics.streaming.sources import stream_table
 
-DAY_LATENESS = "150 days"
-MONTH_LATENESS = "190 days"
 
-
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(rows: DataFrame, sink, checkpoint: str) -> None:
+    """Hand all new rows to ``sink``, batch by batch."""
+    query = (rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def _daily_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    rows = stream_table(spark, source, "conversation_counts", max_files)
-    return (rows.where(F.col("date").isNotNull() & F.col("account_id").isNotNull())
-            .withColumn("day", F.col("date").cast("timestamp"))
-            .withWatermark("day", DAY_LATENESS)
-            .groupBy("account_id", "day").agg(F.sum("total").alias("daily_total"))
-            .select("account_id", F.col("day").cast("date").alias("date"), "daily_total"))
-
-
 DAILY = T.StructType([T.StructField("account_id", T.LongType()),
                       T.StructField("date", T.DateType()),
                       T.StructField("daily_total", T.LongType())])
@@ -55,24 +42,33 @@ ACTIVATIONS = T.StructType([T.StructField("account_id", T.LongType()),
 MONTHLY = T.StructType([T.StructField("month", T.DateType()),
                         T.StructField("account_id", T.LongType()),
                         T.StructField("successful_total", T.LongType())])
-COHORT_CELLS = T.StructType([T.StructField("cohort", T.StringType()),
-                             T.StructField("cohort_month", T.IntegerType()),
+COHORT_CELLS = T.StructType([T.StructField("cohort_month", T.IntegerType()),
                              T.StructField("invoice_month", T.IntegerType()),
                              T.StructField("revenue", MONEY)])
 
 
 def streaming_daily_totals(spark: SparkSession, source: str, output: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily totals per account, maintained from the conversation-count stream."""
-    root = output_root(spark, "streaming_daily_totals", output, source)
-    keys = ["account_id", "date"]
+                           max_files_per_trigger: int | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Daily totals per account, maintained from the conversation-count stream.
+
+    The updated totals of the keys that a micro-batch changes are published as
+    its ``changes`` table.
+    """
+    root = output_root(spark, "streaming_daily_totals", output)
+    keys, table = ["account_id", "date"], f"{root}/daily_totals"
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        append_updates(updates, batch_id, f"{root}/daily_totals", keys)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sums = act.daily_totals(batch).persist()
+        append_updates(sums, batch_id, table, keys, compact_every, "date", "daily_total")
+        since = sums.agg(F.min("date")).first()[0]
+        if since is not None:
+            totals = current(batch.sparkSession, table, keys, DAILY, since=since, total="daily_total")
+            publish(totals.join(sums.select(*keys), keys, "left_semi"), f"{root}/changes/batch-{batch_id:08d}")
+        sums.unpersist()
 
-    _run(_daily_stream(spark, source, max_files_per_trigger).writeStream
-         .outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return current(spark, f"{root}/daily_totals", keys, DAILY)
+    _run(stream_table(spark, source, "conversation_counts", max_files_per_trigger), sink, f"{root}/checkpoint")
+    return current(spark, table, keys, DAILY, total="daily_total")
 
 
 def streaming_first_activation(spark: SparkSession, source: str, output: str | None = None,
@@ -82,7 +78,7 @@ def streaming_first_activation(spark: SparkSession, source: str, output: str | N
                                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Each account's activation day, maintained as conversation rows arrive.
 
-    Every micro-batch appends its changed daily totals, then updates the
+    Every micro-batch appends its daily sums, then updates the
     activation of the accounts it touched and appends the result for those
     accounts (a null date when an account no longer reaches the threshold).
     Accounts whose activation appears or moves are also published in that
@@ -98,19 +94,18 @@ def streaming_first_activation(spark: SparkSession, source: str, output: str | N
     snapshot is partitioned by month, so a micro-batch lists only the months
     from the earliest such day on, a span bounded by how late rows arrive.
     """
-    root = output_root(spark, "streaming_first_activation", output, source)
+    root = output_root(spark, "streaming_first_activation", output)
     daily_root, acts_root = f"{root}/daily_totals", f"{root}/activations"
     keys = ["account_id", "date"]
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        append_updates(updates, batch_id, daily_root, keys, compact_every, month_of="date")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        updates = act.daily_totals(batch).persist()
+        append_updates(updates, batch_id, daily_root, keys, compact_every, "date", "daily_total")
         if _missing_batch(spark, acts_root, batch_id):
             _update_activations(spark, updates, batch_id, root, threshold, days, compact_every)
         updates.unpersist()
 
-    _run(_daily_stream(spark, source, max_files_per_trigger).writeStream
-         .outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
+    _run(stream_table(spark, source, "conversation_counts", max_files_per_trigger), sink, f"{root}/checkpoint")
     return (current(spark, acts_root, ["account_id"], ACTIVATIONS)
             .where(F.col("activation_date").isNotNull()))
 
@@ -131,7 +126,8 @@ def _update_activations(spark: SparkSession, updates: DataFrame, batch_id: int,
     if since is None:
         fresh = spark.createDataFrame([], ACTIVATIONS)
     else:
-        history = (current(spark, daily_root, ["account_id", "date"], DAILY, since=since)
+        history = (current(spark, daily_root, ["account_id", "date"], DAILY, since=since,
+                           total="daily_total")
                    .join(redo, "account_id")
                    .where(F.col("date") >= F.col("read_from")))
         rolling = (act.rolling_totals(history.select("account_id", "date", "daily_total"), days)
@@ -157,22 +153,17 @@ def streaming_monthly_account_successes(spark: SparkSession, source: str,
                                         output: str | None = None,
                                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Successful volume per account and calendar month, from the stream."""
-    root = output_root(spark, "streaming_monthly_account_successes", output, source)
-    table = f"{root}/monthly_successes"
-    keys = ["month", "account_id"]
-    rows = stream_table(spark, source, "conversation_counts", max_files_per_trigger)
-    monthly = (rows.where((F.col("successful") == F.lit(True)) & F.col("date").isNotNull())
-               .withColumn("month_ts", F.trunc("date", "month").cast("timestamp"))
-               .withWatermark("month_ts", MONTH_LATENESS)
-               .groupBy("month_ts", "account_id").agg(F.sum("total").alias("successful_total"))
-               .select(F.col("month_ts").cast("date").alias("month"), "account_id",
-                       "successful_total"))
+    root = output_root(spark, "streaming_monthly_account_successes", output)
+    table, keys = f"{root}/monthly_successes", ["month", "account_id"]
 
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        append_updates(updates, batch_id, table, keys)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sums = (batch.where((F.col("successful") == F.lit(True)) & F.col("date").isNotNull())
+                .groupBy(F.trunc("date", "month").alias("month"), "account_id")
+                .agg(F.sum("total").alias("successful_total")))
+        append_updates(sums, batch_id, table, keys, month_of="month", total="successful_total")
 
-    _run(monthly.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return current(spark, table, keys, MONTHLY)
+    _run(stream_table(spark, source, "conversation_counts", max_files_per_trigger), sink, f"{root}/checkpoint")
+    return current(spark, table, keys, MONTHLY, total="successful_total")
 
 
 def streaming_cohort_revenue(spark: SparkSession, source: str, output: str | None = None,
@@ -181,30 +172,29 @@ def streaming_cohort_revenue(spark: SparkSession, source: str, output: str | Non
     """Cohort revenue per invoice month, maintained as invoices arrive.
 
     The cohorts' billing ids are static: each carries its number of bridge
-    rows, and each arriving invoice adds its amount times that number to
-    its (cohort, invoice month) cell, so the result equals cohort_revenue.
+    rows.  A micro-batch's invoices are summed per billing id and month, and
+    each sum adds that number of times to its (cohort, invoice month) cell, so the result equals cohort_revenue.
     """
-    root = output_root(spark, "streaming_cohort_revenue", output, source)
+    root = output_root(spark, "streaming_cohort_revenue", output)
     table = f"{root}/cohort_revenue"
     company = read_table(spark, source, "company")
     identifiers = read_table(spark, source, "company_identifiers")
     carriers = (co.cohort_billing_ids(co.close_cohorts(company, period), identifiers)
                 .groupBy("cohort_month", "billing_id")
                 .agg(F.count(F.lit(1)).alias("bridge_rows")))
-    invoices = stream_table(spark, source, "billing_invoices", max_files_per_trigger)
-    cells = (invoices.where(period.contains(F.col("sent_date")) & F.col("company_id").isNotNull())
-             .select(F.col("company_id").alias("billing_id"),
-                     F.month("sent_date").alias("invoice_month"), "amount")
-             .join(carriers, "billing_id")
-             .where(F.col("invoice_month") >= F.col("cohort_month"))
-             .groupBy("cohort_month", "invoice_month")
-             .agg(F.sum(F.col("amount") * F.col("bridge_rows").cast("decimal(20,0)"))
-                  .cast(MONEY).alias("revenue"))
-             .select(cohort_label(period.year, F.col("cohort_month")).alias("cohort"),
-                     "cohort_month", "invoice_month", "revenue"))
-
-    def sink(updates: DataFrame, batch_id: int) -> None:
-        append_updates(updates, batch_id, table, ["cohort_month", "invoice_month"])
-
-    _run(cells.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint")
-    return current(spark, table, ["cohort_month", "invoice_month"], COHORT_CELLS)
+    carriers = carriers.persist()
+    keys = ["cohort_month", "invoice_month"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        monthly = (batch.where(period.contains(F.col("sent_date")) & F.col("company_id").isNotNull())
+                   .groupBy(F.col("company_id").alias("billing_id"), F.month("sent_date").alias("invoice_month"))
+                   .agg(F.sum("amount").alias("amount")))
+        cells = (monthly.join(carriers, "billing_id").where(F.col("invoice_month") >= F.col("cohort_month"))
+                 .groupBy(*keys).agg(F.sum(F.col("amount") * F.col("bridge_rows").cast("decimal(20,0)"))
+                                     .cast(MONEY).alias("revenue")))
+        append_updates(cells, batch_id, table, keys, total="revenue")
+
+    _run(stream_table(spark, source, "billing_invoices", max_files_per_trigger), sink, f"{root}/checkpoint")
+    carriers.unpersist()
+    return (current(spark, table, keys, COHORT_CELLS, total="revenue")
+            .select(cohort_label(period.year, F.col("cohort_month")).alias("cohort"), *keys, "revenue"))
