@@ -10,11 +10,11 @@ BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after checking that it is small.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table is large.  Beyond the bound the frame is returned
+    The check is a plain count, which every task does for its own rows.
+    Beyond the bound the frame is returned
     unhinted and Spark picks a shuffled join (adaptive execution may still
     broadcast it from measured sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -81,23 +81,6 @@ def first_activation(rolling: DataFrame, threshold: int = ACTIVATION_THRESHOLD)
             .groupBy("account_id").agg(F.min("date").alias("activation_date")))
 
 
-def activations_by_threshold(rolling: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """First activation day under each threshold, in one pass over the days.
-
-    Returns account_id, threshold, activation_date (one row per account and
-    threshold it reaches).  The thresholds are parameters, so each account
-    row is unfolded into at most ``len(thresholds)`` rows.
-    """
-    firsts = rolling.groupBy("account_id").agg(*[
-        F.min(F.when(F.col("rolling_total") >= t, F.col("date"))).alias(f"t{i}")
-        for i, t in enumerate(thresholds)])
-    pairs = F.array(*[F.struct(F.lit(int(t)).cast("bigint").alias("threshold"),
-                               F.col(f"t{i}").alias("activation_date"))
-                      for i, t in enumerate(thresholds)])
-    return (firsts.select("account_id", F.inline(pairs))
-            .where(F.col("activation_date").isNotNull()))
-
-
 def partner_companies(company: DataFrame) -> DataFrame:
     """Partner-sourced companies: company_id, company_name, associated_partner, close_date."""
     return (company.where(is_partner())
@@ -105,59 +88,6 @@ def partner_companies(company: DataFrame) -> DataFrame:
                     "associated_partner", "close_date"))
 
 
-def partner_activations(company: DataFrame, activations: DataFrame) -> DataFrame:
-    """Every partner company with its activation date, null if it never activated."""
-    acts = activations.select(F.col("account_id").alias("company_id"), "activation_date")
-    return (partner_companies(company)
-            .join(acts, "company_id", "left")
-            .select("company_id", "company_name", "activation_date"))
-
-
-def post_activation_cumulative(days: DataFrame, activated: DataFrame,
-                               horizon_days: int = HORIZON_DAYS,
-                               keys: Sequence[str] = ()) -> DataFrame:
-    """Running successful volume from activation through the horizon.
-
-    ``days`` is :func:`account_days`; ``activated`` has company_id,
-    activation_date and any extra ``keys`` (such as a threshold).  One row
-    per (company, keys, date) with at least one successful row dated from
-    the activation day through ``horizon_days`` later, both included;
-    ``cum_total`` is the running sum of the successful daily totals.
-
-    The join is an equi-join on the company with the day range as a
-    condition, so it never degenerates into a nested loop.
-    """
-    successes = (days.where(F.col("has_successful"))
-                 .select(F.col("account_id").alias("company_id"), "date", "successful_total"))
-    start = F.col("activation_date")
-    joined = (activated.where(start.isNotNull())
-              .select("company_id", "activation_date", *keys)
-              .join(successes, "company_id")
-              .where(F.col("date").between(start, F.date_add(start, horizon_days))))
-    w = (Window.partitionBy("company_id", *keys).orderBy("date")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return joined.select("company_id", *keys, "date",
-                         F.sum("successful_total").over(w).alias("cum_total"))
-
-
-def success_dates(companies: DataFrame, cumulative: DataFrame,
-                  threshold: int = SUCCESS_THRESHOLD, keys: Sequence[str] = ()) -> DataFrame:
-    """First day the running volume reaches ``threshold``, and its peak.
-
-    One row per row of ``companies`` (keyed by company_id and ``keys``);
-    ``cum_total`` is the largest running volume over the horizon, not the
-    value at the crossing.  Both are null when the threshold is never
-    reached or the company never activated.
-    """
-    reached = (cumulative.groupBy("company_id", *keys)
-               .agg(F.min(F.when(F.col("cum_total") >= threshold, F.col("date")))
-                    .alias("success_date"),
-                    F.max("cum_total").alias("peak")))
-    return (companies.join(reached, ["company_id", *keys], "left")
-            .withColumn("cum_total", F.when(F.col("success_date").isNotNull(), F.col("peak")))
-            .drop("peak"))
-
-
 def milestone_days(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_THRESHOLD,),
                    activation_days: int = ACTIVATION_DAYS,
                    horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -220,11 +150,9 @@ def account_milestones(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_
 def partner_days(company: DataFrame, conversations: DataFrame) -> DataFrame:
     """:func:`account_days` of partner companies' own accounts only.
 
-    The optimizer moves this semi-join below the daily aggregate, onto the
-    raw rows.  The partner ids are broadcast when their count is within the
-    broadcast bound, so the filter runs in the scan's tasks before partial
-    aggregation and no raw row is shuffled for it; beyond the bound the
-    join is shuffled and adaptive execution splits a hot account.
+    The partner ids are broadcast when their count is within the broadcast
+    bound, and the filter then runs in the scan's tasks, before partial
+    aggregation.  Beyond the bound the join runs on the daily rows.
     """
     ids = partner_companies(company).select(F.col("company_id").alias("account_id"))
     return account_days(conversations).join(broadcast_if_small(ids), "account_id", "left_semi")
@@ -250,8 +178,9 @@ def partner_lifecycle(company: DataFrame, conversations: DataFrame,
     return partner_companies(company).join(milestones, "company_id", "left")
 
 
-def shift_success_dates(successes: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Move success dates by per-company day offsets.
+def shift_success_dates(successes: DataFrame, offsets: DataFrame,
+                        into: str = "success_date") -> DataFrame:
+    """Move success dates by per-company day offsets, into column ``into``.
 
     Offsets are summed per company first (null counts 0), so a repeated key
     never multiplies rows; companies without offsets keep their date and a
@@ -263,23 +192,23 @@ def shift_success_dates(successes: DataFrame, offsets: DataFrame) -> DataFrame:
                    .agg(F.sum(F.coalesce(F.col("offset_days"), F.lit(0))).alias("offset_days")))
     shift = F.coalesce(F.col("offset_days"), F.lit(0)).cast("int")
     return (successes.join(broadcast_if_small(per_company), "company_id", "left")
-            .withColumn("success_date", F.date_add(F.col("success_date"), shift))
+            .withColumn(into, F.date_add(F.col("success_date"), shift))
             .drop("offset_days"))
 
 
-def positional_success_offsets(successes: DataFrame,
+def positional_success_offsets(successes: DataFrame, companies: DataFrame,
                                offsets: Sequence[int] = POSITIONAL_OFFSETS) -> DataFrame:
     """Shift success dates by a fixed list of offsets taken by position.
 
     The i-th offset applies to the i-th partner company, where position is
     the rank by ascending company id, so the result is deterministic; companies beyond
-    the list are not shifted.  Only the first ``len(offsets)`` companies are
+    the list are not shifted.  ``companies`` holds the company ids.  Only the first ``len(offsets)`` companies are
     ranked, with a distributed top-k, so no task sees the whole list.
     Returns success_dates' columns plus ``position`` (1-based, null beyond
     the list) and the ``offset_days`` applied.
     """
     n = len(offsets)
-    first = successes.select("company_id").orderBy("company_id").limit(n)
+    first = companies.select("company_id").orderBy("company_id").limit(n)
     ranked = first.select("company_id", F.row_number().over(
         Window.orderBy("company_id")).alias("position"))
     table = F.array(*[F.lit(int(o)) for o in offsets])

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifecycle_analytics.functions.predicates import is_partner
 from lifecycle_analytics.functions.dates import Period, cohort_label, month_start
 from lifecycle_analytics.schemas import MONEY
 
@@ -350,3 +351,22 @@ def billing_lag_by_cohort(first_invoices: DataFrame, year: int = Period().year)
                     "companies", "invoiced_companies", "within_30_days", "within_90_days",
                     "avg_days_to_first_invoice")
             .orderBy("cohort_month"))
+
+
+def partner_billing_lag(company: DataFrame, first_invoices: DataFrame, year: int = Period().year) -> DataFrame:
+    """How soon each partner's companies get their first invoice, per close-month cohort.
+
+    ``first_invoices`` is :func:`first_invoice_after_close`.  Partner codes are
+    compared without case and surrounding spaces.  Returns partner_code,
+    cohort, companies, invoiced_30 and invoiced_90 (first invoice at most that
+    many days after closing) and their shares pct_30 and pct_90.
+    """
+    partners = company.where(is_partner()).select(
+        F.col("id").alias("company_id"), F.lower(F.trim("associated_partner")).alias("partner_code"))
+    lag = F.col("days_to_first_invoice")
+    return (first_invoices.join(partners, "company_id")
+            .groupBy("partner_code", cohort_label(year, F.col("cohort_month")).alias("cohort"))
+            .agg(F.count(F.lit(1)).alias("companies"), F.count_if(lag <= 30).alias("invoiced_30"),
+                 F.count_if(lag <= 90).alias("invoiced_90"))
+            .withColumn("pct_30", 100 * F.col("invoiced_30") / F.col("companies"))
+            .withColumn("pct_90", 100 * F.col("invoiced_90") / F.col("companies")))

@@ -72,10 +72,16 @@ def billing_linked_company_groups(identifiers: DataFrame) -> DataFrame:
     """company_id, group_id (smallest company id of its group), group_size.
 
     One row per distinct company_id of the bridge; a company linked to none
-    forms its own group of one.
+    forms its own group of one.  A key of a single company links nothing and
+    takes no part in the search.
     """
     nodes = identifiers.where(F.col("company_id").isNotNull()).select("company_id").distinct()
-    labels = connected_labels(nodes, company_links(identifiers))
+    links = company_links(identifiers)
+    shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    edges = links.join(shared, "key", "left_semi").select("company_id", "key")
+    grouped = connected_labels(edges.select("company_id").distinct(), edges)
+    labels = (nodes.join(grouped, "company_id", "left")
+              .select("company_id", F.coalesce("label", "company_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select("company_id", F.col("label").alias("group_id"), "group_size"))

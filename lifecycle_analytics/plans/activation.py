@@ -58,7 +58,8 @@ def shift_success_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def positional_success_offsets(spark: SparkSession, source: str) -> DataFrame:
     """Success dates shifted by a fixed list of offsets, taken by position."""
-    return act.positional_success_offsets(success_dates(spark, source))
+    return act.positional_success_offsets(success_dates(spark, source),
+                                          act.partner_companies(Tables(spark, source).company))
 
 
 def successful_companies(spark: SparkSession, source: str) -> DataFrame:

@@ -119,3 +119,9 @@ def billing_lag_by_cohort(spark: SparkSession, source: str,
                           period: Period = Period()) -> DataFrame:
     """Per close-month cohort: how soon its companies got their first invoice."""
     return co.billing_lag_by_cohort(first_invoice_after_close(spark, source, period), period.year)
+
+
+def partner_billing_lag(spark: SparkSession, source: str, period: Period = Period()) -> DataFrame:
+    """Per partner code and close-month cohort: companies invoiced within 30 and 90 days."""
+    return co.partner_billing_lag(Tables(spark, source).company,
+                                  first_invoice_after_close(spark, source, period), period.year)

@@ -198,3 +198,14 @@ SELECT printf('2023-%02d', cohort_month) AS cohort, cohort_month, COUNT(*) AS co
        AVG(days_to_first_invoice) AS avg_days_to_first_invoice
 FROM lag GROUP BY cohort_month
 """
+
+PARTNER_BILLING_LAG = """
+WITH lag AS (""" + FIRST_INVOICE_AFTER_CLOSE + """)
+SELECT lower(trim(c.associated_partner, ' ')) AS partner_code, printf('2023-%02d', cohort_month) AS cohort,
+       COUNT(*) AS companies, COUNT(*) FILTER (WHERE days_to_first_invoice <= 30) AS invoiced_30,
+       COUNT(*) FILTER (WHERE days_to_first_invoice <= 90) AS invoiced_90,
+       100.0 * COUNT(*) FILTER (WHERE days_to_first_invoice <= 30) / COUNT(*) AS pct_30,
+       100.0 * COUNT(*) FILTER (WHERE days_to_first_invoice <= 90) / COUNT(*) AS pct_90
+FROM lag JOIN company c ON c.id = lag.company_id
+WHERE c.associated_partner <> '' GROUP BY ALL
+"""

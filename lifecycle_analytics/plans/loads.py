@@ -10,7 +10,7 @@ published.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +22,12 @@ from lifecycle_analytics.sources.sinks import publish, read_published
 from lifecycle_analytics.sources.tables import read_table
 
 
-# Version of the layout of job outputs and streaming state under the work
-# folder; a new layout starts from fresh folders instead of resuming old state.
-OUTPUT_LAYOUT = "v4"
+def output_root(spark: SparkSession, job: str, output: str | None) -> str:
+    """``output``, or a new folder for this call under the session's work folder.
 
-
-def output_root(spark: SparkSession, job: str, output: str | None,
-                source: str | None = None) -> str:
-    """``output``, or the job's folder for ``source`` under the session's work folder.
-
-    The default folder is keyed by the source folder and the output layout,
-    so a rerun over the same tables replaces or resumes its own output and
-    never that of other tables or of an older layout.
+    Only a job that is given its ``output`` replaces or resumes earlier work.
     """
-    if output:
-        return output.rstrip("/")
-    tag = hashlib.sha1((source or "").rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/lifecycle/{OUTPUT_LAYOUT}/{job}/{tag}"
+    return output.rstrip("/") if output else f"{work_dir(spark)}/lifecycle/{job}/{uuid.uuid4().hex}"
 
 
 def split_conversation_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +69,7 @@ def split_billing_invoices(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _load(spark: SparkSession, source: str, name: str, splitter, output: str | None,
           partition_by=None, extra=None) -> DataFrame:
-    root = output_root(spark, f"load_{name}", output, source)
+    root = output_root(spark, f"load_{name}", output)
     raw = read_table(spark, source, name)
     clean, bad = splitter(raw)
     publish(bad, f"{root}/quarantine")

@@ -26,27 +26,21 @@ from lifecycle_analytics.functions.joins import broadcast_if_small
 from lifecycle_analytics.operators.incremental import add_daily_totals, latest_per_key, upsert
 from lifecycle_analytics.plans.loads import output_root
 from lifecycle_analytics.schemas import BILLING_INVOICES
-from lifecycle_analytics.sources.sinks import filesystem, latest_commit, partition_name
+from lifecycle_analytics.sources.sinks import all_commits, filesystem, latest_commit, partition_name
 from lifecycle_analytics.sources.sinks import publish_partitions, read_published
 from lifecycle_analytics.sources.tables import check_schema, read_table, table_path
 
 
-def ingestion_cuts(rows: DataFrame, after: dt.datetime | None, unit: str) -> list[dt.datetime]:
-    """Ends of the ingestion periods (``unit`` of ``date_trunc``) after ``after``.
+def ingestion_marks(rows: DataFrame, after: dt.datetime | None, unit: str) -> list[dt.datetime]:
+    """The latest ``ingested_at`` present in each period (of ``unit``) after ``after``.
 
     Only one row per period reaches the driver: the list of batch bounds.
     """
     if after is not None:
-        rows = rows.where(F.col("ingested_at") >= F.lit(after))
-    starts = (rows.select(F.date_trunc(unit, "ingested_at").alias("start")).distinct()
-              .orderBy("start").collect())
-    step = {"month": 1, "quarter": 3, "year": 12}[unit]
-    cuts = []
-    for r in starts:
-        s = r.start
-        month = s.month - 1 + step
-        cuts.append(s.replace(year=s.year + month // 12, month=month % 12 + 1))
-    return cuts
+        rows = rows.where(F.col("ingested_at") > F.lit(after))
+    latest = (rows.groupBy(F.date_trunc(unit, "ingested_at").alias("start"))
+              .agg(F.max("ingested_at").alias("mark")).orderBy("start").collect())
+    return [r.mark for r in latest if r.mark is not None]
 
 
 DAY_MONTH = "day_month"
@@ -72,22 +66,22 @@ def incremental_daily_totals(spark: SparkSession, source: str, output: str | Non
 
     Rows are taken in batches of one ingestion ``unit`` (month, quarter or
     year): each commit merges the rows ingested after the previous commit's
-    high-water mark up to the end of the batch.  Late rows update old days.
+    high-water mark and records the latest ingestion time among them, so rows
+    that arrive later in the same period are merged by the next run.  Late
+    rows update old days.
     ``max_batches`` stops after that many commits, as a run cut short would.
     """
-    target = f"{output_root(spark, 'incremental_daily_totals', output, source)}/daily_totals"
+    target = f"{output_root(spark, 'incremental_daily_totals', output)}/daily_totals"
     rows = read_table(spark, source, "conversation_counts")
     commit = latest_commit(spark, target)
-    mark = (dt.datetime.fromisoformat(commit["meta"]["high_water_mark"]) if commit else None)
-    done = 0
-    for cut in ingestion_cuts(rows, mark, unit):
-        if max_batches is not None and done >= max_batches:
-            break
-        batch = rows.where(F.col("ingested_at") < F.lit(cut))
+    last = commit["meta"]["high_water_mark"] if commit else None
+    mark = dt.datetime.fromisoformat(last) if last else None
+    for upto in ingestion_marks(rows, mark, unit)[:max_batches]:
+        batch = rows.where(F.col("ingested_at") <= F.lit(upto))
         if mark is not None:
-            batch = batch.where(F.col("ingested_at") >= F.lit(mark))
-        merge_daily_totals(spark, target, batch, {"high_water_mark": cut.isoformat()})
-        mark, done = cut, done + 1
+            batch = batch.where(F.col("ingested_at") > F.lit(mark))
+        merge_daily_totals(spark, target, batch, {"high_water_mark": upto.isoformat()})
+        mark = upto
     if latest_commit(spark, target) is None:
         merge_daily_totals(spark, target, rows.limit(0), {"high_water_mark": None})
     return read_published(spark, target)
@@ -124,18 +118,24 @@ def merge_invoices(spark: SparkSession, target: str, batch: DataFrame, meta: dic
     batch.unpersist()
 
 
-def delivered_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files of a table in name order: the file itself, or a folder's parts."""
+def delivered_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a table, subfolders included, in path order.
+
+    Maps each file's identity (path, length and modification time, so a file
+    replaced in place is a new delivery) to its path.
+    """
     fs, jvm = filesystem(spark, path)
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.isDirectory(hpath):
-        return [str(fs.makeQualified(hpath))]
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            names.append(str(status.getPath()))
-    return sorted(names)
+    found, folders = {}, [jvm.org.apache.hadoop.fs.Path(path)]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.getPath().getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                name = str(status.getPath())
+                found[f"{name}|{status.getLen()}|{status.getModificationTime()}"] = name
+    return dict(sorted(found.items()))
 
 
 def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
@@ -143,34 +143,33 @@ def upsert_invoices(spark: SparkSession, source: str, output: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
     """Invoices merged delivery by delivery into a table keyed by invoice id.
 
-    Each data file of the invoice table is one delivery, applied in
-    file-name order; a delivery replaces the rows of the ids it carries,
+    Each data file of the invoice table, in subfolders too, is one delivery,
+    applied in path order; a delivery replaces the rows of the ids it carries,
     and within a file the last row of an id wins.  Pending files are merged
     ``files_per_batch`` at a time (all at once by default): for each id the
     row of the latest file wins, which equals applying the files one by
     one, at the cost of one merge per batch instead of one per file.  Each
-    commit records the files applied so far, so a restarted or repeated run
+    commit records the files it applied, so a restarted or repeated run
     skips them and leaves the table unchanged.  ``max_batches`` stops after
     that many batches, as a run cut short would.
     """
-    target = f"{output_root(spark, 'upsert_invoices', output, source)}/invoices"
+    target = f"{output_root(spark, 'upsert_invoices', output)}/invoices"
     path = table_path(source, "billing_invoices")
-    check_schema(spark.read.parquet(path).schema, BILLING_INVOICES, "billing_invoices")
-    commit = latest_commit(spark, target)
-    applied = list(commit["meta"]["files"]) if commit else []
-    seen = set(applied)
-    pending = [f for f in delivered_files(spark, path) if f not in seen]
+    reader = spark.read.option("recursiveFileLookup", "true")
+    check_schema(reader.parquet(path).schema, BILLING_INVOICES, "billing_invoices")
+    applied = {f for commit in all_commits(spark, target) for f in commit["meta"]["files"]}
+    files_by_id = delivered_files(spark, path)
+    pending = [f for f in files_by_id if f not in applied]
     size = files_per_batch or max(len(pending), 1)
     for done, first in enumerate(range(0, len(pending), size)):
         if max_batches is not None and done >= max_batches:
             break
         files = pending[first:first + size]
-        order = F.struct(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-        rows = spark.read.schema(BILLING_INVOICES).parquet(*files).withColumn("position", order)
-        applied.extend(files)
-        merge_invoices(spark, target, latest_per_key(rows, "invoice_id", "position"),
-                       {"files": list(applied)})
+        order = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+        rows = (reader.schema(BILLING_INVOICES).parquet(*(files_by_id[f] for f in files))
+                .withColumn("position", order))
+        merge_invoices(spark, target, latest_per_key(rows, "invoice_id", "position"), {"files": files})
     if latest_commit(spark, target) is None:
-        empty = spark.read.schema(BILLING_INVOICES).parquet(path).limit(0)
+        empty = spark.createDataFrame([], BILLING_INVOICES)
         merge_invoices(spark, target, empty, {"files": []})
     return read_published(spark, target)

@@ -58,13 +58,10 @@ def activation_report(spark: SparkSession, source: str, output: str | None = Non
     success and shifted success dates) and ``weekly`` (the cumulative weekly
     count of shifted successes in ``year``); returns ``weekly``.
     """
-    root = output_root(spark, "activation_report", output, source)
+    root = output_root(spark, "activation_report", output)
     t = _clean_inputs(spark, source, root, ["company", "conversation_counts", "success_offsets"])
     life = act.partner_lifecycle(t["company"], t["conversation_counts"])
-    shifted = act.shift_success_dates(
-        life.select("company_id", "success_date"), t["success_offsets"])
-    companies = (life.join(shifted.withColumnRenamed("success_date", "shifted_success_date"),
-                           "company_id", "left")
+    companies = (act.shift_success_dates(life, t["success_offsets"], into="shifted_success_date")
                  .select("company_id", "company_name", "associated_partner", "activation_date",
                          "success_date", "shifted_success_date", "cum_total"))
     publish(companies, f"{root}/companies")
@@ -82,7 +79,7 @@ def success_rate_report(spark: SparkSession, source: str, output: str | None = N
     Publishes ``company_totals`` (adjusted monthly totals of active
     companies) and ``rate`` (one row per report month); returns ``rate``.
     """
-    root = output_root(spark, "success_rate_report", output, source)
+    root = output_root(spark, "success_rate_report", output)
     t = _clean_inputs(spark, source, root, ["company", "company_identifiers",
                                             "conversation_counts", "monthly_adjustments"])
     accounts = sr.company_accounts(sr.recently_closed(t["company"], period),
@@ -103,7 +100,7 @@ def cohort_revenue_report(spark: SparkSession, source: str, output: str | None =
     Publishes ``revenue`` (long: cohort, cohort_month, invoice_month,
     revenue) and ``matrix`` (one row per cohort, m1..m8); returns ``matrix``.
     """
-    root = output_root(spark, "cohort_revenue_report", output, source)
+    root = output_root(spark, "cohort_revenue_report", output)
     t = _clean_inputs(spark, source, root, ["company", "company_identifiers",
                                             "billing_invoices"])
     ids = co.cohort_billing_ids(co.close_cohorts(t["company"], period),

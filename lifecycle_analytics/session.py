@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_KEY = "spark.checkpoint.dir"
 
+#: Where PySpark's own defaults put checkpoints.
+BUNDLED_DIR = "/tmp/checkpoints"
+
 
 def build_session(master: str | None = None, app_name: str = "lifecycle-analytics",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -56,6 +59,9 @@ def work_dir(spark: SparkSession) -> str:
         if base is None:
             base = tempfile.mkdtemp(prefix="lifecycle-work-")
             _LOCAL_DIRS[sc.applicationId] = base
+    elif base.removeprefix("file:").rstrip("/") == BUNDLED_DIR and not sc.master.startswith("local"):
+        raise RuntimeError(f"{WORK_DIR_KEY} is PySpark's default {BUNDLED_DIR}, which each machine has "
+                           "for itself; set it to a folder shared by the cluster")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
     return base.rstrip("/")

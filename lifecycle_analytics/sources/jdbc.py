@@ -43,8 +43,30 @@ def connection_from_env(env=os.environ, driver: str = "org.postgresql.Driver") -
 
 
 def hash_predicates(column: str, partitions: int) -> list[str]:
-    """One WHERE clause per partition, splitting a text column by its hash."""
-    return [f"mod(abs(hashtext({column})), {partitions}) = {i}" for i in range(partitions)]
+    """One WHERE clause per partition, splitting a text column by its hash.
+
+    The hash loses its sign bit, and rows without a value are in the first slice.
+    """
+    slices = [f"mod(hashtext({column}) & 2147483647, {partitions}) = {i}" for i in range(partitions)]
+    return [f"{slices[0]} OR {column} IS NULL", *slices[1:]]
+
+
+def sql_literal(value) -> str:
+    """A value as SQL text: numbers as they are, all else quoted with quotes doubled."""
+    if isinstance(value, bool) or value is None:
+        return {True: "TRUE", False: "FALSE", None: "NULL"}[value]
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def bind(query: str, params: dict) -> str:
+    """``query`` with each ``:name`` of ``params`` replaced by its value, in one pass.
+
+    What a value holds is never taken for a parameter, nor is a ``::type`` cast.
+    """
+    return re.sub(r"(?<!:):([A-Za-z_]\w*)",
+                  lambda m: sql_literal(params[m[1]]) if m[1] in params else m[0], query)
 
 
 def read_query(spark: SparkSession, connection: dict, query: str,
@@ -56,15 +78,7 @@ def read_query(spark: SparkSession, connection: dict, query: str,
     value can never end the literal.  For large results prefer
     :func:`read_table_ranges`, which reads in parallel.
     """
-    text = query
-    for name, value in (params or {}).items():
-        if isinstance(value, bool) or value is None:
-            literal = {True: "TRUE", False: "FALSE", None: "NULL"}[value]
-        elif isinstance(value, (int, float)):
-            literal = repr(value)
-        else:
-            literal = "'" + str(value).replace("'", "''") + "'"
-        text = re.sub(rf":{re.escape(name)}\b", lambda _: literal, text)
+    text = bind(query, params or {})
     return (spark.read.format("jdbc").option("url", connection["url"])
             .option("query", text).options(**connection["properties"]).load())
 

@@ -7,7 +7,7 @@ A published table lives under one folder:
 
 A write goes to a fresh data folder and becomes visible only when its commit
 file is created (create-if-absent, so two writers never claim one version).
-Readers take the highest commit.  Nothing is ever deleted or overwritten, so
+Readers take the highest complete commit.  Nothing is ever deleted or overwritten, so
 a job that dies midway leaves the previous version readable and a rerun
 simply commits a newer one.  Old versions are left for the storage's own
 retention rules.
@@ -24,7 +24,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,8 +70,10 @@ def _create_text(spark: SparkSession, path: str, text: str) -> bool:
         return False
     try:
         out = fs.create(hpath, False)
-    except Exception:
-        return False
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -77,12 +81,22 @@ def _create_text(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def all_commits(spark: SparkSession, path: str) -> Iterator[dict]:
+    """The complete commits of a published table, newest first."""
+    for number in reversed(_commit_numbers(spark, path)):
+        try:
+            yield json.loads(_read_text(spark, f"{path}/{COMMITS}/{number:08d}.json"))
+        except json.JSONDecodeError:
+            continue
+
+
 def latest_commit(spark: SparkSession, path: str) -> dict | None:
-    """The current commit of a published table, or None if there is none."""
-    numbers = _commit_numbers(spark, path)
-    if not numbers:
-        return None
-    return json.loads(_read_text(spark, f"{path}/{COMMITS}/{numbers[-1]:08d}.json"))
+    """The current commit of a published table, or None if there is none.
+
+    A commit file that a dying job left empty or half written is passed over,
+    so the version before it stays current.
+    """
+    return next(all_commits(spark, path), None)
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -90,13 +104,16 @@ def publish(df: DataFrame, path: str, partition_by: list[str] | None = None,
     """Write ``df`` as the new current version of the table at ``path``.
 
     ``fmt`` is ``parquet`` (the default) or ``csv`` (with a header line),
-    for reports read by other tools.
+    for reports read by other tools.  Rows are gathered by partition before a
+    partitioned write, so a partition gets few files; a large one is still
+    written by several tasks.
     """
     spark = df.sparkSession
     numbers = _commit_numbers(spark, path)
     version = (numbers[-1] + 1) if numbers else 1
     data = f"{path}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.format(fmt).mode("errorifexists")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.format(fmt).mode("errorifexists")
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
@@ -149,7 +166,7 @@ def publish_partitions(df: DataFrame, path: str, column: str, replaced: list[str
     previous = latest_commit(spark, path) if numbers else None
     parts = dict(previous.get("partitions", {})) if previous else {}
     data = f"{path}/data/v{version:08d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(data)
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(data)
     fs, jvm = filesystem(spark, data)
     written = {s.getPath().getName(): str(s.getPath())
                for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(data))

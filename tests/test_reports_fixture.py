@@ -86,7 +86,7 @@ def test_repeated_offset_keys_never_multiply_rows(spark, t):
 
 def test_positional_offsets_by_company_order(t):
     life = act.partner_lifecycle(t["company"], t["conversation_counts"])
-    got = rows(act.positional_success_offsets(life), "company_id", "position", "offset_days")
+    got = rows(act.positional_success_offsets(life, life), "company_id", "position", "offset_days")
     assert got == [(1, 1, 0), (2, 2, -25), (3, 3, 65), (4, 4, 165), (7, None, 0)]
 
 
