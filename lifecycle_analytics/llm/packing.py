@@ -136,9 +136,10 @@ def _tokenize(path: str, kind: str):
 
 def _pack(capacity: int, kind: str):
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        batches = [batch for batch in batches if len(batch)]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         table = table.sort_by([("profile", "ascending"), ("id", "ascending"), ("tokens", "ascending")])
         ids = [np.frombuffer(x.as_buffer(), kind) for x in table["ids"]]
         first = TaskContext.get().partitionId() << 32

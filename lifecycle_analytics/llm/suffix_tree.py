@@ -157,7 +157,8 @@ def grow(docs: DataFrame, symbols: np.ndarray, plain: np.ndarray, total: int, de
     for level in range(depth):
         count = len(parents)
         follow = add_slices(docs.mapInArrow(_count_next(context.broadcast(tree), (count, width)),
-                                            "slice int, counts binary")).reshape(-1, width)
+                                            "slice int, counts binary"))
+        follow = follow.reshape(count, width) if len(follow) else np.zeros((count, width), np.int64)
         gains, chances = np.zeros((count, width), np.float32), [plain] * count
         for i in range(1, count):
             chance = (follow[i] + SMOOTHING * parents[i]) / (follow[i].sum() + SMOOTHING)

@@ -61,7 +61,7 @@ class WordEncoder:
         return found
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        if len(self.hashes) + len(words) > CACHED_WORDS:
+        if len(self.hashes) and len(self.hashes) + len(words) > CACHED_WORDS:
             kept = self.used >= np.median(self.used)
             self.ids = self.ids[spread(self.starts[kept], self.lengths[kept])]
             self.hashes, self.lengths, self.used = self.hashes[kept], self.lengths[kept], self.used[kept]

@@ -170,7 +170,8 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
 def _scores(model: Model, texts: pa.Array) -> np.ndarray:
     sums = [model.bias + float(model.weights[np.searchsorted(model.places, own)].sum())
             for own in text_features(texts, model.places)]
-    return 1 / (1 + np.exp(-np.clip(np.array(sums, float), -700, 700)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-np.array(sums, float)))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
