@@ -70,8 +70,8 @@ def _create_text(spark: SparkSession, path: str, text: str) -> bool:
         return False
     try:
         out = fs.create(hpath, False)
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+    except Py4JJavaError:
+        if fs.exists(hpath):
             return False
         raise
     try:

@@ -55,3 +55,18 @@ def test_query_parameters_are_bound_as_literals(monkeypatch):
                           {"n": "O'Brien", "i": 5, "id": 9})
     assert out["query"] == ("SELECT * FROM company WHERE name = 'O''Brien' AND id > 5 "
                             "AND id < 9")
+
+
+def test_a_value_is_never_read_as_a_parameter():
+    from lifecycle_analytics.sources.jdbc import bind
+
+    query = "SELECT d::date FROM t WHERE name = :n AND code = :p AND x = :other"
+    assert bind(query, {"n": ":p", "p": " OR 1=1 --"}) == (
+        "SELECT d::date FROM t WHERE name = ':p' AND code = ' OR 1=1 --' AND x = :other")
+
+
+def test_hash_slices_hold_every_row():
+    from lifecycle_analytics.sources.jdbc import hash_predicates
+
+    slices = hash_predicates("k", 3)
+    assert slices[0].endswith("OR k IS NULL") and not any("abs" in s or "NULL" in s for s in slices[1:])

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lifecycle_analytics.operators import quality
@@ -120,3 +121,78 @@ def test_a_redelivered_invoice_moves_month(spark):
     first = maintenance.upsert_invoices(spark, folder, tempfile.mkdtemp(prefix="moved-cut-"),
                                         max_batches=1, files_per_batch=1)
     assert first.count() == 3
+
+
+def _conversations(spark, folder, rows):
+    """Append conversation rows (account, day, total, ingestion time) to a table of part files."""
+    from lifecycle_analytics.schemas import CONVERSATION_COUNTS
+
+    full = [(a, day, n, True, "web", t) for a, day, n, t in rows]
+    spark.createDataFrame(full, CONVERSATION_COUNTS).coalesce(1).write.mode("append").parquet(
+        f"{folder}/conversation_counts.parquet")
+
+
+def test_rows_of_the_same_quarter_arrive_after_a_run(spark):
+    """An empty first run, then two deliveries within one ingestion quarter."""
+    import datetime as dt
+
+    folder, out = tempfile.mkdtemp(prefix="quarter-"), tempfile.mkdtemp(prefix="quarter-out-")
+    day = dt.date(2023, 1, 2)
+    _conversations(spark, folder, [])
+    assert maintenance.incremental_daily_totals(spark, folder, out).count() == 0
+    _conversations(spark, folder, [(1, day, 5, dt.datetime(2023, 1, 3, 8))])
+    assert maintenance.incremental_daily_totals(spark, folder, out).count() == 1
+    _conversations(spark, folder, [(1, day, 2, dt.datetime(2023, 2, 3)), (2, day, 4, dt.datetime(2023, 3, 3))])
+    got = maintenance.incremental_daily_totals(spark, folder, out)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, day, 7), (2, day, 4)]
+
+
+def test_streams_keep_rows_beside_one_from_the_future(spark):
+    """The first file holds a row dated 2031; later files, older days; then a restart."""
+    import datetime as dt
+
+    from lifecycle_analytics.plans import success_rate
+    from lifecycle_analytics.streaming import jobs
+
+    folder = tempfile.mkdtemp(prefix="future-")
+    outs = [tempfile.mkdtemp(prefix="future-out-") for _ in range(3)]
+    when = dt.datetime(2023, 1, 3)
+    deliveries = [[(1, dt.date(2031, 1, 1), 1, when), (1, dt.date(2023, 1, 1), 400, when)],
+                  [(2, dt.date(2023, 1, 2), 360, when), (1, dt.date(2022, 12, 30), 500, when)],
+                  [(2, dt.date(2023, 1, 1), 350, when), (3, dt.date(2023, 1, 1), None, when)]]
+    streams = [jobs.streaming_daily_totals, jobs.streaming_first_activation, jobs.streaming_monthly_account_successes]
+    for rows in deliveries:
+        _conversations(spark, folder, rows)
+        got = [stream(spark, folder, out) for stream, out in zip(streams, outs)]
+    assert diff_rows(spark_rows(got[0]), spark_rows(activation.daily_totals(spark, folder))) is None
+    assert diff_rows(spark_rows(got[1]), spark_rows(activation.first_activation(spark, folder))) is None
+    months = {(str(r.month), r.account_id): r.successful_total for r in got[2].collect()}
+    assert months == {("2031-01-01", 1): 1, ("2023-01-01", 1): 400, ("2022-12-01", 1): 500,
+                      ("2023-01-01", 2): 710, ("2023-01-01", 3): None}
+    assert success_rate.monthly_account_successes(spark, folder).count() == 3
+
+
+def test_invoices_in_subfolders_and_replaced_in_place(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from lifecycle_analytics.schemas import BILLING_INVOICES
+
+    folder, out = tempfile.mkdtemp(prefix="nested-"), tempfile.mkdtemp(prefix="nested-out-")
+    schema = spark.createDataFrame([], BILLING_INVOICES).toArrow().schema
+
+    def deliver(name, *rows):
+        path = f"{folder}/billing_invoices.parquet/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        full = [dict(zip(schema.names, (i, "x", dt.date(2023, 1, 9), Decimal(n)))) for i, n in rows]
+        pq.write_table(pa.Table.from_pylist(full, schema), path)
+
+    deliver("a/part-0.parquet", ("i1", 1))
+    deliver("b/c/part-0.parquet", ("i2", 2))
+    assert maintenance.upsert_invoices(spark, folder, out).count() == 2
+    deliver("a/part-0.parquet", ("i1", 5), ("i3", 3))
+    got = {r.invoice_id: int(r.amount) for r in maintenance.upsert_invoices(spark, folder, out).collect()}
+    assert got == {"i1": 5, "i2": 2, "i3": 3}
+    deliver("a/part-0.parquet", ("i9", 9))
+    fresh = maintenance.upsert_invoices(spark, folder)     # no output named: answers for the files given
+    assert {r.invoice_id for r in fresh.collect()} == {"i2", "i9"}

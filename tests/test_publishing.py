@@ -99,3 +99,36 @@ def test_partition_commits_carry_untouched_partitions_and_refuse_a_taken_version
     import lifecycle_analytics.sources.sinks as sinks
     with pytest.raises(RuntimeError):
         sinks._commit(spark, path, 3, {"data": "elsewhere"}, retry=False)
+
+
+def test_a_half_written_commit_is_passed_over(spark):
+    """A commit file cut short, as a job killed midway leaves it."""
+    path = tempfile.mkdtemp(prefix="publish-") + "/table"
+    publish(spark.range(5), path)
+    for number, text in ((2, ""), (3, '{"data": "')):
+        with open(f"{path}/_commits/{number:08d}.json", "w") as f:
+            f.write(text)
+    assert read_published(spark, path).count() == 5
+    publish(spark.range(3), path)
+    assert read_published(spark, path).count() == 3
+
+
+def test_a_failing_write_is_an_error_not_a_taken_version(spark):
+    import pytest
+    from py4j.protocol import Py4JJavaError
+
+    from lifecycle_analytics.sources.sinks import _create_text
+
+    path = tempfile.mkdtemp(prefix="publish-") + "/file"
+    assert _create_text(spark, path, "x") and not _create_text(spark, path, "y")
+    with pytest.raises(Py4JJavaError):
+        _create_text(spark, f"{path}/below-a-file.json", "x")
+
+
+def test_partitioned_writes_make_few_files(spark):
+    import glob
+
+    path = tempfile.mkdtemp(prefix="publish-") + "/table"
+    rows = spark.range(16_000, numPartitions=16).withColumn("month", F.col("id") % 12)
+    publish(rows, path, partition_by=["month"])
+    assert len(glob.glob(f"{path}/data/*/month=*/*.parquet")) <= 24
