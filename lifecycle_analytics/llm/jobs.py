@@ -34,8 +34,8 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
 
 def token_budget(spark: SparkSession, source: str) -> DataFrame:
     """Documents and tokens that every context limit keeps."""
-    return token_counts.context_limits(
-        token_counts.length_histogram(spark.read.parquet(table_path(source, "documents"))))
+    lengths = token_counts.length_histogram(spark.read.parquet(table_path(source, "documents")))
+    return token_counts.context_limits(Workspace(spark, "token-counts").write(lengths, "lengths"))
 
 
 def text_likelihood(spark: SparkSession, source: str) -> DataFrame:
