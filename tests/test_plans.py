@@ -66,3 +66,15 @@ def test_monthly_successes_read_only_needed_columns(spark, source):
     plan = plan_text(success_rate.monthly_account_successes(spark, source))
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     assert "channel" not in scan and "ingested_at" not in scan
+
+
+def test_success_dates_and_their_shifts_come_from_one_pass(spark, data_root):
+    """Rolling total, first activation and running volume: three windows, not one set for each date column."""
+    from lifecycle_analytics.operators import activation as act
+    from lifecycle_analytics.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    shifted = act.shift_success_dates(act.partner_lifecycle(t.company, t.conversation_counts), t["success_offsets"],
+                                      into="shifted_success_date")
+    plan = shifted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 3
