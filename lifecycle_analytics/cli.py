@@ -13,13 +13,13 @@ import argparse
 import sys
 
 from lifecycle_analytics.plans import activation, cohorts, insights, loads, maintenance
-from lifecycle_analytics.plans import quality, reports, success_rate
+from lifecycle_analytics.plans import customers, quality, reports, success_rate
 from lifecycle_analytics.session import build_session
 from lifecycle_analytics.sources.sinks import publish
 from lifecycle_analytics.streaming import jobs as streaming
 
 JOB_MODULES = (reports, loads, maintenance, streaming, activation, success_rate, cohorts,
-               quality, insights)
+               quality, insights, customers)
 
 
 def jobs() -> dict:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecycle_analytics.functions.dates import week_end_monday, year_range
@@ -233,27 +233,40 @@ def weekly_cumulative(events: DataFrame, date_col: str, year: int = REPORT_YEAR)
     ``new_companies`` counts the week's events and ``cumulative_companies``
     the running total.  No rows when nothing falls in the year.
 
-    The weekly counts are aggregated in parallel, in one pass over the
-    events.  Each non-empty week then emits itself and the empty weeks up to
-    the next non-empty one (``lead`` plus ``sequence``).  The unpartitioned
-    windows cover at most 54 weekly rows, bounded by the calendar.
+    The weekly counts are aggregated in parallel, in one pass over the events.
     """
     d = F.col(date_col)
     counts = (events.where(year_range(year, d))
               .groupBy(week_end_monday(d).alias("week"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    with_next = counts.select("week", "n", F.lead("week").over(Window.orderBy("week"))
-                              .alias("next_week"))
-    last = F.coalesce(F.date_sub(F.col("next_week"), 7), F.col("week"))
-    filled = with_next.select("week", "n", F.explode(F.sequence(
-        F.col("week"), last, F.expr("interval 7 days"))).alias("week_end"))
-    running = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (filled.select("week_end", F.when(F.col("week_end") == F.col("week"), F.col("n"))
-                          .otherwise(F.lit(0)).alias("new_companies"))
-            .withColumn("cumulative_companies", F.sum("new_companies").over(running))
+              .agg(F.count(F.lit(1)).alias("new_companies")))
+    return (fill_weeks(counts)
+            .withColumn("cumulative_companies", weekly_running_sum("new_companies"))
             .orderBy("week_end"))
 
 
+def weekly_running_sum(column: str) -> Column:
+    """Sum of ``column`` up to each ``week_end``, over at most 54 weekly rows."""
+    return F.sum(column).over(Window.orderBy("week_end")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def fill_weeks(counts: DataFrame) -> DataFrame:
+    """Weekly ``counts`` of a year with zeros for the empty weeks between others.
+
+    ``week`` becomes ``week_end``; all other columns are counts.  Each
+    non-empty week emits itself and the empty weeks up to the next non-empty
+    one (``lead`` plus ``sequence``).  The unpartitioned window covers at most
+    54 weekly rows, bounded by the calendar.
+    """
+    next_week = F.lead("week").over(Window.orderBy("week"))
+    last = F.coalesce(F.date_sub(F.col("next_week"), 7), F.col("week"))
+    filled = counts.withColumn("next_week", next_week).withColumn(
+        "week_end", F.explode(F.sequence(F.col("week"), last, F.expr("interval 7 days"))))
+    return filled.select("week_end", *[
+        F.when(F.col("week_end") == F.col("week"), F.col(c)).otherwise(F.lit(0)).alias(c)
+        for c in counts.columns if c != "week"])
+
+
 def weekly_cumulative_successes(successes: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Partner companies succeeding each week of ``year``, accumulated."""
     return weekly_cumulative(successes, "success_date", year)

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.functions.dates import Period, cohort_label, month_start
+from lifecycle_analytics.functions.dates import (
+    Period, cohort_label, month_start, week_end_monday, year_range,
+)
 from lifecycle_analytics.functions.joins import broadcast_if_small
 from lifecycle_analytics.operators import activation as act
 from lifecycle_analytics.operators.cohorts import (
@@ -62,8 +64,25 @@ def monthly_activations(lifecycle: DataFrame) -> DataFrame:
 
 
 def weekly_cumulative_activations(lifecycle: DataFrame, year: int = act.REPORT_YEAR) -> DataFrame:
-    """Partner activations per week of ``year``, gaps filled and accumulated."""
-    return act.weekly_cumulative(lifecycle, "activation_date", year)
+    """Partner activations and successes per week of ``year``, gaps filled and accumulated.
+
+    Columns: week_end (the Monday on or after a date), new_companies and
+    cumulative_companies for activations, new_successes and
+    cumulative_successes.  One row per week from the first to the last with
+    either.
+    """
+    events = F.array(F.struct(F.lit("a").alias("kind"), F.col("activation_date").alias("day")),
+                     F.struct(F.lit("s").alias("kind"), F.col("success_date").alias("day")))
+    counts = (lifecycle.select(F.inline(events)).where(year_range(year, F.col("day")))
+              .groupBy(week_end_monday(F.col("day")).alias("week"))
+              .agg(F.count_if(F.col("kind") == "a").alias("new_companies"),
+                   F.count_if(F.col("kind") == "s").alias("new_successes")))
+    return (act.fill_weeks(counts)
+            .select("week_end", "new_companies",
+                    act.weekly_running_sum("new_companies").alias("cumulative_companies"),
+                    "new_successes",
+                    act.weekly_running_sum("new_successes").alias("cumulative_successes"))
+            .orderBy("week_end"))
 
 
 def top_partners_by_successes(lifecycle: DataFrame, n: int = TOP_PARTNERS) -> DataFrame:

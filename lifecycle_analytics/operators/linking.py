@@ -1,9 +1,9 @@
 """Groups of companies linked through shared billing ids or accounts.
 
-Two companies are linked when bridge rows of both carry the same non-null
-billing id (compared exactly) or the same non-null account id; groups are
-the connected components of that relation.  They find one customer recorded
-under several company records.
+Two companies are linked when bridge rows of both carry the same billing id
+(compared exactly; an empty or blank one is none) or the same non-null
+account id; groups are the connected components of that relation.  They find
+one customer recorded under several company records.
 
 The components are found on Spark by min-label propagation over the
 bipartite company-key graph: each round every key takes the smallest label
@@ -31,7 +31,7 @@ from lifecycle_analytics.session import work_dir
 def company_links(identifiers: DataFrame) -> DataFrame:
     """Distinct (company_id, key) edges; a key is a tagged billing or account id."""
     rows = identifiers.where(F.col("company_id").isNotNull())
-    billing = rows.where(F.col("stripe_company_ids").isNotNull()).select(
+    billing = rows.where(F.trim("stripe_company_ids") != "").select(
         "company_id", F.concat(F.lit("b:"), F.col("stripe_company_ids")).alias("key"))
     account = rows.where(F.col("account_identifier").isNotNull()).select(
         "company_id", F.concat(F.lit("a:"), F.col("account_identifier").cast("string"))

@@ -8,13 +8,16 @@ that belong to nobody.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lifecycle_analytics.functions.dates import month_start
+from lifecycle_analytics.functions.joins import broadcast_if_small
+from lifecycle_analytics.operators import activation as act
 from lifecycle_analytics.schemas import MONEY
 
 ALLOWED_LATENESS_HOURS = 48
+IMPLAUSIBLE_FACTOR = 100
 
 
 def unmapped_closed_companies(company: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -111,3 +114,51 @@ def monthly_invoiced_totals(invoices: DataFrame) -> DataFrame:
                  F.sum(amount).cast(MONEY).alias("net_amount"),
                  F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))
                  .cast(MONEY).alias("credits")))
+
+
+def median_positive_totals(conversations: DataFrame) -> DataFrame:
+    """account_id and median: the lower median of the positive totals of each account's rows.
+
+    Rows are counted per account and value first, so an account costs one row
+    per distinct value, however many rows it has.
+    """
+    values = (conversations.where(F.col("total") > 0).groupBy("account_id", "total")
+              .agg(F.count(F.lit(1)).alias("n")))
+    by_account = Window.partitionBy("account_id")
+    upto = by_account.orderBy("total").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (values.select("account_id", "total", F.sum("n").over(upto).alias("upto"),
+                          F.sum("n").over(by_account).alias("all"))
+            .where(2 * F.col("upto") >= F.col("all"))
+            .groupBy("account_id").agg(F.min("total").alias("median")))
+
+
+def distorted_activations(company: DataFrame, conversations: DataFrame,
+                          factor: int = IMPLAUSIBLE_FACTOR,
+                          threshold: int = act.ACTIVATION_THRESHOLD) -> DataFrame:
+    """Partner companies whose activation date changes without implausible counts.
+
+    A total is implausible from ``factor`` times the median positive total of
+    its account on.  ``plausible_date`` is the activation date without such
+    rows, null if the company then never activates.  Both dates come from one
+    pass over the rows.
+    """
+    partners = act.partner_companies(company)
+    own = conversations.join(
+        broadcast_if_small(partners.select(F.col("company_id").alias("account_id"))),
+        "account_id", "left_semi").select("account_id", "date", "total")
+    implausible = F.coalesce(F.col("total") >= factor * F.col("median"), F.lit(False))
+    days = (own.join(broadcast_if_small(median_positive_totals(own)), "account_id", "left")
+            .groupBy("account_id", "date")
+            .agg(F.sum("total").alias("all_rows"),
+                 F.sum(F.when(~implausible, F.col("total"))).alias("plausible"),
+                 F.count_if(implausible).alias("implausible_rows")))
+    trailing = (Window.partitionBy("account_id").orderBy(F.unix_date("date"))
+                .rangeBetween(-(act.ACTIVATION_DAYS - 1), 0))
+    reached = {c: F.when(F.col(c).isNotNull() & (F.sum(c).over(trailing) >= threshold), F.col("date"))
+               for c in ("all_rows", "plausible")}
+    dates = (days.select("account_id", "implausible_rows", *[d.alias(c) for c, d in reached.items()])
+             .groupBy(F.col("account_id").alias("company_id"))
+             .agg(F.min("all_rows").alias("activation_date"), F.min("plausible").alias("plausible_date"),
+                  F.sum("implausible_rows").alias("implausible_rows")))
+    return (partners.join(dates.where(~F.col("activation_date").eqNullSafe(F.col("plausible_date"))), "company_id")
+            .select("company_id", "company_name", "activation_date", "plausible_date", "implausible_rows"))

@@ -22,6 +22,9 @@ from lifecycle_analytics.functions.joins import broadcast_if_small
 MONTHLY_THRESHOLD = 1500
 SWEEP_THRESHOLDS = (500, 1000, 1500, 2000, 3000)
 
+# Full days of the next month after which a month's rate is published.
+PUBLISHING_DAYS = 3
+
 
 def recently_closed(company: DataFrame, period: Period = Period()) -> DataFrame:
     """Companies closed in each report month or the month before it.
@@ -162,12 +165,46 @@ def inactive_recent_closes(closed: DataFrame, identifiers: DataFrame,
                            totals: DataFrame) -> DataFrame:
     """Recently closed companies not active in a report month.
 
-    ``has_accounts`` is false for companies without any bridge row.
+    ``has_accounts`` is false for companies without a non-null account.
     """
-    with_rows = (identifiers.where(F.col("company_id").isNotNull())
-                 .select("company_id").distinct().withColumn("has_accounts", F.lit(True)))
+    with_accounts = (bridge_accounts(identifiers).select("company_id").distinct()
+                     .withColumn("has_accounts", F.lit(True)))
     return (closed.join(totals.select("month", "company_id"), ["month", "company_id"],
                         "left_anti")
-            .join(with_rows, "company_id", "left")
+            .join(with_accounts, "company_id", "left")
             .select("month", "company_id", "company_name",
                     F.coalesce("has_accounts", F.lit(False)).alias("has_accounts")))
+
+
+def success_rate_restatement(accounts: DataFrame, conversations: DataFrame,
+                             period: Period = Period(), threshold: int = MONTHLY_THRESHOLD,
+                             days_open: int = PUBLISHING_DAYS) -> DataFrame:
+    """Each month's success rate as first published and after all late rows.
+
+    ``accounts`` is :func:`company_accounts`.  A month is published once
+    ``days_open`` days of the next one have passed, in UTC; the published_
+    figures count the rows ingested before that, the final_ figures all rows.
+    Every report month is present; a share is 0.0 when no company is active.
+    """
+    day = month_start(F.col("date"))
+    closes = (F.unix_date(F.add_months(day, 1)) + days_open).cast("bigint") * 86_400_000_000
+    in_time = F.unix_micros(F.col("ingested_at")) < closes
+    per_account = (conversations
+                   .where((F.col("successful") == F.lit(True)) & period.contains(F.col("date")))
+                   .groupBy(day.alias("month"), "account_id")
+                   .agg(F.sum("total").alias("final"), F.sum(F.when(in_time, F.col("total"))).alias("published"),
+                        F.count_if(in_time).alias("rows_in_time")))
+    per_company = (accounts.join(per_account, ["month", "account_id"]).groupBy("month", "company_id")
+                   .agg(F.sum("final").alias("final"), F.sum("published").alias("published"),
+                        F.sum("rows_in_time").alias("rows_in_time")))
+    stats = per_company.groupBy("month").agg(
+        F.count_if(F.col("rows_in_time") > 0).alias("published_active"),
+        F.count_if(F.col("published") >= threshold).alias("published_successful"),
+        F.count(F.lit(1)).alias("final_active"),
+        F.count_if(F.col("final") >= threshold).alias("final_successful"))
+    filled = period.month_spine(accounts.sparkSession).join(stats, "month", "left").fillna(0)
+    return (filled.select("month", "published_active", "published_successful",
+                          _rate("published_successful", "published_active").alias("published_pct"),
+                          "final_active", "final_successful",
+                          _rate("final_successful", "final_active").alias("final_pct"))
+            .orderBy("month"))

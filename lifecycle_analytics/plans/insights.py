@@ -35,7 +35,7 @@ def monthly_activations(spark: SparkSession, source: str) -> DataFrame:
 
 def weekly_cumulative_activations(spark: SparkSession, source: str,
                                   year: int = act.REPORT_YEAR) -> DataFrame:
-    """Weekly cumulative partner activations in the year."""
+    """Weekly cumulative partner activations and successes in the year."""
     return ins.weekly_cumulative_activations(_lifecycle(Tables(spark, source)), year)
 
 

@@ -37,21 +37,25 @@ FROM months m
 """
 
 WEEKLY_CUMULATIVE_ACTIVATIONS = PARTNER_LIFECYCLE_CTES + """,
+dates AS (
+  SELECT activation_date AS day, 1 AS activated, 0 AS succeeded FROM lifecycle
+  UNION ALL SELECT success_date, 0, 1 FROM lifecycle),
 weeks AS (
-  SELECT CAST(activation_date + CAST((8 - dayofweek(activation_date)) % 7 AS INTEGER) AS DATE)
-         AS week_end
-  FROM lifecycle
-  WHERE activation_date >= DATE '2023-01-01' AND activation_date < DATE '2024-01-01'),
+  SELECT CAST(day + CAST((8 - dayofweek(day)) % 7 AS INTEGER) AS DATE) AS week_end,
+         activated, succeeded
+  FROM dates WHERE day >= DATE '2023-01-01' AND day < DATE '2024-01-01'),
 spine AS (
   SELECT CAST(g AS DATE) AS week_end
   FROM (SELECT MIN(week_end) AS lo, MAX(week_end) AS hi FROM weeks) b,
        generate_series(b.lo, b.hi, INTERVAL 7 DAY) t(g)
   WHERE b.lo IS NOT NULL),
 counted AS (
-  SELECT s.week_end, (SELECT COUNT(*) FROM weeks w WHERE w.week_end = s.week_end) AS n
-  FROM spine s)
-SELECT week_end, CAST(n AS BIGINT) AS new_companies,
-       CAST(SUM(n) OVER (ORDER BY week_end) AS BIGINT) AS cumulative_companies
+  SELECT s.week_end, COALESCE(SUM(activated), 0) AS a, COALESCE(SUM(succeeded), 0) AS s
+  FROM spine s LEFT JOIN weeks w ON w.week_end = s.week_end GROUP BY s.week_end)
+SELECT week_end, CAST(a AS BIGINT) AS new_companies,
+       CAST(SUM(a) OVER (ORDER BY week_end) AS BIGINT) AS cumulative_companies,
+       CAST(s AS BIGINT) AS new_successes,
+       CAST(SUM(s) OVER (ORDER BY week_end) AS BIGINT) AS cumulative_successes
 FROM counted
 """
 

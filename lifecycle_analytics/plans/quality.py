@@ -50,3 +50,9 @@ def monthly_invoiced_totals(spark: SparkSession, source: str) -> DataFrame:
 def billing_linked_company_groups(spark: SparkSession, source: str) -> DataFrame:
     """Companies grouped by shared billing ids or accounts."""
     return linking.billing_linked_company_groups(Tables(spark, source).company_identifiers)
+
+
+def distorted_activations(spark: SparkSession, source: str) -> DataFrame:
+    """Partner companies whose activation rests on an implausible count."""
+    t = Tables(spark, source)
+    return q.distorted_activations(t.company, t.conversation_counts)

@@ -64,3 +64,31 @@ SELECT CAST(date_trunc('month', sent_date) AS DATE) AS month,
        CAST(COALESCE(SUM(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(38,2)) AS credits
 FROM inv WHERE sent_date IS NOT NULL GROUP BY 1
 """
+
+DISTORTED_ACTIVATIONS = """
+WITH medians AS (
+  SELECT account_id, quantile_disc(total, 0.5) AS median
+  FROM conversation_counts WHERE total > 0 GROUP BY account_id),
+tagged AS (
+  SELECT r.account_id, r.date, r.total, COALESCE(r.total >= 100 * m.median, FALSE) AS implausible
+  FROM conversation_counts r LEFT JOIN medians m USING (account_id)),
+all_days AS (SELECT account_id, date, SUM(total) AS n FROM tagged WHERE date IS NOT NULL GROUP BY 1, 2),
+kept_days AS (
+  SELECT account_id, date, SUM(total) AS n FROM tagged
+  WHERE date IS NOT NULL AND NOT implausible GROUP BY 1, 2),
+first_all AS (
+  SELECT account_id, MIN(date) AS day FROM all_days a
+  WHERE n IS NOT NULL AND (SELECT SUM(b.n) FROM all_days b WHERE b.account_id = a.account_id
+                           AND b.date BETWEEN a.date - 2 AND a.date) >= 350
+  GROUP BY account_id),
+first_kept AS (
+  SELECT account_id, MIN(date) AS day FROM kept_days a
+  WHERE n IS NOT NULL AND (SELECT SUM(b.n) FROM kept_days b WHERE b.account_id = a.account_id
+                           AND b.date BETWEEN a.date - 2 AND a.date) >= 350
+  GROUP BY account_id)
+SELECT c.id AS company_id, c.name AS company_name, f.day AS activation_date, k.day AS plausible_date,
+       CAST((SELECT COUNT(*) FROM tagged t WHERE t.account_id = c.id AND t.implausible) AS BIGINT)
+         AS implausible_rows
+FROM company c LEFT JOIN first_all f ON f.account_id = c.id LEFT JOIN first_kept k ON k.account_id = c.id
+WHERE c.associated_partner <> '' AND f.day IS DISTINCT FROM k.day
+"""

@@ -1,4 +1,4 @@
-"""The three whole report jobs: read, quarantine, compute, publish.
+"""The whole report jobs: read, quarantine, compute, publish.
 
 Each job reads its tables with declared schemas, publishes the rows that
 fail them (with a reason), computes the report and publishes its tables.
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from lifecycle_analytics.functions.dates import Period
 from lifecycle_analytics.operators import activation as act
 from lifecycle_analytics.operators import cohorts as co
+from lifecycle_analytics.operators import customers
 from lifecycle_analytics.operators import success_rate as sr
 from lifecycle_analytics.plans.loads import (
-    output_root, split_company, split_company_identifiers, split_conversation_counts,
+    output_root, split_billing_invoices, split_company, split_company_identifiers,
+    split_conversation_counts,
 )
 from lifecycle_analytics.schemas import REQUIRED
 from lifecycle_analytics.sources.quarantine import required_rules, split_rows
@@ -112,3 +114,33 @@ def cohort_revenue_report(spark: SparkSession, source: str, output: str | None =
     matrix = co.cohort_matrix(long, "invoice_month", range(1, period.last_month + 1), "m")
     publish(matrix, f"{root}/matrix")
     return read_published(spark, f"{root}/matrix").orderBy("cohort")
+
+
+def company_lifecycle_report(spark: SparkSession, source: str,
+                             output: str | None = None) -> DataFrame:
+    """One row per company with its milestones and revenue, for customer dashboards.
+
+    Publishes and returns ``lifecycle``.
+    """
+    root = output_root(spark, "company_lifecycle_report", output)
+    t = _clean_inputs(spark, source, root, ["company", "company_identifiers",
+                                            "conversation_counts", "billing_invoices"])
+    publish(customers.company_lifecycle(t["company"], t["company_identifiers"],
+                                        t["conversation_counts"], t["billing_invoices"]),
+            f"{root}/lifecycle")
+    return read_published(spark, f"{root}/lifecycle")
+
+
+def revenue_movement_report(spark: SparkSession, source: str,
+                            output: str | None = None) -> DataFrame:
+    """How new, returned, growing, shrinking and lost customers changed monthly revenue.
+
+    Publishes the invoices without a billing id, date or amount, with the
+    reason, as ``quarantine/billing_invoices``; publishes and returns
+    ``movements``.
+    """
+    root = output_root(spark, "revenue_movement_report", output)
+    usable, unusable = split_billing_invoices(read_table(spark, source, "billing_invoices"))
+    publish(unusable, f"{root}/quarantine/billing_invoices")
+    publish(customers.revenue_movements(usable), f"{root}/movements")
+    return read_published(spark, f"{root}/movements")

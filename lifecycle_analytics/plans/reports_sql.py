@@ -80,3 +80,42 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, account_id,
 FROM conversation_counts WHERE successful AND date IS NOT NULL
 GROUP BY 1, 2
 """
+
+COMPANY_LIFECYCLE_REPORT = PARTNER_LIFECYCLE_CTES.replace(
+    "WHERE c.associated_partner IS NOT NULL AND c.associated_partner <> ''", "") + """,
+company_invoices AS (
+  SELECT DISTINCT b.company_id, i.invoice_id, i.sent_date, i.amount
+  FROM company_identifiers b JOIN billing_invoices i ON i.company_id = b.stripe_company_ids)
+SELECT l.company_id, l.company_name, l.associated_partner, l.close_date,
+       (SELECT MAX(r.date) FROM conversation_counts r WHERE r.account_id = l.company_id AND r.total > 0)
+         AS last_usage_date,
+       l.activation_date, l.success_date,
+       (SELECT MIN(i.sent_date) FROM company_invoices i WHERE i.company_id = l.company_id)
+         AS first_invoice_date,
+       CAST(COALESCE((SELECT SUM(i.amount) FROM company_invoices i WHERE i.company_id = l.company_id), 0)
+            AS DECIMAL(38,2)) AS revenue
+FROM lifecycle l
+"""
+
+REVENUE_MOVEMENT_REPORT = """
+WITH monthly AS (
+  SELECT company_id AS customer, date_trunc('month', sent_date) AS month, SUM(amount) AS revenue
+  FROM (SELECT DISTINCT * FROM billing_invoices)
+  WHERE company_id IS NOT NULL AND sent_date IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2),
+pairs AS (
+  SELECT COALESCE(a.month, b.month + INTERVAL 1 MONTH) AS month, COALESCE(a.customer, b.customer) AS customer,
+         a.revenue AS now, b.revenue AS earlier
+  FROM monthly a FULL JOIN monthly b ON b.customer = a.customer AND b.month + INTERVAL 1 MONTH = a.month),
+moves AS (
+  SELECT p.month, COALESCE(now, 0) - COALESCE(earlier, 0) AS change,
+         CASE WHEN now IS NULL THEN 'lost'
+              WHEN earlier IS NOT NULL THEN
+                CASE WHEN now > earlier THEN 'grown' WHEN now < earlier THEN 'shrunk' ELSE 'unchanged' END
+              WHEN EXISTS (SELECT 1 FROM monthly m WHERE m.customer = p.customer AND m.month < p.month)
+                THEN 'returned'
+              ELSE 'new' END AS movement
+  FROM pairs p WHERE p.month <= (SELECT MAX(month) FROM monthly))
+SELECT CAST(month AS DATE) AS month, movement, CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(SUM(change) AS DECIMAL(38,2)) AS revenue_change
+FROM moves GROUP BY month, movement
+"""

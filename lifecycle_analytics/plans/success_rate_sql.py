@@ -112,9 +112,37 @@ GROUP BY a.month, c.associated_partner
 
 INACTIVE_RECENT_CLOSES = MONTHLY_CTES + """
 SELECT cl.month, cl.company_id, cl.company_name,
-       EXISTS (SELECT 1 FROM company_identifiers b WHERE b.company_id = cl.company_id)
+       EXISTS (SELECT 1 FROM company_identifiers b
+               WHERE b.company_id = cl.company_id AND b.account_identifier IS NOT NULL)
          AS has_accounts
 FROM closed cl
 WHERE NOT EXISTS (SELECT 1 FROM active a
                   WHERE a.month = cl.month AND a.company_id = cl.company_id)
 """
+
+SUCCESS_RATE_RESTATEMENT = MONTHLY_CTES + """,
+company_rows AS (
+  SELECT a.month, a.company_id, r.total,
+         r.ingested_at < timezone('UTC', CAST(a.month + INTERVAL 1 MONTH + INTERVAL 3 DAY AS TIMESTAMP))
+           AS in_time
+  FROM accounts a JOIN conversation_counts r
+    ON r.account_id = a.account_id AND r.successful
+   AND r.date >= a.month AND r.date < a.month + INTERVAL 1 MONTH),
+late AS (
+  SELECT month, company_id, SUM(total) AS total FROM company_rows GROUP BY month, company_id),
+early AS (
+  SELECT month, company_id, SUM(total) AS total FROM company_rows WHERE in_time
+  GROUP BY month, company_id),
+counted AS (
+  SELECT m.month,
+         (SELECT COUNT(*) FROM early e WHERE e.month = m.month) AS pa,
+         (SELECT COUNT(*) FROM early e WHERE e.month = m.month AND e.total >= 1500) AS ps,
+         (SELECT COUNT(*) FROM late l WHERE l.month = m.month) AS fa,
+         (SELECT COUNT(*) FROM late l WHERE l.month = m.month AND l.total >= 1500) AS fs
+  FROM months m)
+SELECT month, CAST(pa AS BIGINT) AS published_active, CAST(ps AS BIGINT) AS published_successful,
+       CASE WHEN pa = 0 THEN 0.0 ELSE 100.0 * ps / pa END AS published_pct,
+       CAST(fa AS BIGINT) AS final_active, CAST(fs AS BIGINT) AS final_successful,
+       CASE WHEN fa = 0 THEN 0.0 ELSE 100.0 * fs / fa END AS final_pct
+FROM counted
+"""

@@ -28,7 +28,7 @@ def union_find_groups(rows):
             continue
         parent.setdefault(company, company)
         for key in (("a", account) if account is not None else None,
-                    ("b", billing) if billing is not None else None):
+                    ("b", billing) if billing and billing.strip(" ") else None):
             if key is not None:
                 if key in owners:
                     union(company, owners[key])
@@ -50,7 +50,8 @@ def _random_bridge(seed, n):
     rows += [(1000 + k, 5000 + k, None) for k in range(12)]
     rows += [(1001 + k, 5000 + k, None) for k in range(12)]
     rows += [(None, 1, "cus_1"), (7, None, None), (7, None, None), (3, None, "")]
-    rows += [(2000 + k, None, "") for k in range(5)]   # one hot billing id
+    rows += [(2000 + k, None, "cus_hot") for k in range(5)]
+    rows += [(3000 + k, None, " " * (k % 3)) for k in range(5)]   # blank billing ids link nothing
     return rows
 
 
