@@ -1,17 +1,17 @@
 """Log probabilities of texts under a probabilistic suffix tree over words.
 
-The states of the tree are the contexts, up to ``depth`` words long, that make
-up at least ``STATE_SHARE`` of all training positions and whose next-word
-distribution diverges from that of their own longest suffix.  Each
-distribution is smoothed towards that suffix's, down to the plain word
-frequencies at the root.  A word is scored in the longest state that its
-preceding words end with.
-
-States name the frequent words among their next words; all others share the
-rest of the probability by their frequency.  The tree therefore has a fixed
-largest size and is sent to all tasks.  The word frequencies themselves grow
-with the corpus: common words travel with the tree, and all rarer ones meet
-their counts in buckets, packed as arrays (``exchange``).
+The states of the tree are contexts whose next-word distribution diverges from
+that of their own longest suffix.  Each distribution is smoothed towards that
+suffix's, down to the plain word frequencies at the root.  A word is scored in
+the longest state that its preceding words end with.  States name the common
+words among their next words; all others share the rest of the probability by
+their frequency.
+
+The tree is kept in two parts.  Its frequent contexts, up to ``depth`` words
+long, make up at least ``STATE_SHARE`` of all training positions each, so they
+are few and sent to all tasks.  All other words are contexts of their own,
+however rare; they grow with the corpus and meet their positions in buckets,
+packed as arrays (``exchange``).  The word frequencies are kept likewise.
 """
 
 from __future__ import annotations
@@ -34,10 +34,15 @@ LEAST_DIVERGENCE = 0.01
 SMOOTHING = 50.0
 _BUCKET_TEXT = 64 << 20
 
+#: A rarer context and its next word are one number: the hash's leading bits, then the word's place among the common ones.
+_NEXT_BITS = np.uint64(17)
+
 #: The hash that stands for the end of a text.
 END = mix(np.array([0x656E64], np.uint64))[0]
 
 _VOCABULARY = "bucket int, words binary, counts binary"
+_CONTEXTS = "bucket int, contexts binary, others binary, pairs binary, gains binary"
+_BY_TEXT = "bucket int, texts binary, runs binary, words binary"
 
 
 class Tree(NamedTuple):
@@ -208,15 +213,99 @@ def _score_common(shared):
     return run
 
 
-def _send_rare(shared, buckets: int):
+def rare_words(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray):
+    """Where words stand that are not common, and these words."""
+    at = np.flatnonzero(lookup(tokens, common) == 0)
+    return at, tokens[at]
+
+
+def rare_contexts(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray):
+    """Where words stand behind one that is no frequent context, and both as one number."""
+    inside = np.ones(len(tokens), bool)
+    inside[borders[:-1]] = False
+    before = np.concatenate(([END], tokens[:-1]))
+    at = np.flatnonzero(inside & (lookup(before, tree.symbols) == 0))
+    return at, (before[at] >> _NEXT_BITS << _NEXT_BITS) | lookup(tokens[at], common).astype(np.uint64)
+
+
+def _count_contexts(shared, buckets: int):
+    def run(batches):
+        tree, common, _ = shared.value
+        for batch in batches:
+            for _, tokens, borders in _tokens(batch["text"]):
+                _, pairs = rare_contexts(tokens, borders, tree, common)
+                order, parts = by_bucket(bucket_of(pairs, buckets), buckets)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b for b, _, _ in parts], pa.int32()),
+                     pa.array([pack(pairs[order[i:j]]) for _, i, j in parts], pa.binary())], names=["bucket", "pairs"])
+    return run
+
+
+def context_gains(pairs: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The contexts that diverge, and the log10 ratios of their next words to the plain frequencies.
+
+    ``pairs`` holds every occurrence in training.  A context diverges if it
+    foretells each of its next words, learnt from its other occurrences only,
+    better by ``LEAST_DIVERGENCE`` bits on average than the plain frequencies
+    do.  Returns the contexts, the ratio of the words that never follow each,
+    the pairs that occur, and their ratios.
+    """
+    pairs = np.sort(pairs)
+    starts, often = runs(pairs)
+    pairs = pairs[starts]
+    firsts, kinds = runs(pairs >> _NEXT_BITS)
+    if not len(firsts):
+        return pairs, np.zeros(0, np.float32), pairs, np.zeros(0, np.float32)
+    total = np.add.reduceat(often, firsts)
+    chance = plain[(pairs & np.uint64((1 << int(_NEXT_BITS)) - 1)).astype(np.int64)]
+    others = np.repeat(total, kinds) + SMOOTHING
+    apart = often * np.log2(((often - 1) / chance + SMOOTHING) / (others - 1))
+    kept = np.add.reduceat(apart, firsts) >= LEAST_DIVERGENCE * total
+    gains = np.log10((often / chance + SMOOTHING) / others)
+    each = np.repeat(kept, kinds)
+    return ((pairs[firsts] >> _NEXT_BITS)[kept], np.log10(SMOOTHING / (total + SMOOTHING))[kept].astype(np.float32),
+            pairs[each], gains[each].astype(np.float32))
+
+
+def _learn_contexts(shared):
+    def run(table: pa.Table) -> pa.Table:
+        found = context_gains(joined(table["pairs"], np.uint64), shared.value)
+        return pa.table([table["bucket"][:1], *(pa.array([pack(x)], pa.binary()) for x in found)],
+                        [c.split()[0] for c in _CONTEXTS.split(", ")])
+    return run
+
+
+def _score_contexts(buckets: int):
+    """What rarer contexts add to each text, packed by buckets of texts."""
+    def run(texts: pa.Table, learnt: pa.Table) -> pa.Table:
+        pairs, lengths = joined(texts["words"], np.uint64), joined(texts["runs"], np.int32).astype(np.int64)
+        gain = np.concatenate(([0], joined(learnt["others"], np.float32)))[
+            lookup(pairs >> _NEXT_BITS, joined(learnt["contexts"], np.uint64))]
+        place = lookup(pairs, joined(learnt["pairs"], np.uint64))
+        gain[place > 0] = joined(learnt["gains"], np.float32)[place[place > 0] - 1]
+        sums = np.add.reduceat(gain, np.cumsum(lengths) - lengths) if len(lengths) else gain
+        keys, sums = joined(texts["texts"], np.int64)[sums != 0], sums[sums != 0]
+        order, parts = by_bucket(bucket_of(keys.view(np.uint64), buckets), buckets)
+        return pa.table({"bucket": pa.array([b for b, _, _ in parts], pa.int32()),
+                         "texts": pa.array([pack(keys[order[i:j]]) for _, i, j in parts], pa.binary()),
+                         "gains": pa.array([pack(sums[order[i:j]]) for _, i, j in parts], pa.binary())})
+    return run
+
+
+def _add_gains(table: pa.Table) -> pa.Table:
+    keys, gains = _summed(joined(table["texts"], np.int64), joined(table["gains"], np.float64))
+    return pa.table({"key": keys, "gain": gains})
+
+
+def _send(shared, buckets: int, chosen):
+    """The ``chosen`` values of each text (``rare_words`` or ``rare_contexts``), packed by bucket."""
     def run(batches):
-        common = shared.value[1]
+        tree, common, _ = shared.value
         for batch in batches:
             keys = batch["key"].to_numpy()
             for first, tokens, borders in _tokens(batch["text"]):
-                rare = np.flatnonzero(lookup(tokens, common) == 0)
-                owner = np.searchsorted(borders, rare, "right") - 1 + first
-                words = tokens[rare]
+                at, words = chosen(tokens, borders, tree, common)
+                owner = np.searchsorted(borders, at, "right") - 1 + first
                 order, parts = by_bucket(bucket_of(words, buckets), buckets)
                 owner, words = owner[order], words[order]
                 rows = [(b, owner[i:j][s], n, words[i:j]) for b, i, j in parts for s, n in [runs(owner[i:j])]]
@@ -269,11 +358,20 @@ def text_scores(docs: DataFrame, trained: Column, depth: int = 2, id_col: str =
     kind = rows.schema["id"].dataType.simpleString()
     whole = rows.select("id", "key", "text").mapInArrow(
         _score_common(shared), f"id {kind}, key long, n_tokens long, n_known long, logs double, gain double")
-    rare = (rows.select("key", "text").mapInArrow(_send_rare(shared, buckets),
-                                                  "bucket int, texts binary, runs binary, words binary")
+    texts = rows.select("key", "text")
+    rare = (texts.mapInArrow(_send(shared, buckets, rare_words), _BY_TEXT)
             .groupBy("bucket").cogroup(vocabulary.groupBy("bucket"))
             .applyInArrow(_score_rare, "key long, n_known long, logs double"))
-    parts = whole.unionByName(rare, allowMissingColumns=True)
+    chances = (counts + 0.5) / scale
+    known_chances = spark.sparkContext.broadcast(np.concatenate(([1 - chances.sum()], chances)))
+    buckets *= 2
+    learnt = space.write(learning.mapInArrow(_count_contexts(shared, buckets), "bucket int, pairs binary")
+                         .groupBy("bucket").applyInArrow(_learn_contexts(known_chances), _CONTEXTS), "contexts")
+    added = (texts.mapInArrow(_send(shared, buckets, rare_contexts), _BY_TEXT)
+             .groupBy("bucket").cogroup(learnt.groupBy("bucket"))
+             .applyInArrow(_score_contexts(buckets), "bucket int, texts binary, gains binary")
+             .groupBy("bucket").applyInArrow(_add_gains, "key long, gain double"))
+    parts = whole.unionByName(rare, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
     sums = parts.groupBy("key").agg(F.max("id").alias(id_col),
                                     *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "gain")))
     base = F.col("logs") - F.col("n_tokens") * float(np.log10(scale))
