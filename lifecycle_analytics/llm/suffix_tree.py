@@ -34,7 +34,8 @@ LEAST_DIVERGENCE = 0.01
 SMOOTHING = 50.0
 _BUCKET_TEXT = 64 << 20
 
-#: A rarer context and its next word are one number: the hash's leading bits, then the word's place among the common ones.
+#: A rarer context and its next word are one number: the leading bits of the context's hash, then in this many bits
+#: the next word's place among the common ones.
 _NEXT_BITS = np.uint64(17)
 
 #: The hash that stands for the end of a text.
