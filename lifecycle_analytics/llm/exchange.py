@@ -38,6 +38,24 @@ def joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype)
 
 
+def squeeze(array: np.ndarray) -> bytes:
+    """An array of one or two dimensions packed smaller: all first bytes of its values, all second ones and so on, compressed."""
+    data = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), -1).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def stretched(column: pa.ChunkedArray, dtype, width: int = 0) -> np.ndarray:
+    """All arrays of a column that ``squeeze`` packed, behind one another; of ``width`` columns, if given."""
+    size = np.dtype(dtype).itemsize * max(width, 1)
+    parts = [np.zeros((0, size), np.uint8)]
+    for packed in column:
+        data = packed.as_buffer()
+        data = pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8).to_pybytes(), "little"), "zstd")
+        parts.append(np.frombuffer(data, np.uint8).reshape(size, -1).T)
+    values = np.ascontiguousarray(np.concatenate(parts)).view(dtype)
+    return values if width else values.ravel()
+
+
 def by_bucket(buckets_of_rows: np.ndarray, buckets: int):
     """The order that sorts rows by bucket, and (bucket, from, to) of those that have rows."""
     small = buckets_of_rows.astype(np.uint16) if buckets <= 1 << 16 else buckets_of_rows

@@ -7,11 +7,14 @@ the longest state that its preceding words end with.  States name the common
 words among their next words; all others share the rest of the probability by
 their frequency.
 
-The tree is kept in two parts.  Its frequent contexts, up to ``depth`` words
-long, make up at least ``STATE_SHARE`` of all training positions each, so they
-are few and sent to all tasks.  All other words are contexts of their own,
-however rare; they grow with the corpus and meet their positions in buckets,
-packed as arrays (``exchange``).  The word frequencies are kept likewise.
+The tree is kept in two parts.  Its frequent contexts make up at least
+``STATE_SHARE`` of all training positions each, so they are few and sent to all
+tasks.  All other contexts of up to ``depth`` words are kept however rare, if
+they foretell the next word, so they grow with the corpus.  Each position whose
+context goes beyond the frequent ones is sent to the bucket of the first context
+that does, packed in arrays (``exchange``); all longer contexts with that suffix
+meet there and are learnt and applied in one go.  The word frequencies are kept
+in buckets likewise.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifecycle_analytics.llm.exchange import (add_slices, bucket_count, bucket_of, by_bucket, joined, pack, runs,
-                                              slices)
+                                              slices, squeeze, stretched)
 from lifecycle_analytics.llm.words import SPACED, mix, split_words, text_blocks
 from lifecycle_analytics.llm.workspace import Workspace
 
@@ -34,6 +37,9 @@ LEAST_DIVERGENCE = 0.01
 SMOOTHING = 50.0
 _BUCKET_TEXT = 64 << 20
 
+#: A bucket's contexts are learnt in so many parts, one after the other, to save memory.
+_PARTS = 8
+
 #: A rarer context and its next word are one number: the leading bits of the context's hash, then in this many bits
 #: the next word's place among the common ones.
 _NEXT_BITS = np.uint64(17)
@@ -42,7 +48,7 @@ _NEXT_BITS = np.uint64(17)
 END = mix(np.array([0x656E64], np.uint64))[0]
 
 _VOCABULARY = "bucket int, words binary, counts binary"
-_CONTEXTS = "bucket int, contexts binary, others binary, pairs binary, gains binary"
+_BY_CONTEXT = "bucket int, texts binary, runs binary, trained binary, known binary, gains binary, words binary"
 _BY_TEXT = "bucket int, texts binary, runs binary, words binary"
 
 
@@ -51,7 +57,8 @@ class Tree(NamedTuple):
 
     ``steps[d]`` leads from a context of d + 1 words and a next symbol to the
     context one word longer, or to 0.  ``gains[d]`` holds, for each context of
-    d + 1 words and next symbol, the log10 ratio to the plain frequency.
+    d + 1 words and next common word's place, the log10 ratio to the plain
+    frequency.
     """
 
     symbols: np.ndarray
@@ -74,8 +81,8 @@ def lookup(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at + 1, 0)
 
 
-def contexts(tokens: np.ndarray, tree: Tree) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The symbol of each token, and the contexts of each length that precede it (0: none)."""
+def contexts(tokens: np.ndarray, tree: Tree) -> list[np.ndarray]:
+    """The frequent contexts of each length that precede each token (0: none)."""
     symbol = lookup(tokens, tree.symbols)
     end = lookup(np.array([END]), tree.symbols)[0]
     before = np.concatenate(([end], symbol[:-1]))
@@ -84,7 +91,7 @@ def contexts(tokens: np.ndarray, tree: Tree) -> tuple[np.ndarray, list[np.ndarra
         longer = step[np.concatenate(([0], found[-1][:-1])), before]
         longer[before == end] = 0
         found.append(longer)
-    return symbol, found
+    return found
 
 
 def _count_words(buckets: int):
@@ -138,47 +145,54 @@ def _common(vocabulary: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_next(shared, sizes: tuple[int, int]):
-    """How often each symbol follows each of the longest contexts that ``shared`` knows."""
+    """How often each common word follows each of the longest contexts that ``shared`` knows."""
     def run(batches):
-        tree = shared.value
+        tree, common = shared.value
         total = np.zeros(sizes[0] * sizes[1], np.int64)
         for batch in batches:
             trained = batch["trained"].to_numpy(zero_copy_only=False)
             for first, tokens, borders in _tokens(batch["text"]):
-                symbol, found = contexts(tokens, tree)
-                kept = np.repeat(trained[first:first + len(borders) - 1], np.diff(borders)) & (found[-1] > 0)
-                total += np.bincount(found[-1][kept] * sizes[1] + symbol[kept], minlength=len(total))
+                state = contexts(tokens, tree)[-1]
+                kept = np.repeat(trained[first:first + len(borders) - 1], np.diff(borders)) & (state > 0)
+                np.add.at(total, state[kept] * sizes[1] + lookup(tokens[kept], common), 1)
         yield slices(total)
     return run
 
 
-def grow(docs: DataFrame, symbols: np.ndarray, plain: np.ndarray, total: int, depth: int) -> Tree:
-    """The tree over ``docs`` (text, trained); ``plain`` has the probability of each symbol."""
+def grow(docs: DataFrame, symbols: np.ndarray, common: np.ndarray, plain: np.ndarray, total: int, depth: int) -> Tree:
+    """The frequent contexts of ``docs`` (text, trained).
+
+    ``plain`` has the probability of each ``common`` word, behind that of all others.
+    """
     context = docs.sparkSession.sparkContext
     width = len(symbols) + 1
     end = int(lookup(np.array([END]), symbols)[0])
+    places = lookup(symbols, common)
     tree = Tree(symbols, [], [])
     parents = [plain] * width
     suffix = np.zeros(width, np.int64)
     for level in range(depth):
         count = len(parents)
-        follow = add_slices(docs.mapInArrow(_count_next(context.broadcast(tree), (count, width)),
+        follow = add_slices(docs.mapInArrow(_count_next(context.broadcast((tree, common)), (count, len(plain))),
                                             "slice int, counts binary"))
-        follow = follow.reshape(count, width) if len(follow) else np.zeros((count, width), np.int64)
-        gains, chances = np.zeros((count, width), np.float32), [plain] * count
+        follow = follow.reshape(count, -1) if len(follow) else np.zeros((count, len(plain)), np.int64)
+        gains, chances = np.zeros((count, len(plain)), np.float32), [plain] * count
         for i in range(1, count):
-            chance = (follow[i] + SMOOTHING * parents[i]) / (follow[i].sum() + SMOOTHING)
-            known = chance > 0
-            if np.sum(chance[known] * np.log2(chance[known] / parents[i][known])) < LEAST_DIVERGENCE:
+            often, number = follow[i], follow[i].sum()
+            chance = (often + SMOOTHING * parents[i]) / (number + SMOOTHING)
+            seen = often > 0
+            apart = (often[seen] - 1 + SMOOTHING * parents[i][seen]) / (number - 1 + SMOOTHING) / parents[i][seen]
+            if np.sum(often[seen] * np.log2(apart)) < LEAST_DIVERGENCE * number:
                 chance = parents[i]
             chances[i] = chance
-            gains[i, known] = np.log10(chance[known] / plain[known])
+            gains[i] = np.log10(chance / plain)
         tree.gains.append(gains)
-        if level + 1 == depth:
-            break
-        frequent = follow >= STATE_SHARE * total
+        frequent = np.zeros((count, width), bool)
+        frequent[:, 1:] = follow[:, places] >= STATE_SHARE * total
         frequent[:, [0, end]] = False
         frequent[0] = False
+        if level + 1 == depth or not frequent.any():
+            break
         step = np.zeros((count, width), np.int64)
         step[frequent] = np.arange(1, frequent.sum() + 1)
         tree.steps.append(step)
@@ -190,6 +204,15 @@ def grow(docs: DataFrame, symbols: np.ndarray, plain: np.ndarray, total: int, de
     return tree
 
 
+def frequent_gains(found: list[np.ndarray], place: np.ndarray, tree: Tree) -> np.ndarray:
+    """What the longest frequent context says of each next word, by its place among the common ones."""
+    gain = np.zeros(len(place), np.float32)
+    for state, gains in zip(found, tree.gains):
+        at = np.flatnonzero(state)
+        gain[at] = gains[state[at], place[at]]
+    return gain
+
+
 def _score_common(shared):
     """Per text: its tokens, and what the tree and the common words' counts say of it."""
     def run(batches):
@@ -198,11 +221,8 @@ def _score_common(shared):
         for batch in batches:
             columns = [[], [], [], []]
             for _, tokens, borders in _tokens(batch["text"]):
-                symbol, found = contexts(tokens, tree)
-                gain = np.zeros(len(tokens))
-                for state, gains in zip(found, tree.gains):
-                    gain = np.where(state > 0, gains[state, symbol], gain)
                 place = lookup(tokens, common)
+                gain = frequent_gains(contexts(tokens, tree), place, tree)
                 starts = borders[:-1]
                 for column, values in zip(columns, (np.ones(len(tokens), np.int64), (place > 0).astype(np.int64),
                                                     logs[place], gain)):
@@ -214,78 +234,116 @@ def _score_common(shared):
     return run
 
 
-def rare_words(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray):
-    """Where words stand that are not common, and these words."""
-    at = np.flatnonzero(lookup(tokens, common) == 0)
-    return at, tokens[at]
+def longer_contexts(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray, depth: int):
+    """Positions whose context goes beyond the frequent ones.
 
-
-def rare_contexts(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray):
-    """Where words stand behind one that is no frequent context, and both as one number."""
-    inside = np.ones(len(tokens), bool)
-    inside[borders[:-1]] = False
-    before = np.concatenate(([END], tokens[:-1]))
-    at = np.flatnonzero(inside & (lookup(before, tree.symbols) == 0))
-    return at, (before[at] >> _NEXT_BITS << _NEXT_BITS) | lookup(tokens[at], common).astype(np.uint64)
-
-
-def _count_contexts(shared, buckets: int):
+    Returns where they are; a hash of the shortest context that is not frequent;
+    the length of the longest frequent one, and the log10 ratio that it gives;
+    and the words as 32-bit codes, the next one first and then backwards.  A
+    common word's code is its place.  0 stands for any other next word, and
+    where the text's start ends the context; the start itself counts as a word.
+    """
+    place, found = lookup(tokens, common), contexts(tokens, tree)
+    known = sum((state > 0).astype(np.uint8) for state in found)
+    ahead = np.arange(len(tokens)) - np.repeat(borders[:-1], np.diff(borders)) + 1
+    at = np.flatnonzero(known < np.minimum(ahead, depth))
+    codes = np.where(place > 0, place.astype(np.uint32), (tokens >> np.uint64(32)).astype(np.uint32) | np.uint32(1 << 31))
+    backwards = [np.maximum(at - back, -1) for back in range(1, depth + 1)]
+    words = [place[at].astype(np.uint32)] + [np.where(ahead[at] > k, codes[i], 0) for k, i in enumerate(backwards)]
+    return (at, _shortest([tokens[i] for i in backwards], known[at]), known[at],
+            frequent_gains(found, place, tree)[at], np.stack(words, 1).astype(np.uint32))
+
+
+def _shortest(backwards: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """A hash of the last ``known`` + 1 words before each position."""
+    context = np.zeros(len(known), np.uint64)
+    for back, words in enumerate(backwards):
+        inside = np.flatnonzero(known >= back)
+        context[inside] = mix(context[inside] + words[inside].astype(np.uint64))
+    return context
+
+
+def _with_next(context: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (context >> _NEXT_BITS << _NEXT_BITS) | place.astype(np.uint64)
+
+
+def context_gains(known: np.ndarray, gains: np.ndarray, words: np.ndarray, trained: np.ndarray,
+                  plain: np.ndarray) -> np.ndarray:
+    """What contexts beyond the frequent ones add to the log10 ratio of each position.
+
+    The arguments are columns of ``longer_contexts`` for all positions of some
+    contexts, and whether each belongs to training.  Contexts grow by one word a
+    step.  One is kept if it foretells each of its next words, learnt from its
+    other occurrences only, better by ``LEAST_DIVERGENCE`` bits on average than
+    its longest suffix does.  One that occurs less than twice in training cannot
+    be, nor can any that ends with it.
+    """
+    ratio = 10.0 ** gains.astype(np.float64)
+    apart = ratio.copy()
+    active, depth = np.arange(len(words)), words.shape[1] - 1
+    pairs = _with_next(_shortest(list(words.T[1:]), known), words[:, 0])
+    for longer in range(2, depth + 2):
+        if not len(active):
+            break
+        order = np.argsort(pairs)
+        active, pairs = active[order], pairs[order]
+        starts, lengths = runs(pairs)
+        firsts, kinds = runs(pairs[starts] >> _NEXT_BITS)
+        often = np.add.reduceat(trained[active].astype(np.int64), starts)
+        total = np.add.reduceat(often, firsts)
+        number = np.repeat(total, kinds) + SMOOTHING
+        chance = plain[(pairs[starts] & np.uint64((1 << int(_NEXT_BITS)) - 1)).astype(np.int64)]
+        before, apart_before = ratio[active[starts]], apart[active[starts]]
+        left = (np.maximum(often - 1, 0) / chance + SMOOTHING * apart_before) / (number - 1)
+        kept = (np.add.reduceat(often * np.log2(left / apart_before), firsts) >= LEAST_DIVERGENCE * total) & (total > 1)
+        each = np.repeat(kept, kinds)
+        ratio[active] = np.repeat(np.where(each, (often / chance + SMOOTHING * before) / number, before), lengths)
+        apart[active] = np.repeat(np.where(each, left, apart_before), lengths)
+        back = known[active].astype(np.int64) + longer
+        word = np.where(back <= depth, words[active, np.minimum(back, depth)], 0)
+        goes_on = np.repeat(np.repeat(total > 1, kinds), lengths) & (word > 0)
+        active, context = active[goes_on], pairs[goes_on] >> _NEXT_BITS << _NEXT_BITS
+        pairs = _with_next(mix(context + word[goes_on].astype(np.uint64)), words[active, 0])
+    return np.log10(ratio) - gains
+
+
+def _send_contexts(shared, buckets: int, depth: int):
+    """The positions of ``longer_contexts``, packed by bucket."""
     def run(batches):
         tree, common, _ = shared.value
         for batch in batches:
-            for _, tokens, borders in _tokens(batch["text"]):
-                _, pairs = rare_contexts(tokens, borders, tree, common)
-                order, parts = by_bucket(bucket_of(pairs, buckets), buckets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _, _ in parts], pa.int32()),
-                     pa.array([pack(pairs[order[i:j]]) for _, i, j in parts], pa.binary())], names=["bucket", "pairs"])
+            keys, trained = batch["key"].to_numpy(), batch["trained"].to_numpy(zero_copy_only=False)
+            for first, tokens, borders in _tokens(batch["text"]):
+                at, context, *columns = longer_contexts(tokens, borders, tree, common, depth)
+                owner = np.searchsorted(borders, at, "right") - 1 + first
+                order, parts = by_bucket(bucket_of(context, buckets), buckets)
+                owner, columns = owner[order], [c[order] for c in columns]
+                rows = []
+                for bucket, i, j in parts:
+                    starts, lengths = runs(owner[i:j])
+                    texts = owner[i:j][starts]
+                    rows.append((bucket, *map(pack, (keys[texts], lengths.astype(np.int32), trained[texts])),
+                                 *(squeeze(c[i:j]) for c in columns)))
+                names = [c.split()[0] for c in _BY_CONTEXT.split(", ")]
+                kinds = [pa.int32()] + [pa.binary()] * (len(names) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                                 names=names)
     return run
 
 
-def context_gains(pairs: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The contexts that diverge, and the log10 ratios of their next words to the plain frequencies.
-
-    ``pairs`` holds every occurrence in training.  A context diverges if it
-    foretells each of its next words, learnt from its other occurrences only,
-    better by ``LEAST_DIVERGENCE`` bits on average than the plain frequencies
-    do.  Returns the contexts, the ratio of the words that never follow each,
-    the pairs that occur, and their ratios.
-    """
-    pairs = np.sort(pairs)
-    starts, often = runs(pairs)
-    pairs = pairs[starts]
-    firsts, kinds = runs(pairs >> _NEXT_BITS)
-    if not len(firsts):
-        return pairs, np.zeros(0, np.float32), pairs, np.zeros(0, np.float32)
-    total = np.add.reduceat(often, firsts)
-    chance = plain[(pairs & np.uint64((1 << int(_NEXT_BITS)) - 1)).astype(np.int64)]
-    others = np.repeat(total, kinds) + SMOOTHING
-    apart = often * np.log2(((often - 1) / chance + SMOOTHING) / (others - 1))
-    kept = np.add.reduceat(apart, firsts) >= LEAST_DIVERGENCE * total
-    gains = np.log10((often / chance + SMOOTHING) / others)
-    each = np.repeat(kept, kinds)
-    return ((pairs[firsts] >> _NEXT_BITS)[kept], np.log10(SMOOTHING / (total + SMOOTHING))[kept].astype(np.float32),
-            pairs[each], gains[each].astype(np.float32))
-
-
-def _learn_contexts(shared):
+def _score_contexts(shared, buckets: int, depth: int):
+    """What the contexts of one bucket add to each text, packed by buckets of texts."""
     def run(table: pa.Table) -> pa.Table:
-        found = context_gains(joined(table["pairs"], np.uint64), shared.value)
-        return pa.table([table["bucket"][:1], *(pa.array([pack(x)], pa.binary()) for x in found)],
-                        [c.split()[0] for c in _CONTEXTS.split(", ")])
-    return run
-
-
-def _score_contexts(buckets: int):
-    """What rarer contexts add to each text, packed by buckets of texts."""
-    def run(texts: pa.Table, learnt: pa.Table) -> pa.Table:
-        pairs, lengths = joined(texts["words"], np.uint64), joined(texts["runs"], np.int32).astype(np.int64)
-        gain = np.concatenate(([0], joined(learnt["others"], np.float32)))[
-            lookup(pairs >> _NEXT_BITS, joined(learnt["contexts"], np.uint64))]
-        place = lookup(pairs, joined(learnt["pairs"], np.uint64))
-        gain[place > 0] = joined(learnt["gains"], np.float32)[place[place > 0] - 1]
+        lengths = joined(table["runs"], np.int32).astype(np.int64)
+        columns = (stretched(table["known"], np.uint8), stretched(table["gains"], np.float32),
+                   stretched(table["words"], np.uint32, depth + 1), np.repeat(joined(table["trained"], bool), lengths))
+        part = (_shortest(list(columns[2].T[1:]), columns[0]) % np.uint64(_PARTS)).astype(np.uint8)
+        gain = np.zeros(len(part))
+        for number in range(_PARTS):
+            at = np.flatnonzero(part == number)
+            gain[at] = context_gains(*(c[at] for c in columns), shared.value)
         sums = np.add.reduceat(gain, np.cumsum(lengths) - lengths) if len(lengths) else gain
-        keys, sums = joined(texts["texts"], np.int64)[sums != 0], sums[sums != 0]
+        keys, sums = joined(table["texts"], np.int64)[sums != 0], sums[sums != 0]
         order, parts = by_bucket(bucket_of(keys.view(np.uint64), buckets), buckets)
         return pa.table({"bucket": pa.array([b for b, _, _ in parts], pa.int32()),
                          "texts": pa.array([pack(keys[order[i:j]]) for _, i, j in parts], pa.binary()),
@@ -298,14 +356,15 @@ def _add_gains(table: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "gain": gains})
 
 
-def _send(shared, buckets: int, chosen):
-    """The ``chosen`` values of each text (``rare_words`` or ``rare_contexts``), packed by bucket."""
+def _send_rare(shared, buckets: int):
+    """The words of each text that are not common, packed by bucket."""
     def run(batches):
-        tree, common, _ = shared.value
+        _, common, _ = shared.value
         for batch in batches:
             keys = batch["key"].to_numpy()
             for first, tokens, borders in _tokens(batch["text"]):
-                at, words = chosen(tokens, borders, tree, common)
+                at = np.flatnonzero(lookup(tokens, common) == 0)
+                words = tokens[at]
                 owner = np.searchsorted(borders, at, "right") - 1 + first
                 order, parts = by_bucket(bucket_of(words, buckets), buckets)
                 owner, words = owner[order], words[order]
@@ -328,15 +387,16 @@ def _score_rare(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
                      "logs": np.add.reduceat(logs, starts) if len(starts) else logs})
 
 
-def text_scores(docs: DataFrame, trained: Column, depth: int = 2, id_col: str = "doc_id",
+def text_scores(docs: DataFrame, trained: Column, depth: int = 3, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Log10 probabilities of all whole texts, learnt from those that ``trained`` marks.
 
     Tokens are the words between ASCII white space, A-Z in lower case, and one
     end per text.  Columns: the id, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` from the plain frequencies and
-    ``score`` from the suffix tree.  A null text is empty.  Rows that repeat
-    an id are scored together, as one document of several texts.
+    ``score`` from the suffix tree, whose contexts have up to ``depth``
+    words.  A null text is empty.  Rows that repeat an id are scored together,
+    as one document of several texts.
     """
     spark = docs.sparkSession
     space = Workspace(spark, "suffix-tree")
@@ -352,25 +412,20 @@ def text_scores(docs: DataFrame, trained: Column, depth: int = 2, id_col: str =
     common, counts = _common(vocabulary, max(1.0, COMMON_SHARE * total))
     scale = total + 0.5 * (known + 1)
     frequent = counts >= STATE_SHARE * total
-    chances = (counts[frequent] + 0.5) / scale
+    chances = (counts + 0.5) / scale
     plain = np.concatenate(([1 - chances.sum()], chances))
-    tree = grow(learning, common[frequent], plain, total, depth)
+    tree = grow(learning, common[frequent], common, plain, total, depth)
     shared = spark.sparkContext.broadcast((tree, common, counts))
     kind = rows.schema["id"].dataType.simpleString()
     whole = rows.select("id", "key", "text").mapInArrow(
         _score_common(shared), f"id {kind}, key long, n_tokens long, n_known long, logs double, gain double")
-    texts = rows.select("key", "text")
-    rare = (texts.mapInArrow(_send(shared, buckets, rare_words), _BY_TEXT)
+    rare = (rows.select("key", "text").mapInArrow(_send_rare(shared, buckets), _BY_TEXT)
             .groupBy("bucket").cogroup(vocabulary.groupBy("bucket"))
             .applyInArrow(_score_rare, "key long, n_known long, logs double"))
-    chances = (counts + 0.5) / scale
-    known_chances = spark.sparkContext.broadcast(np.concatenate(([1 - chances.sum()], chances)))
-    buckets *= 2
-    learnt = space.write(learning.mapInArrow(_count_contexts(shared, buckets), "bucket int, pairs binary")
-                         .groupBy("bucket").applyInArrow(_learn_contexts(known_chances), _CONTEXTS), "contexts")
-    added = (texts.mapInArrow(_send(shared, buckets, rare_contexts), _BY_TEXT)
-             .groupBy("bucket").cogroup(learnt.groupBy("bucket"))
-             .applyInArrow(_score_contexts(buckets), "bucket int, texts binary, gains binary")
+    buckets *= 4
+    added = (rows.select("key", "text", "trained").mapInArrow(_send_contexts(shared, buckets, depth), _BY_CONTEXT)
+             .groupBy("bucket").applyInArrow(_score_contexts(spark.sparkContext.broadcast(plain), buckets, depth),
+                                             "bucket int, texts binary, gains binary")
              .groupBy("bucket").applyInArrow(_add_gains, "key long, gain double"))
     parts = whole.unionByName(rare, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
     sums = parts.groupBy("key").agg(F.max("id").alias(id_col),
