@@ -27,7 +27,6 @@ from lifecycle_analytics.llm.words import mix
 from lifecycle_analytics.llm.workspace import Workspace
 
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 24
 END_ID = 2
 
 _PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
@@ -63,19 +62,26 @@ class Shard:
         rarity = np.log1p((len(docs) - self.spread + 0.5) / (self.spread + 0.5)).astype(np.float32)
         weight = often * (k1 + 1) / (often + k1 * (1 - b + b * length[doc] / length.mean())) * rarity[term]
         self.docs, self.weights = doc[order], weight[order]
+        # Terms of at least an eighth of the documents are rows of a matrix, which add up faster than postings.
+        often_used = np.flatnonzero(8 * self.spread >= max(len(docs), 16))
+        self.row = np.full(len(self.spread), -1)
+        self.row[often_used] = np.arange(len(often_used))
+        self.matrix = np.zeros((len(often_used), len(docs)), np.float32)
+        held = self.row[term] >= 0
+        self.matrix[self.row[term[held]], doc[held]] = weight[held]
         self.unused = np.ones(len(docs), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share any of the seed's rarest terms, best first."""
+        """Unused documents that share any of the seed's terms, best first."""
         terms = self.terms[seed]
         terms = terms[self.spread[terms] > 1]
-        terms = terms[np.argsort(self.spread[terms], kind="stable")[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms.tolist()])
-        at = at[self.unused[self.docs[at]]]
-        scores = np.bincount(self.docs[at], self.weights[at], len(self.unused))
-        found = np.flatnonzero(scores)
+        rows = self.row[terms]
+        scores = self.matrix[rows[rows >= 0]].sum(0, dtype=np.float64)
+        rarer = terms[rows < 0].tolist()
+        if rarer:
+            at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in rarer])
+            scores += np.bincount(self.docs[at], self.weights[at], len(scores))
+        found = np.flatnonzero((scores > 0) & self.unused)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
