@@ -2,7 +2,7 @@
 
 Three known forms are found by pattern: assignments to names like ``password``
 or ``api_key``, cloud access keys and long hexadecimal strings.  Further
-candidates are long unbroken strings that hold a digit.  A window of
+candidates are long unbroken strings.  A window of
 ``WINDOW`` characters slides over each; its Shannon entropy is kept current by
 the counts of the character that enters and the one that leaves.  A candidate
 whose largest entropy reaches the limit of its character class is reported,
@@ -21,19 +21,24 @@ from pyspark.sql import functions as F
 ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
-CANDIDATE = r"(?=[A-Za-z+/_-]{0,19}[0-9])[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
 
-#: Least entropy in bits a character, for each class of strings; the first class that fits counts.
-CLASSES = [(r"^[0-9A-Fa-f-]+$", 3.2), (r"^[A-Za-z0-9]+$", 3.7), (r"^.*$", 3.9)]
+#: Least entropy in bits a character, for each class of strings; the first class that fits counts.  Of random strings
+#: of a class's alphabet, 999 in 1,000 reach it within one window.
+CLASSES = [(r"^[0-9A-Fa-f-]+$", 2.65), (r"^([a-z0-9]+|[A-Z0-9]+)$", 3.2), (r"^[A-Za-z0-9]+$", 3.45), (r"^.*$", 3.5)]
+
+#: Words, also joined to names and paths, and short numbers that stand alone or end a word.
+_WORDS = (r"^[/+_-]*+(?:(?:[A-Z]?[a-z]{2,}+|(?:As|At|By|Id|In|Is|No|Of|On|Or|To|Up)(?![a-z])|[A-Z]{2,}+"
+          r"|[A-Za-z](?![A-Za-z0-9])|[0-9]{1,4}+(?![A-Za-z0-9]))[/+_-]*+)+$")
 
 #: Forms that are no secrets: plain numbers, UUIDs, dates with times, paths of words, and placeholders.
 ALLOWED = [r"^[0-9_/+-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T",
-           r"^/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}$", r"(?i)example|placeholder|x{6}|your[_-]"]
+           _WORDS, r"(?i)example|placeholder|x{6}|your[_-]"]
 
 _SPAN = "array<struct<start:int,kind:int,stop:int>>"
 
