@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.llm import decontamination, nearest, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity, warc
+from lifecycle_analytics.llm import alignment, decontamination, nearest, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity, warc
 from lifecycle_analytics.llm.workspace import Workspace
 from lifecycle_analytics.sources.tables import table_path
 
@@ -58,3 +58,8 @@ def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
 def archive_pages(spark: SparkSession, source: str) -> DataFrame:
     """Archive all pages in the cluster's shared folder and list the records read back."""
     return warc.archive_catalogue(spark.read.parquet(table_path(source, "pages")), Workspace(spark, "warc").path("pages"))
+
+
+def tokenizer_alignment(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with the links between its tokens under two tokenizers, and how usual these are."""
+    return alignment.tokenizer_links(spark.read.parquet(table_path(source, "documents")))

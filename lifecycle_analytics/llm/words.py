@@ -37,9 +37,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(cased: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)) | np.uint64(1)
-    values[0x41:0x5B] = values[0x61:0x7B]
+    if not cased:
+        values[0x41:0x5B] = values[0x61:0x7B]
     return values
 
 
@@ -49,7 +50,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-_VALUES = _byte_values()
+_VALUES = {cased: _byte_values(cased) for cased in (False, True)}
 _UP, _DOWN = _powers(_P, BLOCK), _powers(_P_INVERSE, BLOCK)
 
 
@@ -63,11 +64,13 @@ class Words(NamedTuple):
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
-                cuts: np.ndarray | None = None) -> Words:
+                cuts: np.ndarray | None = None, cased: bool = False) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``, with byte borders.
 
-    ``cuts`` are further places at which a new word begins.
+    ``cuts`` are further places at which a new word begins.  ``cased`` tells
+    A-Z from a-z.
     """
+    values = _VALUES[cased]
     inside = in_word[data]
     before, after = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
     before[1:] = inside
@@ -86,7 +89,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray,
         size = int(b[-1])
         up, down = (_UP, _DOWN) if size <= BLOCK else (_powers(_P, size), _powers(_P_INVERSE, size))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUES[data[base:base + size]] * up[:size], out=sums[1:])
+        np.cumsum(values[data[base:base + size]] * up[:size], out=sums[1:])
         hashes[done:upto] = mix((sums[b] - sums[a]) * down[a])
         done = upto
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
