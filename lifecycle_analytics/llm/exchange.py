@@ -40,7 +40,8 @@ def joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
 
 def squeeze(array: np.ndarray) -> bytes:
     """An array of one or two dimensions packed smaller: all first bytes of its values, all second ones and so on, compressed."""
-    data = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), -1).T.tobytes()
+    width = array.itemsize * int(np.prod(array.shape[1:]))
+    data = np.ascontiguousarray(array).view(np.uint8).reshape(len(array), width).T.tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.llm import alignment, decontamination, nearest, ngram_join, packing, secret_scan, suffix_tree, token_counts, toxicity, warc
+from lifecycle_analytics.llm import alignment, decontamination, nearest, ngram_join, packing, repeats, secret_scan
+from lifecycle_analytics.llm import suffix_tree, token_counts, toxicity, warc
 from lifecycle_analytics.llm.workspace import Workspace
 from lifecycle_analytics.sources.tables import table_path
 
@@ -63,3 +64,9 @@ def archive_pages(spark: SparkSession, source: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, source: str) -> DataFrame:
     """Every document with the links between its tokens under two tokenizers, and how usual these are."""
     return alignment.tokenizer_links(spark.read.parquet(table_path(source, "documents")))
+
+
+def repeated_text(spark: SparkSession, source: str) -> DataFrame:
+    """Every document with how much of it repeats earlier text in strings of 100 bytes, and a digest of the rest."""
+    found = repeats.repeated_spans(spark.read.parquet(table_path(source, "documents")))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
