@@ -47,7 +47,10 @@ _BUCKETS = 64
 _COUNTS = "bucket int, part long, pairs binary, counts binary"
 _RESULT = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
 
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 4 << 20
+
+#: Stretches are encoded so many at a time, since the libraries' results take far more memory than the ids.
+_BATCH = 1 << 14
 
 #: White space beyond ASCII, in UTF-8: tokenizer A joins it with spaces behind it.
 _WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -162,16 +165,30 @@ class Aligner:
         """Links within the texts ``data[offsets[i]:offsets[i + 1]]``, each of which begins with an added space."""
         stretches = split_words(data, offsets, np.ones(256, bool), _borders(data), cased=True)
         _, example, number = np.unique(stretches.hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        texts = [raw[i:j] for i, j in zip(stretches.starts[example].tolist(), stretches.ends[example].tolist())]
-        return Links(number, stretches.first, *self._pairs(Flat.of(texts), [t.decode("utf-8", "replace") for t in texts]))
-
-    def _pairs(self, texts: Flat, plain: list[str]):
-        found = ([e.ids for e in self.a.encode_batch_fast(plain, add_special_tokens=False)],
-                 self.b.encode([t[1:] for t in plain], num_threads=1))
-        ids = [np.array(list(chain.from_iterable(x)), np.int64) for x in found]
-        owners = [np.repeat(np.arange(len(plain)), [len(i) for i in x]) for x in found]
-        same = np.ones(len(plain), bool)
+        starts, lengths = stretches.starts[example], (stretches.ends - stretches.starts)[example]
+        first = stretches.first
+        del stretches, example
+        ends = np.cumsum(lengths)
+        return Links(number, first, *self._pairs(Flat(data[spread(starts, lengths)], ends - lengths, lengths)))
+
+    def _encode(self, texts: Flat) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of all texts under A and B, and each id's text."""
+        ids, owners = ([], []), ([], [])
+        for first in range(0, len(texts.starts), _BATCH):
+            raw = texts.take(np.arange(first, min(first + _BATCH, len(texts.starts)))).tobytes()
+            ends = np.cumsum(texts.lengths[first:first + _BATCH]).tolist()
+            plain = [raw[i:j].decode("utf-8", "replace") for i, j in zip([0, *ends], ends)]
+            found = ([e.ids for e in self.a.encode_batch_fast(plain, add_special_tokens=False)],
+                     self.b.encode([t[1:] for t in plain], num_threads=1))
+            for own, owner, tokens in zip(ids, owners, found):
+                own.append(np.array(list(chain.from_iterable(tokens)), np.int32))
+                owner.append(np.repeat(np.arange(first, first + len(plain)), [len(t) for t in tokens]))
+        none = [np.zeros(0, np.int64)]
+        return [np.concatenate(x or none) for x in ids], [np.concatenate(x or none) for x in owners]
+
+    def _pairs(self, texts: Flat):
+        (ids, owners), count = self._encode(texts), len(texts.starts)
+        same = np.ones(count, bool)
         for tokens, owner, vocabulary in zip(ids, owners, self.bytes):
             same &= _gives_back(tokens, owner, vocabulary, texts)
         kept = [same[owner] for owner in owners]
@@ -185,8 +202,8 @@ class Aligner:
         pairs = (np.repeat(ids[0], links).astype(np.uint64) << np.uint64(32)
                  | ids[1][spread((np.cumsum(size_b) - size_b)[groups[0]], links)].astype(np.uint64))
         of_group = owners[0][np.cumsum(size_a) - 1]
-        sizes = [np.bincount(x, minlength=len(plain)) for x in (*owners, of_group, np.repeat(owners[0], links))]
-        return np.stack(sizes, 1), pairs, self._names(ids, owners, groups, size_a, size_b, len(plain)), same
+        sizes = [np.bincount(x, minlength=count) for x in (*owners, of_group, np.repeat(owners[0], links))]
+        return np.stack(sizes, 1), pairs, self._names(ids, owners, groups, size_a, size_b, count), same
 
     def _names(self, ids, owners, groups, size_a: np.ndarray, size_b: np.ndarray, count: int) -> Flat:
         """Each stretch's groups as text, ``a1,a2|b1;a3|b2,b3;``."""
