@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lifecycle_analytics.llm.exchange import runs
-from lifecycle_analytics.llm.tokens import encode_all, tokenizer_path
+from lifecycle_analytics.llm.tokens import WordEncoder, encode_all, tokenizer_path
 from lifecycle_analytics.llm.words import mix
 from lifecycle_analytics.llm.workspace import Workspace
 
@@ -131,8 +131,9 @@ def pack_shard(docs: list[np.ndarray], capacity: int) -> Iterator[list[tuple[int
 
 def _tokenize(path: str, kind: str):
     def run(batches):
+        encoder = WordEncoder(path)
         for batch in batches:
-            ids = [np.append(x, np.uint32(END_ID)) for x in encode_all(batch["text"], path)]
+            ids = [np.append(x, np.uint32(END_ID)) for x in encode_all(batch["text"], encoder)]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([profile(x.astype(kind)) for x in ids], pa.int32()), pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([x.astype(kind).tobytes() for x in ids], pa.binary())],

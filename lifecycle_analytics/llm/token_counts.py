@@ -12,26 +12,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lifecycle_analytics.llm.tokens import encode_all, tokenizer_path
+from lifecycle_analytics.llm.tokens import WordEncoder, encode_all, tokenizer_path
 
 _BLOCK = 1024
 
+#: Limits that are answered even if no document has just this length.
+CONTEXT_LIMITS = tuple(1 << bits for bits in range(9, 18))
+
 
 def length_histogram(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
     """length and documents: how many whole texts have each encoded length.  A null text has length 0."""
     path = tokenizer or tokenizer_path()
 
     def run(batches):
+        encoder = WordEncoder(path)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([len(x) for x in encode_all(batch.column(0), path)], pa.int64())], names=["length"])
+                [pa.array([len(x) for x in encode_all(batch.column(0), encoder)], pa.int64())], names=["length"])
 
     return docs.select(text_col).mapInArrow(run, "length long").groupBy("length").agg(
         F.count(F.lit(1)).alias("documents"))
 
 
-def context_limits(histogram: DataFrame) -> DataFrame:
-    """One row per length that occurs, taken as a context limit.
+def context_limits(histogram: DataFrame, limits: tuple[int, ...] = CONTEXT_LIMITS) -> DataFrame:
+    """One row per context limit: each of ``limits``, and each length that occurs.
+
+    An empty histogram gives no rows.
 
     Columns: ``context_limit``; ``documents`` of just this length; ``longer``,
     the documents beyond it; ``fitting_tokens``, all tokens of the documents
@@ -39,6 +45,9 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     at the limit; ``quantile``, the share of documents that fit.  The sums run
     within blocks of lengths first and then over one row per block.
     """
+    asked = (histogram.agg(F.max("length").alias("longest")).where("longest is not null")
+             .select(F.explode(F.lit(list(limits)).cast("array<long>")).alias("length"), F.lit(0).cast("long").alias("documents")))
+    histogram = histogram.unionByName(asked).groupBy("length").agg(F.sum("documents").alias("documents"))
     rows = (histogram.withColumn("tokens", F.col("length") * F.col("documents"))
             .withColumn("block", F.floor(F.col("length") / _BLOCK)))
     blocks = rows.groupBy("block").agg(F.sum("documents").alias("block_documents"), F.sum("tokens").alias("block_tokens"))

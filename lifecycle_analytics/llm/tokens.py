@@ -19,7 +19,10 @@ from tokenizers import Tokenizer
 
 from lifecycle_analytics.llm.words import SPACED, split_words, text_blocks
 
-CACHED_WORDS = 2_000_000
+CACHE_BYTES = 24 << 20
+
+#: Words are encoded so many at a time, since the library's results take far more memory than the ids.
+_BATCH = 1 << 14
 
 _ALPHANUMERIC = np.array([chr(i).isalnum() and i < 128 for i in range(256)])
 _CLOSING = np.isin(np.arange(256), list(b",.!?;:|"))
@@ -36,11 +39,20 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+@functools.cache
+def _tokenizer(path: str) -> Tokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return Tokenizer.from_file(path)
+
+
 class WordEncoder:
-    """Encodes texts word by word, with the ids of up to ``CACHED_WORDS`` words at hand."""
+    """Encodes texts word by word, with the ids of known words at hand in up to ``CACHE_BYTES``.
+
+    A task makes its own, so its memory is free when the task ends.
+    """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _tokenizer(path)
         self.hashes = np.zeros(0, np.uint64)
         self.starts, self.lengths, self.used = np.zeros((3, 0), np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -55,13 +67,18 @@ class WordEncoder:
                 found[i] = [t.id for t in model.tokenize(word.decode())]
             else:
                 other.append(i)
-        texts = [words[i].decode("utf-8", "replace") for i in other]
-        for i, e in zip(other, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            found[i] = e.ids
+        for first in range(0, len(other), _BATCH):
+            batch = other[first:first + _BATCH]
+            texts = [words[i].decode("utf-8", "replace") for i in batch]
+            for i, e in zip(batch, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                found[i] = e.ids
         return found
 
+    def _size(self) -> int:
+        return sum(x.nbytes for x in (self.hashes, self.starts, self.lengths, self.used, self.ids))
+
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        if len(self.hashes) and len(self.hashes) + len(words) > CACHED_WORDS:
+        if self._size() > CACHE_BYTES:
             kept = self.used >= np.median(self.used)
             self.ids = self.ids[spread(self.starts[kept], self.lengths[kept])]
             self.hashes, self.lengths, self.used = self.hashes[kept], self.lengths[kept], self.used[kept]
@@ -99,15 +116,8 @@ class WordEncoder:
         return self.ids[spread(self.starts[at][word], lengths)], borders
 
 
-@functools.cache
-def encoder(path: str) -> WordEncoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return WordEncoder(path)
-
-
-def encode_all(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
+def encode_all(texts: pa.Array, encode: WordEncoder) -> Iterator[np.ndarray]:
     """The ids of each text of an Arrow array; a null text has none."""
-    encode = encoder(path)
     for _, data, offsets in text_blocks(texts):
         ids, borders = encode.encode(data, offsets)
         special = b"<|" in data.tobytes()
