@@ -44,11 +44,15 @@ _PARTS = 8
 #: the next word's place among the common ones.
 _NEXT_BITS = np.uint64(17)
 
+#: The filter of repeated words takes this many bits for each, but no more than the second number in all.
+_FILTER_BITS, _MOST_FILTER_BITS = 8, 1 << 29
+_SLICE = 1 << 16
+
 #: The hash that stands for the end of a text.
 END = mix(np.array([0x656E64], np.uint64))[0]
 
 _VOCABULARY = "bucket int, words binary, counts binary"
-_BY_CONTEXT = "bucket int, texts binary, runs binary, trained binary, known binary, gains binary, words binary"
+_BY_CONTEXT = "bucket int, texts binary, runs binary, trained binary, known binary, words binary"
 _BY_TEXT = "bucket int, texts binary, runs binary, words binary"
 
 
@@ -216,7 +220,7 @@ def frequent_gains(found: list[np.ndarray], place: np.ndarray, tree: Tree) -> np
 def _score_common(shared):
     """Per text: its tokens, and what the tree and the common words' counts say of it."""
     def run(batches):
-        tree, common, counts = shared.value
+        tree, common, counts, _ = shared.value
         logs = np.concatenate(([0.0], np.log10(counts + 0.5)))
         for batch in batches:
             columns = [[], [], [], []]
@@ -234,24 +238,101 @@ def _score_common(shared):
     return run
 
 
-def longer_contexts(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray, depth: int):
-    """Positions whose context goes beyond the frequent ones.
+def repeated_words(vocabulary: DataFrame) -> np.ndarray:
+    """A filter of the words that occur more than once in training, as packed bits.
+
+    It takes in other words by chance, and more of them once its size is at its
+    bound; they only cost room in the shuffle.
+    """
+    repeated = vocabulary.mapInArrow(_count_repeated, "n long").agg(F.sum("n")).first()[0] or 0
+    size = min(max(_FILTER_BITS * repeated, 1 << 16), _MOST_FILTER_BITS)
+    size = 1 << (size - 1).bit_length()
+    parts = (vocabulary.mapInArrow(_filter_places(size), "slice int, places binary").groupBy("slice")
+             .applyInArrow(_filter_slice(size), "slice int, bits binary").collect())
+    bits = np.zeros(size >> 3, np.uint8)
+    for number, part in parts:
+        bits[number * (_SLICE >> 3):][:len(part)] = np.frombuffer(part, np.uint8)
+    return bits
+
+
+def _words_repeated(batch) -> np.ndarray:
+    words, counts = joined(batch["words"], np.uint64), joined(batch["counts"], np.int64)
+    return words[counts > 1]
+
+
+def _count_repeated(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"n": [len(_words_repeated(batch))]})
+
+
+def _filter_places(size: int):
+    def run(batches):
+        for batch in batches:
+            places = np.sort(_filter_place(_words_repeated(batch), size))
+            starts, count = runs(places // _SLICE)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places[starts] // _SLICE, pa.int32()),
+                 pa.array([pack(places[i:i + n].astype(np.uint32)) for i, n in zip(starts, count)], pa.binary())],
+                names=["slice", "places"])
+    return run
+
+
+def _filter_slice(size: int):
+    def run(table: pa.Table) -> pa.Table:
+        bits = np.zeros(min(size, _SLICE), bool)
+        bits[joined(table["places"], np.uint32) % _SLICE] = True
+        return pa.table({"slice": table["slice"][:1], "bits": pa.array([pack(np.packbits(bits))], pa.binary())})
+    return run
+
+
+def _filter_place(words: np.ndarray, size: int) -> np.ndarray:
+    return (mix(words) & np.uint64(size - 1)).astype(np.int64)
+
+
+def may_repeat(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """False only for words that occur once in training or not at all."""
+    place = _filter_place(words, 8 * len(bits))
+    return (bits[place >> 3] << (place & 7) & 128) > 0
+
+
+def longer_contexts(tokens: np.ndarray, borders: np.ndarray, tree: Tree, common: np.ndarray, repeated: np.ndarray,
+                    depth: int):
+    """Positions whose context goes beyond the frequent ones and may occur more than once.
 
     Returns where they are; a hash of the shortest context that is not frequent;
-    the length of the longest frequent one, and the log10 ratio that it gives;
-    and the words as 32-bit codes, the next one first and then backwards.  A
-    common word's code is its place.  0 stands for any other next word, and
-    where the text's start ends the context; the start itself counts as a word.
+    the length of the longest frequent one; and the words as codes, the next one
+    first and then backwards.  A common word's code is its place.  0 stands for
+    any other next word, and where the context ends: at the text's start, which
+    itself counts as a word, or before a word that is not among the ``repeated``
+    ones, since no context with it can be kept.
     """
     place, found = lookup(tokens, common), contexts(tokens, tree)
     known = sum((state > 0).astype(np.uint8) for state in found)
     ahead = np.arange(len(tokens)) - np.repeat(borders[:-1], np.diff(borders)) + 1
     at = np.flatnonzero(known < np.minimum(ahead, depth))
     codes = np.where(place > 0, place.astype(np.uint32), (tokens >> np.uint64(32)).astype(np.uint32) | np.uint32(1 << 31))
+    codes[(place == 0) & ~may_repeat(tokens, repeated) & (tokens != END)] = 0
+    words = np.zeros((len(at), depth + 1), np.uint32)
+    words[:, 0] = place[at]
+    for back in range(1, depth + 1):
+        inside = np.flatnonzero((ahead[at] >= back) & ((words[:, back - 1] > 0) if back > 1 else True))
+        words[inside, back] = codes[np.maximum(at[inside] - back, -1)]
+    kept = words[np.arange(len(at)), known[at].astype(np.int64) + 1] > 0
+    at, words = at[kept], words[kept]
     backwards = [np.maximum(at - back, -1) for back in range(1, depth + 1)]
-    words = [place[at].astype(np.uint32)] + [np.where(ahead[at] > k, codes[i], 0) for k, i in enumerate(backwards)]
-    return (at, _shortest([tokens[i] for i in backwards], known[at]), known[at],
-            frequent_gains(found, place, tree)[at], np.stack(words, 1).astype(np.uint32))
+    return at, _shortest([tokens[i] for i in backwards], known[at]), known[at], words
+
+
+def known_gains(known: np.ndarray, words: np.ndarray, tree: Tree, symbol: np.ndarray) -> np.ndarray:
+    """What the frequent contexts say of the positions of ``longer_contexts``; ``symbol`` has that of each common word."""
+    gain = np.zeros(len(known), np.float32)
+    for length, gains in enumerate(tree.gains, 1):
+        at = np.flatnonzero(known == length)
+        state = symbol[words[at, length]]
+        for back in range(length - 1, 0, -1):
+            state = tree.steps[length - 1 - back][state, symbol[words[at, back]]]
+        gain[at] = gains[state, words[at, 0]]
+    return gain
 
 
 def _shortest(backwards: list[np.ndarray], known: np.ndarray) -> np.ndarray:
@@ -310,11 +391,11 @@ def context_gains(known: np.ndarray, gains: np.ndarray, words: np.ndarray, train
 def _send_contexts(shared, buckets: int, depth: int):
     """The positions of ``longer_contexts``, packed by bucket."""
     def run(batches):
-        tree, common, _ = shared.value
+        tree, common, _, repeated = shared.value
         for batch in batches:
             keys, trained = batch["key"].to_numpy(), batch["trained"].to_numpy(zero_copy_only=False)
             for first, tokens, borders in _tokens(batch["text"]):
-                at, context, *columns = longer_contexts(tokens, borders, tree, common, depth)
+                at, context, *columns = longer_contexts(tokens, borders, tree, common, repeated, depth)
                 owner = np.searchsorted(borders, at, "right") - 1 + first
                 order, parts = by_bucket(bucket_of(context, buckets), buckets)
                 owner, columns = owner[order], [c[order] for c in columns]
@@ -334,14 +415,15 @@ def _send_contexts(shared, buckets: int, depth: int):
 def _score_contexts(shared, buckets: int, depth: int):
     """What the contexts of one bucket add to each text, packed by buckets of texts."""
     def run(table: pa.Table) -> pa.Table:
+        tree, plain, symbol = shared.value
         lengths = joined(table["runs"], np.int32).astype(np.int64)
-        columns = (stretched(table["known"], np.uint8), stretched(table["gains"], np.float32),
-                   stretched(table["words"], np.uint32, depth + 1), np.repeat(joined(table["trained"], bool), lengths))
+        known, words = stretched(table["known"], np.uint8), stretched(table["words"], np.uint32, depth + 1)
+        columns = (known, known_gains(known, words, tree, symbol), words, np.repeat(joined(table["trained"], bool), lengths))
         part = (_shortest(list(columns[2].T[1:]), columns[0]) % np.uint64(_PARTS)).astype(np.uint8)
         gain = np.zeros(len(part))
         for number in range(_PARTS):
             at = np.flatnonzero(part == number)
-            gain[at] = context_gains(*(c[at] for c in columns), shared.value)
+            gain[at] = context_gains(*(c[at] for c in columns), plain)
         sums = np.add.reduceat(gain, np.cumsum(lengths) - lengths) if len(lengths) else gain
         keys, sums = joined(table["texts"], np.int64)[sums != 0], sums[sums != 0]
         order, parts = by_bucket(bucket_of(keys.view(np.uint64), buckets), buckets)
@@ -359,7 +441,7 @@ def _add_gains(table: pa.Table) -> pa.Table:
 def _send_rare(shared, buckets: int):
     """The words of each text that are not common, packed by bucket."""
     def run(batches):
-        _, common, _ = shared.value
+        _, common, _, _ = shared.value
         for batch in batches:
             keys = batch["key"].to_numpy()
             for first, tokens, borders in _tokens(batch["text"]):
@@ -415,16 +497,17 @@ def text_scores(docs: DataFrame, trained: Column, depth: int = 3, id_col: str =
     chances = (counts + 0.5) / scale
     plain = np.concatenate(([1 - chances.sum()], chances))
     tree = grow(learning, common[frequent], common, plain, total, depth)
-    shared = spark.sparkContext.broadcast((tree, common, counts))
+    shared = spark.sparkContext.broadcast((tree, common, counts, repeated_words(vocabulary)))
     kind = rows.schema["id"].dataType.simpleString()
     whole = rows.select("id", "key", "text").mapInArrow(
         _score_common(shared), f"id {kind}, key long, n_tokens long, n_known long, logs double, gain double")
     rare = (rows.select("key", "text").mapInArrow(_send_rare(shared, buckets), _BY_TEXT)
             .groupBy("bucket").cogroup(vocabulary.groupBy("bucket"))
             .applyInArrow(_score_rare, "key long, n_known long, logs double"))
+    symbol = np.concatenate(([0], lookup(common, tree.symbols)))
     buckets *= 4
     added = (rows.select("key", "text", "trained").mapInArrow(_send_contexts(shared, buckets, depth), _BY_CONTEXT)
-             .groupBy("bucket").applyInArrow(_score_contexts(spark.sparkContext.broadcast(plain), buckets, depth),
+             .groupBy("bucket").applyInArrow(_score_contexts(spark.sparkContext.broadcast((tree, plain, symbol)), buckets, depth),
                                              "bucket int, texts binary, gains binary")
              .groupBy("bucket").applyInArrow(_add_gains, "key long, gain double"))
     parts = whole.unionByName(rare, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
