@@ -30,7 +30,7 @@ from lifecycle_analytics.llm.tokens import spread
 from lifecycle_analytics.llm.words import row_hashes, text_blocks
 
 _GRAM = 20
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 _NONE = np.iinfo(np.int32).max
 
 #: ``texts`` has id and key of texts, ``runs`` how many fragments each has, ``places`` where a fragment's columns

@@ -102,15 +102,21 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``base_spans`` and ``secret_spans`` (start, kind, stop), in code points from 0.
 
     ``base_spans`` are the known forms, ``secret_spans`` all findings; both are
-    ordered by start and kind (an index into ``KINDS``).  A null or empty text
-    has none.
+    ordered by start and kind (an index into ``KINDS``).  A random string counts
+    unless known forms cover all of it.  A null or empty text has none.
+    Columns of ``docs`` with these two names are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     base = F.array_sort(F.concat(_matches(text, ASSIGNMENT, 0, 2, 12), _matches(text, ACCESS_KEY, 1),
                                  _matches(text, HEXADECIMAL, 2)))
-    added = F.filter(_matches(text, CANDIDATE, 3), lambda s: ~F.exists(
-        F.col("base_spans"), lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-        & _looks_random(F.substring(text, s["start"] + 1, s["stop"] - s["start"])))
+
+    def covered(span: Column) -> Column:
+        upto = F.aggregate(F.col("base_spans"), span["start"], lambda at, known: F.when(
+            known["start"] <= at, F.greatest(at, known["stop"])).otherwise(at))
+        return upto >= span["stop"]
+
+    added = F.filter(_matches(text, CANDIDATE, 3), lambda s: ~covered(s) & _looks_random(
+        F.substring(text, s["start"] + 1, s["stop"] - s["start"])))
     return (docs.withColumn("base_spans", base)
             .withColumn("secret_spans", F.array_sort(F.concat(F.col("base_spans"), added))))
 
@@ -132,17 +138,17 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each finding, or run of overlapping ones, replaced by ``mark``."""
-    text = F.col(text_col)
+    """``docs`` with each finding, or run of overlapping ones, replaced by ``mark``; all other columns stay."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
         out = F.when((span["start"] >= state["at"]) & ((state["at"] == 0) | (span["start"] > state["at"])),
                      F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["stop"]).alias("at"), out.alias("out"))
 
     clean = F.aggregate("secret_spans", start, cut, lambda s: F.concat(
-        s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    found = find_secrets(docs, text_col)
-    return found.withColumn(text_col, F.when(F.size("secret_spans") > 0, clean).otherwise(text)).select(docs.columns)
+        s["out"], F.substring("text", s["at"] + 1, F.char_length("text"))))
+    clean = F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text"))
+    found = find_secrets(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    return found.select(*(clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
