@@ -131,3 +131,40 @@ def revenue_movements(invoices: DataFrame) -> DataFrame:
     # Nobody is lost after the last month with a customer.  The window holds six rows a month at most.
     last = F.max(F.when(F.col("movement") != "lost", F.col("month"))).over(Window.partitionBy())
     return counts.withColumn("last", last).where("month <= last").drop("last")
+
+
+def company_monthly_facts(company: DataFrame, identifiers: DataFrame, conversations: DataFrame,
+                          invoices: DataFrame) -> DataFrame:
+    """One row per company and calendar month with its use and invoiced revenue.
+
+    The months of a company run from the first with its close date, a row on its
+    accounts or an invoice, to the last month of either table.  Accounts and
+    billing ids that companies share count in full for each.
+    """
+    days = act.account_days(conversations)
+    links = bridge_accounts(identifiers)
+    used = (links.join(days, "account_id").groupBy("company_id", "date")
+            .agg(F.sum("daily_total").alias("total"), F.sum("successful_total").alias("successful"))
+            .groupBy("company_id", month_start(F.col("date")).alias("month"))
+            .agg(F.sum("total").alias("conversations"), F.sum("successful").alias("successful_conversations"),
+                 F.count_if(F.col("total") > 0).alias("active_days")))
+    billed = (distinct_invoices(invoices).where(F.col("sent_date").isNotNull())
+              .groupBy(F.col("company_id").alias("billing_id"), month_start(F.col("sent_date")).alias("month"))
+              .agg(F.sum("amount").alias("revenue")))
+    billed = (company_billing_ids(identifiers).join(billed, "billing_id").groupBy("company_id", "month")
+              .agg(F.sum("revenue").alias("revenue")))
+    facts = used.join(billed, ["company_id", "month"], "full")
+    closed = company.select(F.col("id").alias("company_id"), month_start(F.col("close_date")).alias("close_month"))
+    last = (conversations.agg(F.max("date").alias("day")).union(invoices.agg(F.max("sent_date")))
+            .agg(month_start(F.max("day")))).scalar()
+    months = (closed.join(facts.groupBy("company_id").agg(F.min("month").alias("first")), "company_id", "left")
+              .withColumn("first", F.least("first", "close_month")).withColumn("last_month", last).where("first <= last_month")
+              .select("company_id", "close_month", F.explode(F.sequence("first", "last_month", F.expr("interval 1 month"))).alias("month")))
+
+    def total(name: str, kind: str):
+        return F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+
+    return (months.join(facts, ["company_id", "month"], "left")
+            .select("company_id", "month", F.months_between("month", "close_month").cast("int").alias("months_since_close"),
+                    total("conversations", "long"), total("successful_conversations", "long"), total("active_days", "long"),
+                    total("revenue", MONEY)))

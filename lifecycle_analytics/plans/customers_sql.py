@@ -41,3 +41,42 @@ SELECT CAST(s.month AS DATE) AS month, s.company_id, c.name AS company_name,
 FROM summed s JOIN company c ON c.id = s.company_id
 WHERE (s.n > 0 AND s.amount <= 0) OR (s.n <= 0 AND s.amount > 0)
 """
+
+_USE_CTES = """
+WITH used AS (SELECT account_id, date FROM conversation_counts WHERE date IS NOT NULL
+              GROUP BY account_id, date HAVING SUM(total) > 0)
+"""
+
+TRAILING_ACTIVE_ACCOUNTS = _USE_CTES + """
+SELECT CAST(d.day AS DATE) AS date,
+       (SELECT COUNT(*) FROM used u WHERE u.date = d.day) AS active_day,
+       (SELECT COUNT(DISTINCT account_id) FROM used u WHERE u.date BETWEEN d.day - 27 AND d.day) AS active_28
+FROM (SELECT CAST(UNNEST(generate_series(MIN(date), MAX(date), INTERVAL 1 DAY)) AS DATE) AS day FROM used) d
+"""
+
+USAGE_BEFORE_INVOICE = _USE_CTES + """
+SELECT i.invoice_id, i.company_id AS billing_id, i.sent_date, i.amount, MAX(u.date) AS last_use_date,
+       CAST(i.sent_date - MAX(u.date) AS INTEGER) AS days_since_use
+FROM (SELECT DISTINCT * FROM billing_invoices WHERE sent_date IS NOT NULL) i
+LEFT JOIN company_identifiers b ON b.stripe_company_ids = i.company_id
+LEFT JOIN company_identifiers a ON a.company_id = b.company_id
+LEFT JOIN used u ON u.account_id = a.account_identifier AND u.date < i.sent_date
+WHERE i.company_id IN (SELECT stripe_company_ids FROM company_identifiers WHERE stripe_company_ids IS NOT NULL)
+GROUP BY i.invoice_id, i.company_id, i.sent_date, i.amount
+"""
+
+SIMILAR_COMPANY_NAMES = r"""
+WITH plain AS (
+  SELECT name, COUNT(*) AS n, MIN(id) AS id
+  FROM (SELECT id, TRIM(REGEXP_REPLACE(LOWER(name), '[ \t\r\n]+', ' ', 'g')) AS name FROM company)
+  WHERE name <> '' GROUP BY name)
+SELECT a.name AS name_a, b.name AS name_b, a.n AS companies_a, b.n AS companies_b,
+       a.id AS company_id_a, b.id AS company_id_b
+FROM plain a JOIN plain b ON a.name < b.name AND ABS(LENGTH(a.name) - LENGTH(b.name)) <= 1
+WHERE CASE WHEN LENGTH(a.name) = LENGTH(b.name)
+           THEN list_sum([CAST(x[1] <> x[2] AS INT) FOR x IN list_zip(string_split(a.name, ''), string_split(b.name, ''))]) = 1
+           ELSE list_contains([CASE WHEN LENGTH(a.name) > LENGTH(b.name) THEN a.name[:i - 1] || a.name[i + 1:]
+                                    ELSE b.name[:i - 1] || b.name[i + 1:] END
+                               FOR i IN range(1, GREATEST(LENGTH(a.name), LENGTH(b.name)) + 1)],
+                              CASE WHEN LENGTH(a.name) > LENGTH(b.name) THEN b.name ELSE a.name END) END
+"""

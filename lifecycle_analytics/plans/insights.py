@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lifecycle_analytics.operators import activation as act
+from lifecycle_analytics.operators import forecast
 from lifecycle_analytics.operators import insights as ins
 from lifecycle_analytics.sources.tables import Tables
 
@@ -83,3 +84,9 @@ def revenue_after_success(spark: SparkSession, source: str) -> DataFrame:
 def partner_cohort_success(spark: SparkSession, source: str) -> DataFrame:
     """Success of each partner's companies per 2023 close-month cohort."""
     return ins.partner_cohort_success(_lifecycle(Tables(spark, source)))
+
+
+def time_to_success_curve(spark: SparkSession, source: str) -> DataFrame:
+    """The estimated share of activated companies that succeed within each number of days."""
+    t = Tables(spark, source)
+    return forecast.time_to_success_curve(t.company, t.conversation_counts)

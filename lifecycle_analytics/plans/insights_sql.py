@@ -195,3 +195,19 @@ FROM lifecycle
 WHERE close_date >= DATE '2023-01-01' AND close_date <= DATE '2023-08-31'
 GROUP BY associated_partner, month(close_date)
 """
+
+TIME_TO_SUCCESS_CURVE = PARTNER_LIFECYCLE_CTES.replace(
+    "WHERE c.associated_partner IS NOT NULL AND c.associated_partner <> ''", "") + """,
+followed AS (
+  SELECT COALESCE(associated_partner, '') <> '' AS partner_sourced, success_date IS NOT NULL AS success,
+         CASE WHEN success_date IS NOT NULL THEN success_date - activation_date
+              ELSE LEAST((SELECT MAX(date) FROM conversation_counts) - activation_date, 60) END AS last_day
+  FROM lifecycle WHERE activation_date IS NOT NULL),
+risk AS (
+  SELECT f.partner_sourced, d.day, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE f.success AND f.last_day = d.day) AS successes
+  FROM followed f JOIN range(0, 61) d(day) ON d.day <= f.last_day GROUP BY 1, 2)
+SELECT r.partner_sourced, CAST(r.day AS INTEGER) AS day, r.at_risk, r.successes,
+       1 - (SELECT PRODUCT(1 - e.successes / e.at_risk) FROM risk e
+            WHERE e.partner_sourced = r.partner_sourced AND e.day <= r.day) AS success_share
+FROM risk r
+"""

@@ -16,7 +16,6 @@ and those holding older copies of its ids.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +30,22 @@ from lifecycle_analytics.sources.sinks import publish_partitions, read_published
 from lifecycle_analytics.sources.tables import check_schema, read_table, table_path
 
 
-def ingestion_marks(rows: DataFrame, after: dt.datetime | None, unit: str) -> list[dt.datetime]:
+def ingested(rows: DataFrame, after: int | None, upto: int | None = None) -> DataFrame:
+    """Rows ingested after one mark and up to another, in microseconds of UTC since 1970."""
+    if after is not None:
+        rows = rows.where(F.col("ingested_at") > F.timestamp_micros(F.lit(after)))
+    return rows if upto is None else rows.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(upto)))
+
+
+def ingestion_marks(rows: DataFrame, after: int | None, unit: str) -> list[int]:
     """The latest ``ingested_at`` present in each period (of ``unit``) after ``after``.
 
-    Only one row per period reaches the driver: the list of batch bounds.
+    Marks are microseconds of UTC, so a run under another time zone goes on at
+    the same row.  Only one row per period reaches the driver: the list of batch
+    bounds.
     """
-    if after is not None:
-        rows = rows.where(F.col("ingested_at") > F.lit(after))
-    latest = (rows.groupBy(F.date_trunc(unit, "ingested_at").alias("start"))
-              .agg(F.max("ingested_at").alias("mark")).orderBy("start").collect())
+    latest = (ingested(rows, after).groupBy(F.date_trunc(unit, "ingested_at").alias("start"))
+              .agg(F.unix_micros(F.max("ingested_at")).alias("mark")).orderBy("start").collect())
     return [r.mark for r in latest if r.mark is not None]
 
 
@@ -74,16 +80,12 @@ def incremental_daily_totals(spark: SparkSession, source: str, output: str | Non
     target = f"{output_root(spark, 'incremental_daily_totals', output)}/daily_totals"
     rows = read_table(spark, source, "conversation_counts")
     commit = latest_commit(spark, target)
-    last = commit["meta"]["high_water_mark"] if commit else None
-    mark = dt.datetime.fromisoformat(last) if last else None
+    mark = commit["meta"]["high_water_micros"] if commit else None
     for upto in ingestion_marks(rows, mark, unit)[:max_batches]:
-        batch = rows.where(F.col("ingested_at") <= F.lit(upto))
-        if mark is not None:
-            batch = batch.where(F.col("ingested_at") > F.lit(mark))
-        merge_daily_totals(spark, target, batch, {"high_water_mark": upto.isoformat()})
+        merge_daily_totals(spark, target, ingested(rows, mark, upto), {"high_water_micros": upto})
         mark = upto
     if latest_commit(spark, target) is None:
-        merge_daily_totals(spark, target, rows.limit(0), {"high_water_mark": None})
+        merge_daily_totals(spark, target, rows.limit(0), {"high_water_micros": None})
     return read_published(spark, target)
 
 

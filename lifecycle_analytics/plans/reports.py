@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lifecycle_analytics.functions.dates import Period
 from lifecycle_analytics.operators import activation as act
 from lifecycle_analytics.operators import cohorts as co
-from lifecycle_analytics.operators import customers
+from lifecycle_analytics.operators import customers, forecast
 from lifecycle_analytics.operators import success_rate as sr
 from lifecycle_analytics.plans.loads import (
     output_root, split_billing_invoices, split_company, split_company_identifiers,
@@ -25,7 +25,7 @@ from lifecycle_analytics.plans.loads import (
 from lifecycle_analytics.schemas import REQUIRED
 from lifecycle_analytics.sources.quarantine import required_rules, split_rows
 from lifecycle_analytics.sources.sinks import publish, read_published
-from lifecycle_analytics.sources.tables import read_table
+from lifecycle_analytics.sources.tables import Tables, read_table
 
 
 def _split_required(name: str):
@@ -144,3 +144,29 @@ def revenue_movement_report(spark: SparkSession, source: str,
     publish(unusable, f"{root}/quarantine/billing_invoices")
     publish(customers.revenue_movements(usable), f"{root}/movements")
     return read_published(spark, f"{root}/movements")
+
+
+def cohort_revenue_forecast(spark: SparkSession, source: str, output: str | None = None,
+                            period: Period = Period()) -> DataFrame:
+    """Each cohort's running revenue through its last month of age, forecast where it is not known yet.
+
+    Publishes and returns ``forecast``.
+    """
+    root = output_root(spark, "cohort_revenue_forecast", output)
+    t = _clean_inputs(spark, source, root, ["company", "company_identifiers", "billing_invoices"])
+    ids = co.cohort_billing_ids(co.close_cohorts(t["company"], period), t["company_identifiers"])
+    revenue = co.cohort_revenue(co.billing_monthly_revenue(ids, t["billing_invoices"], period), period.year)
+    publish(forecast.cohort_revenue_forecast(revenue, period), f"{root}/forecast")
+    return read_published(spark, f"{root}/forecast")
+
+
+def company_monthly_facts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Use and invoiced revenue of each company in each month, for trend dashboards.
+
+    Publishes and returns ``facts``.
+    """
+    root = output_root(spark, "company_monthly_facts", output)
+    t = Tables(spark, source)
+    publish(customers.company_monthly_facts(t.company, t.company_identifiers, t.conversation_counts, t.billing_invoices),
+            f"{root}/facts")
+    return read_published(spark, f"{root}/facts")

@@ -119,3 +119,33 @@ SELECT CAST(month AS DATE) AS month, movement, CAST(COUNT(*) AS BIGINT) AS custo
        CAST(SUM(change) AS DECIMAL(38,2)) AS revenue_change
 FROM moves GROUP BY month, movement
 """
+
+COMPANY_MONTHLY_FACTS = """
+WITH links AS (SELECT DISTINCT company_id, account_identifier AS account_id FROM company_identifiers
+               WHERE account_identifier IS NOT NULL),
+use_rows AS (SELECT l.company_id, c.date, c.total, c.successful FROM links l JOIN conversation_counts c USING (account_id)
+             WHERE c.date IS NOT NULL),
+invoice_rows AS (
+  SELECT DISTINCT b.company_id, i.invoice_id, i.sent_date, i.amount
+  FROM company_identifiers b JOIN billing_invoices i ON i.company_id = b.stripe_company_ids WHERE i.sent_date IS NOT NULL),
+first AS (
+  SELECT k.id AS company_id, k.close_date,
+         LEAST(k.close_date, (SELECT MIN(date) FROM use_rows u WHERE u.company_id = k.id),
+               (SELECT MIN(sent_date) FROM invoice_rows i WHERE i.company_id = k.id)) AS day
+  FROM company k),
+months AS (
+  SELECT company_id, close_date, CAST(UNNEST(generate_series(date_trunc('month', day), date_trunc('month', GREATEST(
+           (SELECT MAX(date) FROM conversation_counts), (SELECT MAX(sent_date) FROM billing_invoices))), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM first WHERE day IS NOT NULL),
+daily AS (SELECT company_id, date, SUM(total) AS total, SUM(total) FILTER (WHERE successful) AS good
+          FROM use_rows GROUP BY 1, 2),
+used AS (SELECT company_id, CAST(date_trunc('month', date) AS DATE) AS month, SUM(total) AS total, SUM(good) AS good,
+                COUNT(*) FILTER (WHERE total > 0) AS days FROM daily GROUP BY 1, 2),
+billed AS (SELECT company_id, CAST(date_trunc('month', sent_date) AS DATE) AS month, SUM(amount) AS amount
+           FROM invoice_rows GROUP BY 1, 2)
+SELECT m.company_id, m.month, CAST(datediff('month', m.close_date, m.month) AS INTEGER) AS months_since_close,
+       CAST(COALESCE(u.total, 0) AS BIGINT) AS conversations, CAST(COALESCE(u.good, 0) AS BIGINT) AS successful_conversations,
+       COALESCE(u.days, 0) AS active_days, CAST(COALESCE(b.amount, 0) AS DECIMAL(38,2)) AS revenue
+FROM months m LEFT JOIN used u ON u.company_id = m.company_id AND u.month = m.month
+LEFT JOIN billed b ON b.company_id = m.company_id AND b.month = m.month
+"""

@@ -1,7 +1,7 @@
 """Typed reads of the source tables from a folder of Parquet tables.
 
 A source folder holds one Parquet table per name, ``<name>.parquet`` (a file
-or a folder of part files).  Each read checks the files' own schema against
+or a folder of part files, also in subfolders).  Each read checks the files' own schema against
 the declared one and then reads with the declared schema, so column pruning
 and filter pushdown reach the scan.
 """
@@ -65,9 +65,9 @@ def read_table(spark: SparkSession, source: str, name: str, validate: bool = Tru
         key = (spark.sparkContext.applicationId, path, schema.json(),
                _file_state(spark, path))
         if key not in _CHECKED:
-            check_schema(spark.read.parquet(path).schema, schema, name)
+            check_schema(spark.read.option("recursiveFileLookup", "true").parquet(path).schema, schema, name)
             _CHECKED.add(key)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 class Tables:

@@ -12,7 +12,8 @@ def stream_table(spark: SparkSession, source: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``source`` as a stream of its files, in file order.
 
-    A table stored as a folder of part files streams that folder; a table
+    A table stored as a folder of part files streams that folder with its
+    subfolders; a table
     stored as a single file is matched by a pattern naming exactly that
     file, with the source folder as base path.
     """
@@ -22,5 +23,5 @@ def stream_table(spark: SparkSession, source: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.isDirectory(jvm.org.apache.hadoop.fs.Path(path)):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("basePath", source.rstrip("/")).parquet(path[:-1] + "[t]")

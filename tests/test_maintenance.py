@@ -196,3 +196,33 @@ def test_invoices_in_subfolders_and_replaced_in_place(spark):
     deliver("a/part-0.parquet", ("i9", 9))
     fresh = maintenance.upsert_invoices(spark, folder)     # no output named: answers for the files given
     assert {r.invoice_id for r in fresh.collect()} == {"i2", "i9"}
+
+
+def test_a_restart_in_another_time_zone_adds_each_row_once(spark, data_root, monkeypatch):
+    import time
+    source, out = f"{data_root}/odd", tempfile.mkdtemp(prefix="incremental-")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone, batches in [("America/New_York", 3), ("Asia/Tokyo", 2), ("UTC", None)]:
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            merged = maintenance.incremental_daily_totals(spark, source, out, max_batches=batches)
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert diff_rows(spark_rows(merged), spark_rows(activation.daily_totals(spark, source))) is None
+
+
+def test_files_beside_and_in_subfolders_are_read(spark, data_root):
+    from lifecycle_analytics.streaming import jobs
+    table = pq.read_table(f"{data_root}/odd/conversation_counts.parquet")
+    folder = tempfile.mkdtemp(prefix="subfolders-")
+    os.makedirs(f"{folder}/conversation_counts.parquet/day=1/more")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/conversation_counts.parquet/a.parquet")
+    pq.write_table(table.slice(half), f"{folder}/conversation_counts.parquet/day=1/more/b.parquet")
+    assert read_table(spark, folder, "conversation_counts").count() == table.num_rows
+    want = spark_rows(activation.daily_totals(spark, f"{data_root}/odd"))
+    assert diff_rows(spark_rows(jobs.streaming_daily_totals(spark, folder)), want) is None
