@@ -45,15 +45,41 @@ def squeeze(array: np.ndarray) -> bytes:
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def stretched(column: pa.ChunkedArray, dtype, width: int = 0) -> np.ndarray:
-    """All arrays of a column that ``squeeze`` packed, behind one another; of ``width`` columns, if given."""
+def squeeze_repeating(array: np.ndarray) -> bytes:
+    """``squeeze`` for arrays whose values repeat: the distinct ones, most frequent first, and each entry's place among them."""
+    values, place, often = np.unique(array, return_inverse=True, return_counts=True)
+    order = np.argsort(-often, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    distinct = squeeze(values[order])
+    return len(distinct).to_bytes(8, "little") + distinct + squeeze(rank[place.reshape(array.shape)])
+
+
+def _length(data: pa.Buffer) -> int:
+    return int.from_bytes(data.slice(0, 8).to_pybytes(), "little")
+
+
+def _unsqueezed(data: pa.Buffer, dtype, width: int) -> np.ndarray:
     size = np.dtype(dtype).itemsize * max(width, 1)
-    parts = [np.zeros((0, size), np.uint8)]
+    planes = np.frombuffer(pa.decompress(data.slice(8), _length(data), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, -1).T).view(dtype)
+
+
+def stretched(column: pa.ChunkedArray, dtype, width: int = 0, repeating: bool = False) -> np.ndarray:
+    """All arrays of a column that ``squeeze`` packed, behind one another; of ``width`` columns, if given.
+
+    ``repeating``: ``squeeze_repeating`` packed them.
+    """
+    parts = [np.zeros((0, max(width, 1)), dtype)]
     for packed in column:
         data = packed.as_buffer()
-        data = pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8).to_pybytes(), "little"), "zstd")
-        parts.append(np.frombuffer(data, np.uint8).reshape(size, -1).T)
-    values = np.ascontiguousarray(np.concatenate(parts)).view(dtype)
+        if repeating:
+            border = 8 + _length(data)
+            values = _unsqueezed(data.slice(8, border - 8), dtype, 1).ravel()
+            parts.append(values[_unsqueezed(data.slice(border), np.uint32, width)])
+        else:
+            parts.append(_unsqueezed(data, dtype, width))
+    values = np.concatenate(parts)
     return values if width else values.ravel()
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lifecycle_analytics.llm.exchange import (add_slices, bucket_count, bucket_of, by_bucket, joined, pack, runs,
-                                              slices, squeeze, stretched)
+                                              slices, squeeze, squeeze_repeating, stretched)
 from lifecycle_analytics.llm.words import SPACED, mix, split_words, text_blocks
 from lifecycle_analytics.llm.workspace import Workspace
 
@@ -403,8 +403,9 @@ def _send_contexts(shared, buckets: int, depth: int):
                 for bucket, i, j in parts:
                     starts, lengths = runs(owner[i:j])
                     texts = owner[i:j][starts]
-                    rows.append((bucket, *map(pack, (keys[texts], lengths.astype(np.int32), trained[texts])),
-                                 *(squeeze(c[i:j]) for c in columns)))
+                    known, words = (c[i:j] for c in columns)
+                    rows.append((bucket, pack(keys[texts]), squeeze(lengths.astype(np.int32)), squeeze(trained[texts]),
+                                 squeeze(known), squeeze_repeating(words)))
                 names = [c.split()[0] for c in _BY_CONTEXT.split(", ")]
                 kinds = [pa.int32()] + [pa.binary()] * (len(names) - 1)
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
@@ -416,9 +417,9 @@ def _score_contexts(shared, buckets: int, depth: int):
     """What the contexts of one bucket add to each text, packed by buckets of texts."""
     def run(table: pa.Table) -> pa.Table:
         tree, plain, symbol = shared.value
-        lengths = joined(table["runs"], np.int32).astype(np.int64)
-        known, words = stretched(table["known"], np.uint8), stretched(table["words"], np.uint32, depth + 1)
-        columns = (known, known_gains(known, words, tree, symbol), words, np.repeat(joined(table["trained"], bool), lengths))
+        lengths = stretched(table["runs"], np.int32).astype(np.int64)
+        known, words = stretched(table["known"], np.uint8), stretched(table["words"], np.uint32, depth + 1, repeating=True)
+        columns = (known, known_gains(known, words, tree, symbol), words, np.repeat(stretched(table["trained"], bool), lengths))
         part = (_shortest(list(columns[2].T[1:]), columns[0]) % np.uint64(_PARTS)).astype(np.uint8)
         gain = np.zeros(len(part))
         for number in range(_PARTS):
@@ -453,16 +454,16 @@ def _send_rare(shared, buckets: int):
                 rows = [(b, owner[i:j][s], n, words[i:j]) for b, i, j in parts for s, n in [runs(owner[i:j])]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int32()), pa.array([pack(keys[r[1]]) for r in rows], pa.binary()),
-                     pa.array([pack(r[2].astype(np.int32)) for r in rows], pa.binary()),
-                     pa.array([pack(r[3]) for r in rows], pa.binary())], names=["bucket", "texts", "runs", "words"])
+                     pa.array([squeeze(r[2].astype(np.int32)) for r in rows], pa.binary()),
+                     pa.array([squeeze_repeating(r[3]) for r in rows], pa.binary())], names=["bucket", "texts", "runs", "words"])
     return run
 
 
 def _score_rare(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
     words, counts = joined(vocabulary["words"], np.uint64), joined(vocabulary["counts"], np.int64)
-    place = lookup(joined(texts["words"], np.uint64), words)
+    place = lookup(stretched(texts["words"], np.uint64, repeating=True), words)
     logs = np.log10(np.concatenate(([0], counts)) + 0.5)[place]
-    lengths = joined(texts["runs"], np.int32).astype(np.int64)
+    lengths = stretched(texts["runs"], np.int32).astype(np.int64)
     starts = np.cumsum(lengths) - lengths
     return pa.table({"key": joined(texts["texts"], np.int64),
                      "n_known": np.add.reduceat((place > 0).astype(np.int64), starts) if len(starts) else starts,
