@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lifecycle_analytics.operators import customers, early_warning, names, usage
+from lifecycle_analytics.operators import attribution, customers, early_warning, names, usage
 from lifecycle_analytics.plans.loads import output_root
 from lifecycle_analytics.sources.sinks import publish, read_published
 from lifecycle_analytics.sources.tables import Tables
@@ -54,3 +54,9 @@ def period_unique_accounts(spark: SparkSession, source: str, output: str | None
 def similar_company_names(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of company names one typing error apart."""
     return names.similar_company_names(Tables(spark, source).company)
+
+
+def shared_billing_attribution(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue per company, with shared billing ids divided among their companies by use."""
+    t = Tables(spark, source)
+    return attribution.shared_billing_attribution(t.company_identifiers, t.conversation_counts, t.billing_invoices)
