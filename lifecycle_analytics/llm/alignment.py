@@ -52,6 +52,12 @@ _TEXT_BYTES = 4 << 20
 #: Stretches are encoded so many at a time, since the libraries' results take far more memory than the ids.
 _BATCH = 1 << 14
 
+#: So many usual words are encoded as one text, which saves most of the libraries' cost for each text.
+_JOINED = 64
+
+#: Bytes of printable ASCII characters and of the letters from U+00C0 to U+00FF.
+_USUAL = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0x80, 0xC0), 0xC3])
+
 #: White space beyond ASCII, in UTF-8: tokenizer A joins it with spaces behind it.
 _WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                                                                  0x202F, 0x205F, 0x3000)]
@@ -161,32 +167,52 @@ class Aligner:
         self.bytes = Flat.of(_vocabulary_a(self.a)), Flat.of(_vocabulary_b(self.b))
         self.digits = Flat.of([b"%d," % i for i in range(max(len(v.starts) for v in self.bytes))])
 
-    def align(self, data: np.ndarray, offsets: np.ndarray) -> Links:
-        """Links within the texts ``data[offsets[i]:offsets[i + 1]]``, each of which begins with an added space."""
+    def align(self, data: np.ndarray, offsets: np.ndarray, named: bool = True) -> Links:
+        """Links within the texts ``data[offsets[i]:offsets[i + 1]]``, each of which begins with an added space.
+
+        Without ``named`` the groups are not written as text.
+        """
         stretches = split_words(data, offsets, np.ones(256, bool), _borders(data), cased=True)
         _, example, number = np.unique(stretches.hashes, return_index=True, return_inverse=True)
         starts, lengths = stretches.starts[example], (stretches.ends - stretches.starts)[example]
         first = stretches.first
         del stretches, example
         ends = np.cumsum(lengths)
-        return Links(number, first, *self._pairs(Flat(data[spread(starts, lengths)], ends - lengths, lengths)))
+        return Links(number, first, *self._pairs(Flat(data[spread(starts, lengths)], ends - lengths, lengths), named))
 
     def _encode(self, texts: Flat) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of all texts under A and B, and each id's text."""
-        ids, owners = ([], []), ([], [])
-        for first in range(0, len(texts.starts), _BATCH):
-            raw = texts.take(np.arange(first, min(first + _BATCH, len(texts.starts)))).tobytes()
-            ends = np.cumsum(texts.lengths[first:first + _BATCH]).tolist()
-            plain = [raw[i:j].decode("utf-8", "replace") for i, j in zip([0, *ends], ends)]
+        usual = _usual(texts)
+        parts = [part for which, joined_texts in ((~usual, 1), (usual, _JOINED))
+                 for part in self._encode_some(texts, np.flatnonzero(which), joined_texts)]
+        ids, owners = [], []
+        for found in zip(*parts) if parts else [[(np.zeros(0, np.int32), np.zeros(0, np.int64))]] * 2:
+            owner = np.concatenate([o for _, o in found])
+            order = np.argsort(owner, kind="stable")
+            ids.append(np.concatenate([i for i, _ in found])[order])
+            owners.append(owner[order])
+        return ids, owners
+
+    def _encode_some(self, texts: Flat, which: np.ndarray, joined_texts: int):
+        """Ids and their texts under A and under B, for a batch at a time; so many texts are encoded as one."""
+        for first in range(0, len(which), _BATCH):
+            own = which[first:first + _BATCH]
+            raw, ends = texts.take(own).tobytes(), np.cumsum(texts.lengths[own])
+            cuts = [0, *ends[joined_texts - 1:-1:joined_texts].tolist(), len(raw)]
+            plain = [raw[i:j].decode("utf-8", "replace") for i, j in zip(cuts, cuts[1:])]
             found = ([e.ids for e in self.a.encode_batch_fast(plain, add_special_tokens=False)],
                      self.b.encode([t[1:] for t in plain], num_threads=1))
-            for own, owner, tokens in zip(ids, owners, found):
-                own.append(np.array(list(chain.from_iterable(tokens)), np.int32))
-                owner.append(np.repeat(np.arange(first, first + len(plain)), [len(t) for t in tokens]))
-        none = [np.zeros(0, np.int64)]
-        return [np.concatenate(x or none) for x in ids], [np.concatenate(x or none) for x in owners]
-
-    def _pairs(self, texts: Flat):
+            ids = [np.array(list(chain.from_iterable(tokens)), np.int32) for tokens in found]
+            if joined_texts == 1:
+                yield [(i, np.repeat(own, [len(t) for t in tokens])) for i, tokens in zip(ids, found)]
+                continue
+            reached = [np.cumsum(vocabulary.lengths[i]) for i, vocabulary in zip(ids, self.bytes)]
+            if all(len(r) and r[-1] == ends[-1] and np.isin(ends, r).all() for r in reached):
+                yield [(i, own[np.searchsorted(ends, r)]) for i, r in zip(ids, reached)]
+            else:
+                yield from self._encode_some(texts, own, 1)
+
+    def _pairs(self, texts: Flat, named: bool):
         (ids, owners), count = self._encode(texts), len(texts.starts)
         same = np.ones(count, bool)
         for tokens, owner, vocabulary in zip(ids, owners, self.bytes):
@@ -203,7 +229,8 @@ class Aligner:
                  | ids[1][spread((np.cumsum(size_b) - size_b)[groups[0]], links)].astype(np.uint64))
         of_group = owners[0][np.cumsum(size_a) - 1]
         sizes = [np.bincount(x, minlength=count) for x in (*owners, of_group, np.repeat(owners[0], links))]
-        return np.stack(sizes, 1), pairs, self._names(ids, owners, groups, size_a, size_b, count), same
+        names = self._names(ids, owners, groups, size_a, size_b, count) if named else Flat.of([])
+        return np.stack(sizes, 1), pairs, names, same
 
     def _names(self, ids, owners, groups, size_a: np.ndarray, size_b: np.ndarray, count: int) -> Flat:
         """Each stretch's groups as text, ``a1,a2|b1;a3|b2,b3;``."""
@@ -229,6 +256,13 @@ def _gives_back(tokens: np.ndarray, owner: np.ndarray, vocabulary: Flat, texts:
     return same
 
 
+def _usual(texts: Flat) -> np.ndarray:
+    """Which texts are a space and then only ASCII characters or Latin letters, so that no token joins two of them."""
+    odd = np.concatenate(([0], np.cumsum(~_USUAL[texts.data])))
+    inside = odd[texts.starts + texts.lengths] - odd[np.minimum(texts.starts + 1, len(texts.data))]
+    return (texts.lengths > 1) & (inside == 0) & (texts.data[np.minimum(texts.starts, len(texts.data) - 1)] == 0x20)
+
+
 def _borders(data: np.ndarray) -> np.ndarray:
     """Single spaces between other characters than white space and control characters: no token crosses these."""
     solid = data > 0x20
@@ -249,13 +283,13 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
     return Aligner(path_a, path_b)
 
 
-def _aligned(texts: pa.Array, paths: tuple[str, str]):
+def _aligned(texts: pa.Array, paths: tuple[str, str], named: bool = True):
     """Links of a few megabytes of texts at a time, and the index of the first text.  Null and empty texts have none."""
     for first, data, offsets in text_blocks(texts, _TEXT_BYTES):
         empty = offsets[1:] == offsets[:-1]
         spaced = np.insert(data, offsets[:-1][~empty], 0x20)
         borders = offsets + np.concatenate(([0], np.cumsum(~empty)))
-        yield first, _aligner(*paths).align(spaced, borders)
+        yield first, _aligner(*paths).align(spaced, borders, named)
 
 
 def _whole(links: Links) -> np.ndarray:
@@ -290,7 +324,7 @@ def _count_pairs(paths: tuple[str, str]):
     def run(batches):
         pairs, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, links in _aligned(batch.column(0), paths):
+            for _, links in _aligned(batch.column(0), paths, named=False):
                 kinds, kind = np.unique(links.pairs, return_inverse=True)
                 text, at = _text_links(links)
                 linked = np.unique(text * len(kinds) + kind[at]) % max(len(kinds), 1)
@@ -385,7 +419,7 @@ def _look_up(shared, paths: tuple[str, str], last: bool):
     """Align texts again and add up what the shared part of the counts says of their links."""
     def run(batches):
         for batch in batches:
-            for first, links in _aligned(batch["text"], paths):
+            for first, links in _aligned(batch["text"], paths, named=last):
                 rows = batch.slice(first, len(links.first) - 1)
                 whole = _whole(links)
                 starts = np.concatenate(([0], np.cumsum(links.sizes[:, 3])))
