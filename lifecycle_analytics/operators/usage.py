@@ -17,6 +17,7 @@ from lifecycle_analytics.operators.success_rate import bridge_accounts
 
 SHORTEST_STRETCH = 4
 EQUAL_COST = 1e-9
+SERIES_AT_ONCE = 256
 REGISTERS = 1 << 14
 
 
@@ -83,28 +84,53 @@ def level_shifts(values: np.ndarray, shortest: int = SHORTEST_STRETCH) -> list[i
     and a penalty for each cut that follows from how much neighbours differ.  Of
     cuts that cost the same, the fewest and then the earliest win.
     """
-    n = len(values)
-    if n < 2 * shortest:
-        return []
-    penalty = 3 * np.log(n) * np.mean(np.diff(values) ** 2) / 2
-    sums, squares = (np.concatenate(([0.0], np.cumsum(x))) for x in (values - values.mean(), (values - values.mean()) ** 2))
-    lengths, more = np.arange(n + 1), np.full(n + 1, penalty)
-    more[n] = 0
+    return level_shifts_of_all([values], shortest)[0]
+
+
+def level_shifts_of_all(series: list[np.ndarray], shortest: int = SHORTEST_STRETCH) -> list[list[int]]:
+    """The :func:`level_shifts` of each series."""
+    cuts: list[list[int]] = [[] for _ in series]
+    long_enough = [i for i, values in enumerate(series) if len(values) >= 2 * shortest]
+    # Series of similar length are cut together, since single steps over one series take mostly overhead.
+    long_enough.sort(key=lambda i: len(series[i]))
+    for first in range(0, len(long_enough), SERIES_AT_ONCE):
+        block = long_enough[first:first + SERIES_AT_ONCE]
+        for i, found in zip(block, _cut_together([series[i] for i in block], shortest)):
+            cuts[i] = found
+    return cuts
+
+
+def _cut_together(series: list[np.ndarray], shortest: int) -> list[list[int]]:
+    """The cuts of some series, which end at the same place of a matrix with a row for each."""
+    lengths = [len(values) for values in series]
+    n = max(lengths)
+    centred, penalty = np.zeros((len(series), n)), np.empty((len(series), 1))
+    for row, values in enumerate(series):
+        centred[row, n - len(values):] = values - values.mean()
+        penalty[row] = 3 * np.log(len(values)) * np.mean(np.diff(values) ** 2) / 2
+    sums, squares = (np.pad(np.cumsum(x, 1), ((0, 0), (1, 0))) for x in (centred, centred ** 2))
     # For the values from each place on: the least cost, with how many cuts, and where the first stretch ends.
-    cost, count, end = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
-    cost[n], count[n] = 0, -1
+    # A cut's penalty is part of the cost behind it.
+    behind, count = np.full((len(series), n + 1), np.inf), np.zeros((len(series), n + 1), int)
+    end = np.zeros((len(series), n + 1), int)
+    behind[:, n], count[:, n] = 0, -1
+    rows, size = np.arange(len(series)), np.arange(n + 1)
     for i in range(n - shortest, -1, -1):
         j = i + shortest
-        options = squares[j:] - squares[i] - (sums[j:] - sums[i]) ** 2 / lengths[shortest:n + 1 - i] + cost[j:] + more[j:]
-        cost[i] = options.min()
-        equal = np.flatnonzero(options <= cost[i] + EQUAL_COST)
-        end[i] = j + equal[np.argmin(count[j:][equal])]
-        count[i] = count[end[i]] + 1
-    cuts, at = [], int(end[0])
-    while at < n:
-        cuts.append(at)
-        at = int(end[at])
-    return cuts
+        options = (squares[:, j:] - squares[:, i:i + 1] - (sums[:, j:] - sums[:, i:i + 1]) ** 2 / size[shortest:n + 1 - i]
+                   + behind[:, j:])
+        least = options.min(1, keepdims=True)
+        end[:, i] = j + np.where(options <= least + EQUAL_COST, count[:, j:], n).argmin(1)
+        behind[:, i:i + 1] = least + penalty
+        count[:, i] = count[rows, end[:, i]] + 1
+    found = []
+    for ends, start in zip(end, (n - length for length in lengths)):
+        cuts, at = [], int(ends[start])
+        while at < n:
+            cuts.append(at - start)
+            at = int(ends[at])
+        found.append(cuts)
+    return found
 
 
 def account_level_shifts(conversations: DataFrame) -> DataFrame:
@@ -131,12 +157,15 @@ def account_level_shifts(conversations: DataFrame) -> DataFrame:
 
     def shifts(batches):
         for rows in batches:
-            found = []
-            for account, first, weeks, volumes, behind in rows.itertuples(index=False):
+            found, series = [], []
+            for weeks, volumes, behind in zip(rows["weeks"], rows["volumes"], rows["behind"]):
                 volume = np.zeros(behind - weeks.min())
                 volume[weeks - weeks.min()] = volumes
-                borders = [0, *level_shifts(np.log1p(volume)), len(volume)]
-                means = [volume[i:j].mean() for i, j in zip(borders, borders[1:])]
+                series.append(volume)
+            cuts = level_shifts_of_all([np.log1p(volume) for volume in series])
+            for account, first, volume, own in zip(rows["account_id"], rows["first"], series, cuts):
+                borders = [0, *own, len(volume)]
+                means = [volume[i:j].mean() for i, j in zip(borders, borders[1:])] if own else []
                 found += [(account, first + dt.timedelta(weeks=cut), before, after)
                           for cut, before, after in zip(borders[1:], means, means[1:])]
             yield pd.DataFrame(found, columns=["account_id", "shift_week", "volume_before", "volume_after"], dtype=object)

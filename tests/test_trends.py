@@ -69,6 +69,17 @@ def test_level_shifts_are_the_best_of_all_cuts():
     assert usage.level_shifts(np.ones(40)) == [] == usage.level_shifts(np.arange(7.0))
 
 
+def test_level_shifts_of_many_series_take_few_steps(monkeypatch):
+    """Series of all lengths are cut as each would be alone, but not one by one."""
+    random = np.random.default_rng(4)
+    series = [np.log1p(random.poisson(np.repeat(random.choice([0, 5, 60], 10), 8)[:n])) for n in random.integers(1, 80, 600)]
+    alone = [usage.level_shifts(values) for values in series]
+    steps, cut = [], usage._cut_together
+    monkeypatch.setattr(usage, "_cut_together", lambda some, shortest: steps.append(len(some)) or cut(some, shortest))
+    assert usage.level_shifts_of_all(series) == alone
+    assert sum(map(bool, alone)) > 300 and len(steps) <= 3
+
+
 def test_account_level_shifts(spark):
     start = D(2023, 1, 2)
     rows = [(1, start + dt.timedelta(weeks=w, days=3), 5 if w < 10 else 80) for w in range(20)]
