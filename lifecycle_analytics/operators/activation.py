@@ -98,32 +98,31 @@ def milestone_days(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_THRE
     it, ``counted`` (a successful day from activation through the horizon)
     and ``cum_total``, the running successful volume over counted days.
 
-    All windows are partitioned by account, so after the daily aggregate the
-    rows are shuffled once by account and every later step (rolling window,
-    first activation, running sum, final aggregate) reuses that
-    partitioning.  The threshold unfolding keeps the account partitioning.
+    All windows are partitioned by account and ordered by the same day number,
+    so after the daily aggregate the rows are shuffled and sorted once, with one
+    row per day.  Only the finished rows unfold by threshold.
     """
     by_account = Window.partitionBy("account_id")
-    trailing = (Window.partitionBy("account_id").orderBy(F.unix_date("date"))
-                .rangeBetween(-(activation_days - 1), 0))
-    rolling = F.when(F.col("daily_total").isNotNull(), F.sum("daily_total").over(trailing))
-    x = days.withColumn("rolling_total", rolling)
+    by_day = by_account.orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rolling = F.when(F.col("daily_total").isNotNull(),
+                     F.sum("daily_total").over(by_day.rangeBetween(-(activation_days - 1), 0)))
+    x = days.withColumn("day", F.unix_date("date")).withColumn("rolling_total", rolling)
+    numbers = range(len(thresholds))
     firsts = [F.min(F.when(F.col("rolling_total") >= t, F.col("date"))).over(by_account)
               .alias(f"first{i}") for i, t in enumerate(thresholds)]
-    x = x.select("*", *firsts)
-    pairs = F.array(*[F.struct(F.lit(int(t)).cast("bigint").alias("threshold"),
-                               F.col(f"first{i}").alias("activation_date"))
-                      for i, t in enumerate(thresholds)])
-    x = x.select("account_id", "date", "daily_total", "successful_total", "has_successful",
-                 "rolling_total", F.inline(pairs))
-    start = F.col("activation_date")
-    counted = (F.col("has_successful") & start.isNotNull()
-               & F.col("date").between(start, F.date_add(start, horizon_days)))
-    running = (Window.partitionBy("account_id", "threshold").orderBy("date")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (x.withColumn("counted", counted)
-            .withColumn("cum_total",
-                        F.sum(F.when(F.col("counted"), F.col("successful_total"))).over(running)))
+    counted = [(F.col("has_successful") & F.col(f"first{i}").isNotNull()
+                & F.col("date").between(F.col(f"first{i}"), F.date_add(F.col(f"first{i}"), horizon_days)))
+               .alias(f"counted{i}") for i in numbers]
+    sums = [F.sum(F.when(F.col(f"counted{i}"), F.col("successful_total"))).over(running).alias(f"sum{i}")
+            for i in numbers]
+    x = x.select("*", *firsts).select("*", *counted).select("*", *sums)
+    unfolded = F.array(*[F.struct(F.lit(int(t)).cast("bigint").alias("threshold"),
+                                  F.col(f"first{i}").alias("activation_date"),
+                                  F.col(f"counted{i}").alias("counted"), F.col(f"sum{i}").alias("cum_total"))
+                         for i, t in enumerate(thresholds)])
+    return x.select("account_id", "date", "daily_total", "successful_total", "has_successful",
+                    "rolling_total", F.inline(unfolded))
 
 
 def account_milestones(days: DataFrame, thresholds: Sequence[int] = (ACTIVATION_THRESHOLD,),

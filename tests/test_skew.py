@@ -75,6 +75,15 @@ def test_hot_account_results_are_exact(skewed):
     assert got == brute_force(rows)
 
 
+def test_thresholds_share_one_sort_of_the_days(skewed):
+    rows, frame = skewed
+    milestones = act.account_milestones(act.account_days(frame), (200, 350, 750))
+    got = {(r.account_id, r.threshold): (r.activation_date, r.success_date, r.cum_total) for r in milestones.collect()}
+    assert got == {(account, t): found for t in (200, 350, 750) for account, found in brute_force(rows, t).items()}
+    plan = act.account_milestones(act.account_days(frame), (200, 350, 750))._jdf.queryExecution().executedPlan().toString()
+    assert sum("- Sort [" in line for line in plan.splitlines()) == 1
+
+
 def test_daily_totals_aggregate_before_the_shuffle(skewed):
     _, frame = skewed
     plan = act.daily_totals(frame)._jdf.queryExecution().executedPlan().toString()
