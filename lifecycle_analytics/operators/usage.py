@@ -55,24 +55,28 @@ def trailing_active_accounts(conversations: DataFrame, days: int = 28) -> DataFr
 def usage_before_invoice(identifiers: DataFrame, conversations: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each invoice with the last day of use before it on any account of the companies with its billing id.
 
-    Invoices meet days of use once per billing id and date, so neither a billing
-    id with very many invoices nor a busy account has more rows there than the
-    calendar has days.
+    Each account is asked once for every billing id and date, and answers from
+    its own days of use.  So neither a billing id with very many invoices nor a
+    busy account has more rows there than the calendar has days.
     """
     links = company_billing_ids(identifiers)
     billed = (distinct_invoices(invoices).where(F.col("sent_date").isNotNull())
               .withColumnRenamed("company_id", "billing_id")
               .join(links.select("billing_id").distinct(), "billing_id", "left_semi"))
     accounts = links.join(bridge_accounts(identifiers), "company_id").select("billing_id", "account_id").distinct()
-    used = (accounts.join(days_of_use(conversations), "account_id").select("billing_id", "date").distinct()
-            .withColumn("used", F.col("date")))
-    dates = billed.select("billing_id", F.col("sent_date").alias("date")).distinct().withColumn("sent", F.lit(True))
-    earlier = (Window.partitionBy("billing_id").orderBy(F.unix_date("date"))
+    # A given number of tasks, since dates take far more memory than their packed size tells.
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = (invoices.select(F.col("company_id").alias("billing_id"), F.col("sent_date").alias("date"))
+             .where("billing_id is not null and date is not null").distinct()
+             .repartition(tasks, "billing_id").join(accounts, "billing_id"))
+    used = days_of_use(conversations.repartition(tasks, "account_id", "date")).withColumn("used", F.col("date"))
+    earlier = (Window.partitionBy("account_id").orderBy(F.unix_date("date"))
                .rangeBetween(Window.unboundedPreceding, -1))
-    last = (used.unionByName(dates, allowMissingColumns=True)
-            .select("billing_id", F.col("date").alias("sent_date"), "sent", F.max("used").over(earlier).alias("last_use_date"))
-            .where("sent"))
-    return (billed.join(last, ["billing_id", "sent_date"], "left")
+    last = (used.unionByName(asked, allowMissingColumns=True).repartition(tasks, "account_id")
+            .select("billing_id", F.col("date").alias("sent_date"), F.max("used").over(earlier).alias("last_use_date"))
+            .where("billing_id is not null")
+            .groupBy("billing_id", "sent_date").agg(F.max("last_use_date").alias("last_use_date")))
+    return (billed.repartition(tasks, "billing_id", "sent_date").join(last, ["billing_id", "sent_date"], "left")
             .select("invoice_id", "billing_id", "sent_date", "amount", "last_use_date",
                     F.datediff("sent_date", "last_use_date").alias("days_since_use")))
 

@@ -57,6 +57,24 @@ def best_cuts(values: np.ndarray) -> tuple:
     return min(o[1:] for o in options if o[0] <= least + 1e-9)[1]
 
 
+def test_usage_before_invoice_splits_days_of_use(spark):
+    """Accounts shared by billing ids answer for each; the tasks over days stay as many as set, however small they look."""
+    ids = spark.createDataFrame([(1, 10, "a"), (1, 11, "a"), (2, 10, "b"), (3, None, "c")],
+                                "company_id long, account_identifier long, stripe_company_ids string")
+    use = spark.createDataFrame([(10, D(2023, 1, 2), 1), (10, D(2023, 1, 5), 4), (11, D(2023, 1, 7), 2), (11, D(2023, 1, 8), 0)],
+                                "account_id long, date date, total long").withColumn("successful", F.lit(True))
+    sent = [("i1", "a", D(2023, 1, 9)), ("i2", "a", D(2023, 1, 7)), ("i3", "b", D(2023, 1, 9)), ("i4", "b", D(2023, 1, 2)),
+            ("i5", "c", D(2023, 1, 9)), ("i6", "d", D(2023, 1, 9))]
+    invoices = (spark.createDataFrame(sent, "invoice_id string, company_id string, sent_date date")
+                .withColumn("amount", F.lit(1).cast("decimal(18,2)")))
+    got = usage.usage_before_invoice(ids, use, invoices)
+    assert {r.invoice_id: r.last_use_date for r in got.collect()} == {
+        "i1": D(2023, 1, 7), "i2": D(2023, 1, 5), "i3": D(2023, 1, 5), "i4": None, "i5": None}
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    under_window = plan[plan.index("Window "):]
+    assert "REPARTITION_BY_NUM" in under_window
+
+
 def test_level_shifts_are_the_best_of_all_cuts():
     random = np.random.default_rng(3)
     found = 0
