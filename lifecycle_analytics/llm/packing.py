@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lifecycle_analytics.llm.exchange import runs
-from lifecycle_analytics.llm.tokens import WordEncoder, encode_all, tokenizer_path
+from lifecycle_analytics.llm.tokens import WordEncoder, encode_all, spread, tokenizer_path
 from lifecycle_analytics.llm.words import mix
 from lifecycle_analytics.llm.workspace import Workspace
 
@@ -38,7 +38,11 @@ def profile(ids: np.ndarray) -> int:
     Each term votes on every bit.  The number only decides which documents are
     near each other in the shards.
     """
-    terms = np.unique(ids)
+    # Each term counts where it stands last.
+    places = np.arange(len(ids))
+    last = np.empty(int(ids.max()) + 1, np.int64)
+    last[ids] = places
+    terms = ids[last[ids] == places]
     votes = mix(terms.astype(np.uint64) + np.uint64(1)).astype(np.uint16)
     ones = np.unpackbits(votes.view(np.uint8)).reshape(-1, 16).sum(0, dtype=np.int32)
     return int.from_bytes(np.packbits(2 * ones > len(terms)).tobytes(), "big") >> 1
@@ -54,35 +58,52 @@ class Shard:
         doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
         length = np.array([len(d) for d in docs], np.float32)
         order = np.argsort(term, kind="stable")
-        starts, spread = runs(term[order])
+        starts, held_by = runs(term[order])
         self.first = np.zeros(int(term.max()) + 2, np.int64)
-        self.first[term[order][starts].astype(np.int64) + 1] = spread
+        self.first[term[order][starts].astype(np.int64) + 1] = held_by
         self.spread = self.first[1:].copy()
         self.first = np.cumsum(self.first)
         rarity = np.log1p((len(docs) - self.spread + 0.5) / (self.spread + 0.5)).astype(np.float32)
         weight = often * (k1 + 1) / (often + k1 * (1 - b + b * length[doc] / length.mean())) * rarity[term]
-        self.docs, self.weights = doc[order], weight[order]
+        self.docs, self.weights = doc[order], weight[order].astype(np.float64)
         # Terms of at least an eighth of the documents are rows of a matrix, which add up faster than postings.
         often_used = np.flatnonzero(8 * self.spread >= max(len(docs), 16))
         self.row = np.full(len(self.spread), -1)
         self.row[often_used] = np.arange(len(often_used))
-        self.matrix = np.zeros((len(often_used), len(docs)), np.float32)
+        self.matrix = np.zeros((len(often_used), len(docs)))
         held = self.row[term] >= 0
         self.matrix[self.row[term[held]], doc[held]] = weight[held]
         self.unused = np.ones(len(docs), bool)
+        #: The documents that postings and matrix columns stand for.
+        self.columns = np.arange(len(docs))
+
+    def _drop_used(self) -> None:
+        """Keep scores of unused documents only, since no sequence asks for the others again."""
+        kept = self.unused[self.columns]
+        self.matrix = self.matrix.compress(kept, 1)
+        held = kept[self.docs]
+        self.first = np.concatenate(([0], np.cumsum(held)))[self.first]
+        self.docs, self.weights = (np.cumsum(kept) - 1)[self.docs[held]], self.weights[held]
+        self.columns = self.columns[kept]
 
     def neighbours(self, seed: int) -> np.ndarray:
         """Unused documents that share any of the seed's terms, best first."""
         terms = self.terms[seed]
         terms = terms[self.spread[terms] > 1]
         rows = self.row[terms]
-        scores = self.matrix[rows[rows >= 0]].sum(0, dtype=np.float64)
-        rarer = terms[rows < 0].tolist()
-        if rarer:
-            at = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in rarer])
+        if 5 * np.count_nonzero(self.unused) < 4 * len(self.columns):
+            self._drop_used()
+        usual, rarer = rows[rows >= 0], terms[rows < 0].astype(np.int64)
+        if 3 * len(usual) > len(self.matrix):
+            # Most rows are wanted, so a product with the whole matrix costs less than copying them.
+            scores = np.bincount(usual, minlength=len(self.matrix)).astype(np.float64) @ self.matrix
+        else:
+            scores = self.matrix[usual].sum(0)
+        if len(rarer):
+            at = spread(self.first[rarer], self.first[rarer + 1] - self.first[rarer])
             scores += np.bincount(self.docs[at], self.weights[at], len(scores))
-        found = np.flatnonzero((scores > 0) & self.unused)
-        return found[np.argsort(-scores[found], kind="stable")]
+        found = np.flatnonzero((scores > 0) & self.unused[self.columns])
+        return self.columns[found[np.argsort(-scores[found], kind="stable")]]
 
 
 def pack_shard(docs: list[np.ndarray], capacity: int) -> Iterator[list[tuple[int, int, int]]]:
