@@ -125,29 +125,29 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _shared_grams(buckets: int):
     """Of a bucket's n-grams, those of two sets or more, packed by set."""
     def run(table: pa.Table) -> pa.Table:
-        sets, sizes, grams = _unpack(table)
+        keys, grams = joined(table["sets"], np.int64), joined(table["grams"], np.uint64)
+        sizes, counts = joined(table["sizes"], np.int32), joined(table["counts"], np.int32)
+        # A set of several documents may come more than once, each time with the same n-grams.
+        once = np.zeros(len(keys), bool)
+        once[np.unique(keys, return_index=True)[1]] = True
+        grams = grams[np.repeat(once, counts)]
+        keys, sizes, counts = keys[once], sizes[once], counts[once]
         order = np.argsort(grams)
-        starts, lengths = runs(grams[order])
-        order = order[np.repeat(lengths > 1, lengths)]
-        order = order[np.lexsort((sets[order], grams[order]))]
-        own, gram = sets[order], grams[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (own[1:] != own[:-1]) | (gram[1:] != gram[:-1])
-        order = order[new]
-        _, often = runs(grams[order])
-        often = np.repeat(often, often).astype(np.int32)
-        order, often = order[often > 1], often[often > 1]
-        if not len(order):
+        _, lengths = runs(grams[order])
+        often = np.empty(len(grams), np.int32)
+        often[order] = np.repeat(lengths, lengths)
+        shared = often > 1
+        if not shared.any():
             return pa.Table.from_batches([], _arrow(_SHARED))
-        by_set = np.argsort(sets[order], kind="stable")
-        order, often = order[by_set], often[by_set]
-        target, parts = by_bucket(bucket_of(sets[order].astype(np.uint64), buckets), buckets)
-        order, often = order[target], often[target]
+        owner = np.repeat(np.arange(len(keys)), counts)[shared]
+        grams, often = grams[shared], often[shared]
+        order, parts = by_bucket(bucket_of(keys.astype(np.uint64), buckets)[owner], buckets)
+        owner, grams, often = owner[order], grams[order], often[order]
         result = []
         for b, i, j in parts:
-            s, n = runs(sets[order[i:j]])
-            result.append((b, sets[order[i:j][s]], sizes[order[i:j][s]], n.astype(np.int32),
-                           grams[order[i:j]], often[i:j]))
+            start, n = runs(owner[i:j])
+            own = owner[i:j][start]
+            result.append((b, keys[own], sizes[own], n.astype(np.int32), grams[i:j], often[i:j]))
         return pa.Table.from_batches([_rows(result)])
     return run
 
