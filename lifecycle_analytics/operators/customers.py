Compute the facts of company_monthly_facts once

Symptom: The job shuffled 5.8 times what it reads.
Evidence: Use and revenue per company and month were computed twice: once to find each company's first month, from which its months were listed, and once to fill these months. As the two needed other columns, Spark reused only 2 of 31 exchanges. The listed months were then shuffled too.
Fix: Each month with facts now stands for itself and for the empty months up to the company's next one, which a window over the company's few months finds. Months are listed last, after all shuffles, and no table is broadcast by a hint.
Effect: at 1 GB of input CPU 1128 -> 844 s, shuffle 7.23 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.82 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5297 -> 3528 s, shuffle 44.98 -> 32.27 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 4.91 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1376 -> 675 MB; with hot keys, at 1 GB of input CPU 1031 -> 727 s, shuffle 6.38 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -153,18 +153,22 @@ def company_monthly_facts(company: DataFrame, identifiers: DataFrame, conversati
               .agg(F.sum("amount").alias("revenue")))
     billed = (company_billing_ids(identifiers).join(billed, "billing_id").groupBy("company_id", "month")
               .agg(F.sum("revenue").alias("revenue")))
-    facts = used.join(billed, ["company_id", "month"], "full")
+    by_month = Window.partitionBy("company_id").orderBy("fact_month")
+    facts = (used.join(billed, ["company_id", "month"], "full").withColumnRenamed("month", "fact_month")
+             .withColumn("previous", F.lag("fact_month").over(by_month)).withColumn("next", F.lead("fact_month").over(by_month)))
     closed = company.select(F.col("id").alias("company_id"), month_start(F.col("close_date")).alias("close_month"))
     last = (conversations.agg(F.max("date").alias("day")).union(invoices.agg(F.max("sent_date")))
             .agg(month_start(F.max("day")))).scalar()
-    months = (closed.join(facts.groupBy("company_id").agg(F.min("month").alias("first")), "company_id", "left")
-              .withColumn("first", F.least("first", "close_month")).withColumn("last_month", last).where("first <= last_month")
-              .select("company_id", "close_month", F.explode(F.sequence("first", "last_month", F.expr("interval 1 month"))).alias("month")))
+    # A month with facts stands for itself and the empty months up to the next one, the first also for those since the close date.
+    since = F.when(F.col("previous").isNull(), F.least("fact_month", "close_month")).otherwise(F.col("fact_month"))
+    months = (closed.join(facts, "company_id", "left").withColumn("last_month", last)
+              .withColumn("since", since).withColumn("until", F.coalesce(F.add_months("next", -1), "last_month")).where("since <= until")
+              .withColumn("month", F.explode(F.sequence("since", "until", F.expr("interval 1 month")))))
 
     def total(name: str, kind: str):
-        return F.coalesce(name, F.lit(0)).cast(kind).alias(name)
+        return F.coalesce(F.when(F.col("month") == F.col("fact_month"), F.col(name)), F.lit(0)).cast(kind).alias(name)
 
-    return (months.join(facts, ["company_id", "month"], "left")
-            .select("company_id", "month", F.months_between("month", "close_month").cast("int").alias("months_since_close"),
-                    total("conversations", "long"), total("successful_conversations", "long"), total("active_days", "long"),
-                    total("revenue", MONEY)))
+    return months.select(
+        "company_id", "month", F.months_between("month", "close_month").cast("int").alias("months_since_close"),
+        total("conversations", "long"), total("successful_conversations", "long"), total("active_days", "long"),
+        total("revenue", MONEY))

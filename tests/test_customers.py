@@ -6,6 +6,7 @@ from decimal import Decimal
 from lifecycle_analytics.functions.dates import Period
 from lifecycle_analytics.operators import customers, early_warning, quality, success_rate
 from lifecycle_analytics.schemas import BILLING_INVOICES, COMPANY, COMPANY_IDENTIFIERS, CONVERSATION_COUNTS
+from lifecycle_analytics.sources.tables import Tables
 
 D = dt.date
 LATER = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -55,6 +56,30 @@ def test_usage_billing_gaps(spark):
     assert got == {(D(2023, 1, 1), 1, "c1", "unused", 0, Decimal(5)), (D(2023, 1, 1), 2, "c2", "unbilled", 5, Decimal(-2))}
 
 
+def test_company_monthly_facts(spark):
+    """Months run from the close date or first fact to May; company 1 is entered twice, 3 closes after May, 2 has nothing."""
+    closes = [(1, D(2023, 2, 9)), (1, None), (2, None), (3, D(2023, 6, 1)), (4, D(2023, 4, 30)), (5, D(2023, 2, 1)), (None, D(2023, 5, 5))]
+    company = spark.createDataFrame([(i, None, None, day) for i, day in closes], COMPANY)
+    links = spark.createDataFrame([(1, 7, "x"), (1, 7, "x"), (1, 8, None), (5, 7, None), (9, 8, "x"), (None, 7, "x")], COMPANY_IDENTIFIERS)
+    used = conversations(spark, [(7, D(2023, 3, 2), 5), (8, D(2023, 3, 2), 3, False), (7, D(2023, 5, 1), 0), (7, None, 9)])
+    billed = invoices(spark, [("1", "x", D(2022, 12, 5), "4"), ("1", "x", D(2022, 12, 5), "4"), ("2", None, D(2023, 1, 1), "5")])
+    got = [tuple(r) for r in customers.company_monthly_facts(company, links, used, billed).collect()]
+    months = [D(2022, 12, 1)] + [D(2023, m, 1) for m in range(1, 6)]
+    facts = {(1, months[0]): (0, 0, 0, 4), (1, months[3]): (8, 5, 1, 0), (5, months[3]): (5, 5, 1, 0)}
+    spans = [(1, months, -2), (1, months, None), (4, months[4:], 0), (5, months[2:], 0), (None, months[5:], 0)]
+    want = [(i, month, None if age is None else age + k, *facts.get((i, month), (0, 0, 0, 0)))
+            for i, span, age in spans for k, month in enumerate(span)]
+    assert sorted(got, key=str) == sorted([(*r[:6], Decimal(r[6]).quantize(Decimal("0.01"))) for r in want], key=str)
+
+
+def test_company_monthly_facts_are_computed_once(spark, data_root):
+    """The bridge is read for its accounts and for its billing ids, and not again to find each company's first month."""
+    t = Tables(spark, f"{data_root}/sf0.001")
+    facts = customers.company_monthly_facts(t.company, t.company_identifiers, t.conversation_counts, t.billing_invoices)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "company_identifiers" in line for line in plan.splitlines()) == 2
+
+
 def test_company_lifecycle(spark):
     company = spark.createDataFrame([(1, "a", None, D(2023, 1, 1)), (2, "b", "p", None)], COMPANY)
     links = spark.createDataFrame([(1, 1, "x"), (1, 1, "x"), (1, 5, "y")], COMPANY_IDENTIFIERS)
