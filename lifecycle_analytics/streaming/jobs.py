Search each batch's history once in streaming_first_activation

Symptom: The job read the daily totals of the touched accounts twice for every micro-batch.
Evidence: The announced changes and the new state were written from the same search for activation days, which Spark ran again for the second write: two stages of 5.57 million rows, each with the join and the rolling window.
Fix: Keep the found activation days, one row per touched account, until both tables are written. Each row also carries the account's former day, so that changes need no further join and the former days no table of their own.
Effect: at 1 GB of input CPU 975 -> 835 s, shuffle 4.42 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.86 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4430 -> 3639 s, shuffle 27.24 -> 16.46 GB, spill 10.36 -> 5.10 GB, read 23.21 -> 17.10 GB, longest task 29 -> 38 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 896 -> 836 s, shuffle 3.84 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 2.61 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -115,33 +115,32 @@ def _update_activations(spark: SparkSession, updates: DataFrame, batch_id: int,
     """Recompute the activations a micro-batch's changed daily totals can move."""
     daily_root, acts_root = f"{root}/daily_totals", f"{root}/activations"
     starts = updates.groupBy("account_id").agg(F.min("date").alias("from_day"))
-    before = current(spark, acts_root, ["account_id"], ACTIVATIONS).join(
-        starts.select("account_id"), "account_id", "left_semi").persist()
+    before = current(spark, acts_root, ["account_id"], ACTIVATIONS).withColumnRenamed("activation_date", "previous")
     redo = (starts.join(before, "account_id", "left")
-            .where(F.col("activation_date").isNull()
-                   | (F.col("activation_date") >= F.col("from_day")))
-            .select("account_id", F.date_sub("from_day", days - 1).alias("read_from"))
+            .where(F.col("previous").isNull() | (F.col("previous") >= F.col("from_day")))
+            .select("account_id", "previous", F.date_sub("from_day", days - 1).alias("read_from"))
             .persist())
+    spans = redo.select("account_id", "read_from")
     since = redo.agg(F.min("read_from")).first()[0]
     if since is None:
         fresh = spark.createDataFrame([], ACTIVATIONS)
     else:
         history = (current(spark, daily_root, ["account_id", "date"], DAILY, since=since,
                            total="daily_total")
-                   .join(redo, "account_id")
+                   .join(spans, "account_id")
                    .where(F.col("date") >= F.col("read_from")))
         rolling = (act.rolling_totals(history.select("account_id", "date", "daily_total"), days)
-                   .join(redo, "account_id")
+                   .join(spans, "account_id")
                    .where(F.col("date") >= F.date_add("read_from", days - 1))
                    .select("account_id", "date", "rolling_total"))
         fresh = act.first_activation(rolling, threshold)
-    recomputed = redo.select("account_id").join(fresh, "account_id", "left").select(
-        "account_id", "activation_date")
-    changes = fresh.join(before, ["account_id", "activation_date"], "left_anti")
-    publish(changes, f"{root}/changes/batch-{batch_id:08d}")
-    append_updates(recomputed, batch_id, acts_root, ["account_id"], compact_every)
+    # Written twice, as changes and as the current state, so it is kept: one row per account.
+    recomputed = redo.select("account_id", "previous").join(fresh, "account_id", "left").persist()
+    moved = F.col("activation_date").isNotNull() & ~F.col("activation_date").eqNullSafe(F.col("previous"))
+    publish(recomputed.where(moved).select("account_id", "activation_date"), f"{root}/changes/batch-{batch_id:08d}")
+    append_updates(recomputed.select("account_id", "activation_date"), batch_id, acts_root, ["account_id"], compact_every)
+    recomputed.unpersist()
     redo.unpersist()
-    before.unpersist()
 
 
 def _missing_batch(spark: SparkSession, root: str, batch_id: int) -> bool:

@@ -49,6 +49,26 @@ def test_first_activation_from_compacted_month_snapshots(spark, data_root):
     assert os.path.isdir(f"{out}/daily_totals/snapshot/_commits")
 
 
+def test_a_batch_searches_its_history_once(spark, data_root, monkeypatch):
+    """The changes and the new state come from one pass over the daily totals."""
+    source, read = f"{data_root}/sf0.001", spark.sparkContext.accumulator(0)
+    rolling_totals = jobs.act.rolling_totals
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(daily, days):
+        rolling = rolling_totals(daily, days)
+        return rolling.mapInArrow(count, rolling.schema)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.act, "rolling_totals", counted)
+        jobs.streaming_first_activation(spark, source, tempfile.mkdtemp(prefix="stream-"))
+    assert read.value == activation.daily_totals(spark, source).count() > 0
+
+
 def test_daily_totals_over_batches(spark, data_root):
     source = f"{data_root}/sf0.001"
     folder, out = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="stream-")
